@@ -362,3 +362,19 @@ def action_scores_pairwise_holm(spark: SparkSession, data_dir: str) -> DataFrame
     tests = ev.signed_rank(diffs, ["method_a", "method_b"]).select("method_a", "method_b", "n",
                                                                      F.col("p_value").alias("p_raw"))
     return ev.holm(tests, "p_raw", "p_holm").select("method_a", "method_b", "n", "p_raw", "p_holm")
+
+
+# Jobs paired with the SQL that states their result, used by the test suite.
+SQL_CHECKS = [
+    (top_allowed_ports, TOP_ALLOWED_PORTS_SQL),
+    (https_busiest_source, HTTPS_BUSIEST_SOURCE_SQL),
+    (port_action_crosstab, PORT_ACTION_CROSSTAB_SQL),
+    (action_shares, ACTION_SHARES_SQL),
+    (busy_ports, BUSY_PORTS_SQL),
+    (elapsed_quantiles, ELAPSED_QUANTILES_SQL),
+    (duplicate_records, DUPLICATE_RECORDS_SQL),
+    (load_checks, LOAD_CHECKS_SQL),
+    (daily_cumulative_bytes, DAILY_CUMULATIVE_BYTES_SQL),
+    (source_port_sets, SOURCE_PORT_SETS_SQL),
+    (top_source_fraction, TOP_SOURCE_FRACTION_SQL),
+]

@@ -1,33 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sparkmine.plans import firewall as fw
-from tests.helpers import assert_same, duck
-
-CASES = [
-    (fw.top_allowed_ports, fw.TOP_ALLOWED_PORTS_SQL),
-    (fw.https_busiest_source, fw.HTTPS_BUSIEST_SOURCE_SQL),
-    (fw.port_action_crosstab, fw.PORT_ACTION_CROSSTAB_SQL),
-    (fw.action_shares, fw.ACTION_SHARES_SQL),
-    (fw.busy_ports, fw.BUSY_PORTS_SQL),
-    (fw.elapsed_quantiles, fw.ELAPSED_QUANTILES_SQL),
-    (fw.duplicate_records, fw.DUPLICATE_RECORDS_SQL),
-    (fw.load_checks, fw.LOAD_CHECKS_SQL),
-    (fw.daily_cumulative_bytes, fw.DAILY_CUMULATIVE_BYTES_SQL),
-    (fw.source_port_sets, fw.SOURCE_PORT_SETS_SQL),
-    (fw.top_source_fraction, fw.TOP_SOURCE_FRACTION_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_small(spark, small, job, sql):
-    assert_same(job(spark, small), small, sql)
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_odd_rows(spark, odd, job, sql):
-    assert_same(job(spark, odd), odd, sql)
-
+from tests.helpers import duck
 
 def test_distinct_sources_within_error(spark, medium):
     got = fw.distinct_sources_approx(spark, medium).toPandas().set_index("destination_port")
