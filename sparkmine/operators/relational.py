@@ -81,20 +81,23 @@ def running_total(df: DataFrame, value: str, order: str, by: str) -> Column:
     return F.sum(value).over(w)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Positions 1..n in a total order, without funnelling all rows through one task.
-
-    Rows are range-partitioned on the order, numbered inside each range, and shifted by
-    the row counts of the ranges before them (a table with one row per partition).
-    ``order`` must be a total order (end with a unique key) so ties never straddle ranges.
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position", by: Sequence[str] = (),
+                     partitions: int | None = None) -> DataFrame:
+    """Positions 1..n in a total order (within each ``by`` group), without funnelling a
+    whole group through one task.
+
+    Rows are range-partitioned on (by, order), numbered inside each range, and shifted by
+    the row counts of the same group in earlier ranges (a table with one row per range
+    and group).  ``order`` must end with a unique key so ties never straddle ranges.
     """
+    by = list(by)
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    keys = [F.col(b) for b in by] + list(order)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order)))
+    sizes = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    return (local.join(offsets.select("_pid", *by, "_offset"), ["_pid", *by])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_offset"))
