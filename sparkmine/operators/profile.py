@@ -152,22 +152,22 @@ def histogram_density(values: DataFrame, bins: int = 20, value: str = "value") -
 
 
 def pair_correlations(df: DataFrame, cols: Sequence[str], group: Column | None = None) -> DataFrame:
-    """Pearson correlation, sample covariance and pair count for each ordered pair a before b.
+    """Pearson correlation, sample covariance and pair count for each pair a before b,
+    over rows where both are non-NULL.
 
-    Every pair is one aggregate expression, so a single pass computes the whole table.
+    Each row is stacked into one (pair, a, b) row per column pair — a narrow expansion
+    followed at once by the partial aggregate in the same stage — so only one partial
+    row per pair and task crosses the shuffle.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(xa).alias(f"n{i}"), F.covar_samp(xa, xb).alias(f"v{i}"),
-                 F.when((F.stddev_samp(xa) > 0) & (F.stddev_samp(xb) > 0), F.corr(xa, xb)).alias(f"r{i}")]
+    stack = ", ".join(f"'{a}', '{b}', CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE)" for a, b in pairs)
     keys = [group.alias("grp")] if group is not None else []
-    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    stack = ", ".join(f"'{a}', '{b}', n{i}, v{i}, r{i}" for i, (a, b) in enumerate(pairs))
-    return wide.selectExpr(*(["grp"] if keys else []),
-                           f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, n, covariance, correlation)")
+    long = (df.select(*keys, F.expr(f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, xa, xb)"))
+            .filter(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
+    by = (["grp"] if keys else []) + ["feature_a", "feature_b"]
+    return long.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("xa", "xb").alias("covariance"),
+        F.when((F.stddev_samp("xa") > 0) & (F.stddev_samp("xb") > 0), F.corr("xa", "xb")).alias("correlation"))
 
 
 _SIGN_SCHEMA = T.StructType([T.StructField("pair", T.IntegerType()), T.StructField("s", T.DoubleType())])

@@ -92,3 +92,68 @@ def oversample(df: DataFrame, id_col: str, label: str, minority, m: int, target:
     rep = ranked.select(id_col, label, F.explode(F.sequence(F.lit(1), copies)).alias("copy_no"))
     major = df.filter(F.col(label) != F.lit(minority)).select(id_col, label, F.lit(1).alias("copy_no"))
     return rep.unionByName(major).select(id_col, F.col("copy_no").cast("int"), label)
+
+
+def interpolate(seed: str, neighbour: str, u: str):
+    """seed + u * (neighbour - seed), element-wise over two feature arrays."""
+    return F.zip_with(F.col(seed), F.col(neighbour), lambda a, b: a + F.col(u) * (b - a))
+
+
+def smote_rows(seeds: DataFrame, minority: DataFrame, count: int, id_col: str, k: int = 5, seed: int = 42,
+               neighbours: DataFrame | None = None) -> DataFrame:
+    """``count`` synthetic rows interpolated between a seed row and one of its k nearest minority rows.
+
+    ``seeds`` and ``minority`` carry (id, features).  Synthetic row j takes seed number
+    ((j - 1) mod n_seeds) + 1 in a hashed order of the seeds, a neighbour rank and u drawn
+    from hashes of j, so every seed is used as evenly as possible and the result does not
+    depend on partitioning.  Returns (synthetic_no, seed_id, neighbour_id, u, features).
+    """
+    spark = seeds.sparkSession
+    n_seeds = seeds.count()
+    if count <= 0 or n_seeds == 0:
+        return spark.createDataFrame([], "synthetic_no bigint, seed_id bigint, neighbour_id bigint, u double, "
+                                         "features array<double>")
+    nn = neighbours if neighbours is not None else knn_join(seeds, minority, k, query_id=id_col, train_id=id_col,
+                                                            exclude_self=True)
+    avail = nn.groupBy("query_id").agg(F.max("rank").alias("_kmax"))
+    ordered = global_positions(seeds.withColumn("_u", hash_uniform(id_col, seed)), [F.col("_u"), F.col(id_col)], "_pos")
+    ordered = ordered.join(avail.withColumnRenamed("query_id", id_col), id_col)
+    syn = spark.range(1, count + 1).withColumnRenamed("id", "synthetic_no").withColumn(
+        "_pos", ((F.col("synthetic_no") - 1) % n_seeds + 1).cast("int"))
+    syn = (syn.join(ordered.select("_pos", F.col(id_col).alias("seed_id"), F.col("features").alias("_sf"), "_kmax"), "_pos")
+           .withColumn("rank", (F.floor(hash_uniform("synthetic_no", seed + 1) * F.col("_kmax")) + 1).cast("int"))
+           .withColumn("u", hash_uniform("synthetic_no", seed + 2)))
+    picked = syn.join(nn.select(F.col("query_id").alias("seed_id"), "rank", F.col("train_id").alias("neighbour_id")),
+                      ["seed_id", "rank"])
+    feats = minority.select(F.col(id_col).alias("neighbour_id"), F.col("features").alias("_nf"))
+    return (picked.join(feats, "neighbour_id")
+            .select("synthetic_no", "seed_id", "neighbour_id", "u", interpolate("_sf", "_nf", "u").alias("features")))
+
+
+def nearest_centroid_neighbours(df: DataFrame, id_col: str, k: int = 3) -> DataFrame:
+    """The k nearest centroid neighbours of every row (Sanchez et al.), exactly.
+
+    The j-th neighbour minimises |(S + c) / j - x|, i.e. it is the row nearest to the
+    shifted point j x - S, where S sums the j - 1 neighbours already chosen.  Each step is
+    therefore an ordinary kNN query at a shifted point, asking for j + 1 candidates so the
+    row itself and the chosen ones can be skipped.  Returns (query_id, step, train_id).
+    """
+    chosen = None
+    state = df.select(F.col(id_col).alias("query_id"), F.col("features").alias("_x"),
+                      F.array_repeat(F.lit(0.0), F.size("features")).alias("_sum"), F.array().cast("array<long>").alias("_ids"))
+    for j in range(1, k + 1):
+        q = state.select(F.col("query_id").alias("qid"),
+                         F.zip_with("_x", "_sum", lambda a, b: F.lit(float(j)) * a - b).alias("features"))
+        cand = knn_join(q, df, j + 1, query_id="qid", train_id=id_col)
+        cand = (cand.join(state.select("query_id", "_ids"), "query_id")
+                .filter((F.col("train_id") != F.col("query_id")) & ~F.array_contains("_ids", F.col("train_id"))))
+        best = cand.groupBy("query_id").agg(F.min(F.struct("distance", "train_id")).alias("b")).select(
+            "query_id", F.col("b.train_id").alias("train_id"))
+        step = best.withColumn("step", F.lit(j))
+        chosen = step if chosen is None else chosen.unionByName(step)
+        feats = df.select(F.col(id_col).alias("train_id"), F.col("features").alias("_f"))
+        state = (state.join(best, "query_id").join(feats, "train_id")
+                 .select("query_id", "_x", F.zip_with("_sum", "_f", lambda a, b: a + b).alias("_sum"),
+                         F.concat("_ids", F.array("train_id")).alias("_ids"))).checkpoint(eager=True)
+        chosen = chosen.checkpoint(eager=True)
+    return chosen

@@ -453,3 +453,158 @@ SQL_CHECKS = [
     (enn_filter, ENN_FILTER_SQL),
     (tomek_links, TOMEK_LINKS_SQL),
 ]
+
+
+def _smote_output(syn: DataFrame, minority_class) -> DataFrame:
+    return syn.select("synthetic_no", "seed_id", "neighbour_id", "u", F.lit(minority_class).cast("int").alias("class"),
+                      "features")
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMOTE: majority - minority synthetic rows between a minority seed and one of its 5 nearest minority rows."""
+    train, counts, minority, majority = _train_classes(spark, data_dir)
+    minor = train.filter(F.col("class") == minority).select("event_id", "features")
+    syn = smp.smote_rows(minor, minor, counts[majority] - counts[minority], "event_id", 5)
+    return _smote_output(syn, minority)
+
+
+def borderline_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borderline SMOTE: only minority rows in danger (at least half, not all, of 5 neighbours majority) seed."""
+    train, counts, minority, majority = _train_classes(spark, data_dir)
+    nn = knn_join(train.filter(F.col("class") == minority), train, 5, query_id="event_id", train_id="event_id",
+                  exclude_self=True)
+    cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
+    danger = (nn.join(cls, "train_id").groupBy("query_id")
+              .agg(F.count_if(F.col("_c") == majority).alias("maj"), F.count(F.lit(1)).alias("k"))
+              .filter((F.col("maj") * 2 >= F.col("k")) & (F.col("maj") < F.col("k")))
+              .select(F.col("query_id").alias("event_id")))
+    minor = train.filter(F.col("class") == minority).select("event_id", "features")
+    seeds = minor.join(danger, "event_id", "left_semi")
+    syn = smp.smote_rows(seeds, minor, counts[majority] - counts[minority], "event_id", 5)
+    return _smote_output(syn, minority)
+
+
+def adaptive_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adaptive-neighbour SMOTE: each seed interpolates only towards as many of its nearest minority rows
+    as it has minority rows among its 5 nearest training rows; seeds with none (isolated in the majority)
+    are excluded."""
+    train, counts, minority, majority = _train_classes(spark, data_dir)
+    minor = train.filter(F.col("class") == minority).select("event_id", "features")
+    nn_all = knn_join(minor, train, 5, query_id="event_id", train_id="event_id", exclude_self=True)
+    cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
+    k_i = (nn_all.join(cls, "train_id").groupBy("query_id")
+           .agg(F.count_if(F.col("_c") == minority).alias("k_i")).filter(F.col("k_i") > 0))
+    nn_min = knn_join(minor, minor, 5, query_id="event_id", train_id="event_id", exclude_self=True)
+    nn_adapt = nn_min.join(k_i, "query_id").filter(F.col("rank") <= F.col("k_i")).drop("k_i")
+    seeds = minor.join(k_i.select(F.col("query_id").alias("event_id")), "event_id", "left_semi")
+    syn = smp.smote_rows(seeds, minor, counts[majority] - counts[minority], "event_id", 5, neighbours=nn_adapt)
+    return _smote_output(syn, minority)
+
+
+def mwmote(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+    """Majority-weighted minority oversampling: seeds near the majority border are used more often
+    (weight = 1 + majority rows among the 5 nearest training rows), and each synthetic row interpolates
+    towards a nearest minority row of the seed's own k-means cluster."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    train, counts, minority, majority = _train_classes(spark, data_dir)
+    minor = train.filter(F.col("class") == minority).select("event_id", "features")
+    nn_all = knn_join(minor, train, 5, query_id="event_id", train_id="event_id", exclude_self=True)
+    cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
+    weight = (nn_all.join(cls, "train_id").groupBy("query_id")
+              .agg((1 + F.count_if(F.col("_c") == majority)).alias("w")))
+    model = KMeans(k=min(clusters, max(1, counts[minority] // 5)), seed=42, featuresCol="v").fit(
+        minor.withColumn("v", array_to_vector("features")))
+    labelled = model.transform(minor.withColumn("v", array_to_vector("features"))).select(
+        "event_id", "features", F.col("prediction").alias("cl"))
+    parts = None
+    for c in [r["cl"] for r in labelled.select("cl").distinct().collect()]:
+        part = labelled.filter(F.col("cl") == c)
+        nn = knn_join(part, part, 5, query_id="event_id", train_id="event_id", exclude_self=True)
+        parts = nn if parts is None else parts.unionByName(nn)
+    seeds = (minor.join(weight.withColumnRenamed("query_id", "event_id"), "event_id")
+             .join(parts.select(F.col("query_id").alias("event_id")).distinct(), "event_id", "left_semi")
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("w"))))
+             .select((F.col("event_id") * 16 + F.col("_copy")).alias("slot"), "event_id", "features"))
+    weighted_nn = seeds.select("slot", "event_id").join(parts.withColumnRenamed("query_id", "event_id"), "event_id") \
+        .select(F.col("slot").alias("query_id"), "rank", "train_id", "distance")
+    syn = smp.smote_rows(seeds.select(F.col("slot").alias("event_id"), "features"), minor,
+                         counts[majority] - counts[minority], "event_id", 5, neighbours=weighted_nn)
+    syn = syn.withColumn("seed_id", F.floor((F.col("seed_id") - 1) / 16).cast("long"))
+    return _smote_output(syn, minority)
+
+
+def smote_enn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMOTE, then edited nearest neighbours on the union of training and synthetic rows (all classes)."""
+    train, counts, minority, majority = _train_classes(spark, data_dir)
+    minor = train.filter(F.col("class") == minority).select("event_id", "features")
+    syn = smp.smote_rows(minor, minor, counts[majority] - counts[minority], "event_id", 5)
+    top = train.agg(F.max("event_id")).first()[0]
+    union = (train.select(F.col("event_id").alias("row_id"), F.lit(False).alias("synthetic"), "class", "features")
+             .unionByName(syn.select((F.col("synthetic_no") + F.lit(top)).alias("row_id"), F.lit(True).alias("synthetic"),
+                                     F.lit(minority).cast("int").alias("class"), "features"))).checkpoint(eager=True)
+    flags = smp.edited_nearest_neighbours(union, "row_id", "class", 3)
+    return (union.join(flags.filter("kept").select("row_id"), "row_id", "left_semi")
+            .select("row_id", "synthetic", "class", "features"))
+
+
+def ncn_edit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Nearest-centroid-neighbour editing: rows outvoted by their 3 nearest centroid neighbours are removed."""
+    train = complete_rows(spark, data_dir, "tra")
+    ncn = smp.nearest_centroid_neighbours(train.select("event_id", "features"), "event_id", k)
+    cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
+    votes = (ncn.join(cls, "train_id").groupBy("query_id")
+             .agg(F.count_if(F.col("_c") == 1).alias("v1"), F.count_if(F.col("_c") != 1).alias("v0")))
+    own = train.select(F.col("event_id").alias("query_id"), "class")
+    major = F.when(F.col("v1") > F.col("v0"), 1).when(F.col("v0") > F.col("v1"), 0)
+    flags = (own.join(votes, "query_id", "left")
+             .select(F.col("query_id").alias("event_id"), "class",
+                     F.coalesce(major == F.col("class"), F.lit(True)).alias("kept"))).checkpoint(eager=True)
+    replace_table(train.join(flags.filter("kept").select("event_id"), "event_id", "left_semi").drop("features"),
+                  "particle_ncn_kept")
+    return flags
+
+
+def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: int = 200) -> DataFrame:
+    """Fast condensed nearest neighbour: grows a subset S that classifies the training rows by 3-NN vote.
+
+    S starts with the row nearest each class centroid; each round every training row is
+    voted on by its nearest members of S, and for each member the nearest misclassified row
+    it attracts joins S.  The number of rounds and the stopping reason are written to the
+    table ``particle_fcnn_report``.
+    """
+    from ..session import checkpoint_dir
+    checkpoint_dir(spark)
+    train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features").checkpoint(eager=True)
+    cents = train.groupBy("class").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(len(FEATURES))]).alias("_c"))
+    d = F.sqrt(F.aggregate(F.zip_with("features", "_c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
+    seeds = (train.join(F.broadcast(cents), "class").groupBy("class")
+             .agg(F.min(F.struct(d.alias("d"), F.col("event_id"))).alias("b"))
+             .select(F.col("b.event_id").alias("event_id"), F.lit(0).alias("round")))
+    members = seeds.checkpoint(eager=True)
+    rounds, clean = 0, False
+    for r in range(1, max_rounds + 1):
+        s_rows = train.join(members.select("event_id"), "event_id", "left_semi")
+        nn = knn_join(train, s_rows, k, query_id="event_id", train_id="event_id")
+        cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
+        votes = (nn.join(cls, "train_id").groupBy("query_id")
+                 .agg(F.count_if(F.col("_c") == 1).alias("v1"), F.count_if(F.col("_c") != 1).alias("v0"),
+                      F.min_by("train_id", "rank").alias("nearest"), F.min_by("distance", "rank").alias("dist")))
+        pred = F.when(F.col("v1") > F.col("v0"), 1).otherwise(0)
+        wrong = (votes.join(train.select(F.col("event_id").alias("query_id"), "class"), "query_id")
+                 .filter(pred != F.col("class")).checkpoint(eager=True))
+        if wrong.isEmpty():
+            clean = True
+            break
+        new = (wrong.join(members.select(F.col("event_id").alias("query_id")), "query_id", "left_anti")
+               .groupBy("nearest").agg(F.min(F.struct("dist", "query_id")).alias("b"))
+               .select(F.col("b.query_id").alias("event_id"), F.lit(r).alias("round")).distinct())
+        new = new.join(members.select("event_id"), "event_id", "left_anti").checkpoint(eager=True)
+        rounds = r
+        if new.isEmpty():
+            break
+        members = members.unionByName(new).checkpoint(eager=True)
+    report = spark.createDataFrame([(rounds, clean)], "rounds int, no_misclassified boolean")
+    replace_table(report, "particle_fcnn_report")
+    return members.join(train.select("event_id", "class"), "event_id").select("event_id", "class",
+                                                                             F.col("round").cast("int"))
