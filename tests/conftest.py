@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from sparkmine.session import build_session, checkpoint_dir  # noqa: E402
+from sparkmine.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")

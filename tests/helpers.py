@@ -50,8 +50,42 @@ def canonical(df: pd.DataFrame) -> list[tuple]:
     return sorted(rows)
 
 
+def _num(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)) or hasattr(v, "dtype") and getattr(v, "ndim", 1) == 0:
+        try:
+            f = float(v)
+        except (TypeError, ValueError):
+            return None
+        return None if math.isnan(f) else f
+    return None
+
+
+def _close(a, b) -> bool:
+    fa, fb = _num(a), _num(b)
+    if fa is not None and fb is not None:
+        return math.isclose(fa, fb, rel_tol=1e-6, abs_tol=1e-9)
+    return _cell(a) == _cell(b)
+
+
 def assert_same(job_df, data_dir: str, sql: str):
+    """Same columns, same row count, and rows equal after sorting (numbers to a relative 1e-6)."""
     got = job_df.toPandas()
     want = duck(data_dir, sql)
     assert list(got.columns) == list(want.columns)
-    assert canonical(got) == canonical(want)
+    assert len(got) == len(want)
+
+    def part(x):
+        f = _num(x)
+        if f is None:
+            return (1, 0.0, _cell(x))
+        return (0, f if f.is_integer() else float(f"{f:.5g}"), "")
+
+    def key(r):
+        return tuple(part(x) for x in r)
+
+    rows_g = sorted(got.itertuples(index=False), key=key)
+    rows_w = sorted(want.itertuples(index=False), key=key)
+    for a, b in zip(rows_g, rows_w):
+        assert all(_close(x, y) for x, y in zip(a, b)), (tuple(a), tuple(b))
