@@ -608,3 +608,165 @@ def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: in
     replace_table(report, "particle_fcnn_report")
     return members.join(train.select("event_id", "class"), "event_id").select("event_id", "class",
                                                                              F.col("round").cast("int"))
+
+
+def _vector_frames(spark, data_dir, scale: bool = False):
+    from pyspark.ml.functions import array_to_vector
+    from ..operators.models import standardized, standardizer
+    train = complete_rows(spark, data_dir, "tra")
+    test = complete_rows(spark, data_dir, "tst")
+    if scale:
+        st = standardizer(train, FEATURES)
+        cols = standardized(FEATURES, st)
+        train = train.select("event_id", "class", F.array(*cols).alias("features"))
+        test = test.select("event_id", "class", F.array(*cols).alias("features"))
+    train = train.select("event_id", "class", array_to_vector("features").alias("fv"),
+                         F.col("class").cast("double").alias("label"))
+    test = test.select("event_id", "class", array_to_vector("features").alias("fv"))
+    return train, test
+
+
+def _scored(model, test: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    out = model.transform(test)
+    prob = vector_to_array("probability")[1]
+    return out.select("event_id", "class", prob.alias("probability"), (prob > 0.5).cast("int").alias("predicted"))
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini decision tree (depth 8, 32 bins) fitted on training rows, applied to test rows."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+    train, test = _vector_frames(spark, data_dir)
+    m = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="gini", maxDepth=8, maxBins=32,
+                               seed=42).fit(train)
+    return _scored(m, test)
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 150 Gini trees of depth 8 with 32 bins."""
+    from pyspark.ml.classification import RandomForestClassifier
+    train, test = _vector_frames(spark, data_dir)
+    m = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=150, maxDepth=8, maxBins=32,
+                               impurity="gini", featureSubsetStrategy="sqrt", seed=42).fit(train)
+    return _scored(m, test)
+
+
+def mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-forward network 18-16-8-2 with sigmoid hidden units and softmax output on standardized
+    features; minority training rows are replicated so both classes weigh the same in the loss."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    train, test = _vector_frames(spark, data_dir, scale=True)
+    counts = smp.class_counts(train, "class")
+    big = max(counts.values())
+    reps = F.lit(1)
+    for c, n in counts.items():
+        reps = F.when(F.col("class") == c, F.lit(max(1, round(big / n)))).otherwise(reps)
+    balanced = train.withColumn("_r", F.explode(F.sequence(F.lit(1), reps))).drop("_r")
+    m = MultilayerPerceptronClassifier(featuresCol="fv", labelCol="label", layers=[18, 16, 8, 2], maxIter=300,
+                                       seed=42).fit(balanced)
+    return _scored(m, test)
+
+
+def logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpenalised binary logistic regression by maximum likelihood, with Wald z tests per coefficient.
+    Test rows scored with cut-off 0.5 are written to ``particle_logistic_scores``."""
+    from pyspark.ml.regression import GeneralizedLinearRegression
+    train, test = _vector_frames(spark, data_dir)
+    m = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="fv", labelCol="label",
+                                    maxIter=100, regParam=0.0).fit(train)
+    s = m.summary
+    se, z, p = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
+    coefs = [m.intercept] + list(m.coefficients)
+    se = [se[-1]] + se[:-1]
+    z = [z[-1]] + z[:-1]
+    p = [p[-1]] + p[:-1]
+    rows = [(t, float(b), float(e), float(zz), float(pp)) for t, b, e, zz, pp in
+            zip(["intercept"] + FEATURES, coefs, se, z, p)]
+    scores = m.transform(test).select("event_id", "class", F.col("prediction").alias("probability"),
+                                      (F.col("prediction") > 0.5).cast("int").alias("predicted"))
+    replace_table(scores, "particle_logistic_scores")
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
+
+
+def _discriminant(spark, data_dir, pooled: bool) -> DataFrame:
+    import numpy as np
+    from ..operators.models import class_moments, quadratic_score
+    train = complete_rows(spark, data_dir, "tra")
+    test = complete_rows(spark, data_dir, "tst")
+    mom = class_moments(train, FEATURES, "class")
+    n = sum(v[0] for v in mom.values())
+    if pooled:
+        s = sum((v[0] - 1) * v[2] for v in mom.values()) / (n - len(mom))
+    scores = {}
+    for c, (nc, mean, cov) in mom.items():
+        S = s if pooled else cov
+        prec = np.linalg.inv(S)
+        const = float(np.log(nc / n))
+        if not pooled:
+            const -= 0.5 * float(np.linalg.slogdet(S)[1])
+        scores[c] = quadratic_score(FEATURES, mean, prec, const)
+    s0, s1 = scores.get(0), scores.get(1)
+    post = 1.0 / (1.0 + F.exp(s0 - s1))
+    return test.select("event_id", "class", post.alias("posterior_1"), (post > 0.5).cast("int").alias("predicted"))
+
+
+def lda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear discriminant analysis with pooled covariance; posterior class-1 probability of test rows."""
+    return _discriminant(spark, data_dir, pooled=True)
+
+
+def qda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quadratic discriminant analysis with a covariance per class."""
+    return _discriminant(spark, data_dir, pooled=False)
+
+
+def pca(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
+    """Principal components of the standardized training features (correlation matrix): eigenvalues,
+    explained share and loadings of the first nine.  The projection is stored as ``particle_pca_loadings``
+    for scoring test rows."""
+    import numpy as np
+    from ..operators.models import gram
+    train = complete_rows(spark, data_dir, "tra")
+    n, xtx, _, _ = gram(train, [F.lit(1.0)] + [F.col(c) for c in FEATURES])[None]
+    mean = xtx[0, 1:] / n
+    cov = (xtx[1:, 1:] - n * np.outer(mean, mean)) / (n - 1)
+    sd = np.sqrt(np.diag(cov))
+    corr = cov / np.outer(sd, sd)
+    vals, vecs = np.linalg.eigh(corr)
+    order = np.argsort(-vals, kind="stable")
+    rows = []
+    for comp, i in enumerate(order[:k], start=1):
+        v = vecs[:, i]
+        if v[np.argmax(np.abs(v))] < 0:
+            v = -v
+        for f, load in zip(FEATURES, v):
+            rows.append((comp, f, float(vals[i]), float(vals[i]) / len(FEATURES), float(load)))
+    out = spark.createDataFrame(rows, "component int, feature string, eigenvalue double, explained double, loading double")
+    replace_table(out, "particle_pca_loadings")
+    return out
+
+
+def kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """k-means (k = 10) of standardized training rows to a fixed point of Lloyd's rule; centres also in
+    original units.  Every row's assignment is written to ``particle_kmeans_assignments``."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from ..operators.models import standardized, standardizer
+    train = complete_rows(spark, data_dir, "tra")
+    st = standardizer(train, FEATURES)
+    z = train.select("event_id", F.array(*standardized(FEATURES, st)).alias("z"))
+    model = KMeans(k=k, seed=42, maxIter=500, tol=0.0, featuresCol="zv", initMode="k-means||").fit(
+        z.withColumn("zv", array_to_vector("z")))
+    assigned = model.transform(z.withColumn("zv", array_to_vector("z"))).select(
+        "event_id", "z", (F.col("prediction") + 1).cast("int").alias("cluster"))
+    replace_table(assigned.select("event_id", "cluster"), "particle_kmeans_assignments")
+    dim = len(FEATURES)
+    cent = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
+                                           F.array(*[F.avg(F.col("z")[i]) for i in range(dim)]).alias("centre"))
+    wss = (assigned.join(cent.select("cluster", "centre"), "cluster")
+           .groupBy("cluster").agg(F.sum(F.aggregate(F.zip_with("z", "centre", lambda a, b: (a - b) * (a - b)),
+                                                     F.lit(0.0), lambda s, x: s + x)).alias("wss")))
+    means = F.array(*[F.lit(float(st[c][0])) for c in FEATURES])
+    sds = F.array(*[F.lit(float(st[c][1])) for c in FEATURES])
+    orig = F.zip_with(F.zip_with("centre", sds, lambda c, s: c * s), means, lambda a, m: a + m)
+    return cent.join(wss, "cluster").select("cluster", "size", "wss", "centre", orig.alias("centre_original"))
