@@ -180,3 +180,248 @@ SQL_CHECKS = [
     (iqr_outliers, IQR_OUTLIERS_SQL),
     (outlier_profiles, OUTLIER_PROFILES_SQL),
 ]
+
+
+TERMS = ["displacement", "horse_power", "weight", "acceleration", "model_year"]
+
+
+def _complete_terms(spark, data_dir):
+    v = read_vehicles(spark, data_dir)
+    ok = F.col("mpg").isNotNull()
+    for t in TERMS:
+        ok = ok & F.col(t).isNotNull()
+    return v.filter(ok)
+
+
+def weight_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of fuel use on weight with standard errors, t tests, 95% intervals, R^2, adjusted R^2, sigma and F."""
+    from ..functions.distributions import t_ppf
+    from ..operators.models import ols
+    fit = ols(read_vehicles(spark, data_dir), "mpg", ["weight"])
+    q = t_ppf(0.975, fit["dof"])
+    rows = [(name, float(b), float(se), float(t), float(p), float(b - q * se), float(b + q * se), fit["n"],
+             fit["sigma"], fit["r2"], fit["adj_r2"], fit["f"])
+            for name, b, se, t, p in zip(["intercept", "weight"], fit["beta"], fit["se"], fit["t"], fit["p"])]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t double, p_value double, "
+                                       "ci_low double, ci_high double, n bigint, sigma double, r2 double, "
+                                       "adj_r2 double, f double")
+
+
+WEIGHT_OLS_SQL = """
+WITH s AS (SELECT count(*) AS n, regr_slope(mpg, weight) AS b1, regr_intercept(mpg, weight) AS b0,
+                  regr_r2(mpg, weight) AS r2, regr_sxx(mpg, weight) AS sxx, avg(weight) AS mx,
+                  regr_syy(mpg, weight) AS syy FROM vehicles),
+e AS (SELECT n, b0, b1, r2, sxx, mx, sqrt(syy * (1 - r2) / (n - 2)) AS sigma FROM s)
+SELECT 'weight' AS term, b1 AS estimate, sigma / sqrt(sxx) AS std_error, b1 / (sigma / sqrt(sxx)) AS t,
+  n, sigma, r2, 1 - (1 - r2) * (n - 1) / (n - 2) AS adj_r2, r2 / ((1 - r2) / (n - 2)) AS f FROM e
+UNION ALL
+SELECT 'intercept', b0, sigma * sqrt(1.0 / n + mx * mx / sxx), b0 / (sigma * sqrt(1.0 / n + mx * mx / sxx)),
+  n, sigma, r2, 1 - (1 - r2) * (n - 1) / (n - 2), r2 / ((1 - r2) / (n - 2)) FROM e
+"""
+
+
+def term_screening(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Single-term R^2, full-model p-values, drop-one R^2 and backward elimination for the five terms.
+    One distributed Gram matrix serves every sub-model."""
+    import numpy as np
+    from ..operators.models import gram, ols_from_gram
+    df = _complete_terms(spark, data_dir)
+    n, xtx, xty, yty = gram(df, [F.lit(1.0)] + [F.col(t).cast("double") for t in TERMS], F.col("mpg"))[None]
+    ybar = xty[0] / n
+
+    def fit(idx):
+        cols = [0] + [i + 1 for i in idx]
+        return ols_from_gram(n, xtx[np.ix_(cols, cols)], xty[cols], yty, ybar)
+
+    full = fit(range(len(TERMS)))
+    kept = list(range(len(TERMS)))
+    while kept:
+        f = fit(kept)
+        ps = f["p"][1:]
+        worst = max(range(len(kept)), key=lambda i: ps[i])
+        if ps[worst] > alpha:
+            kept.pop(worst)
+        else:
+            break
+    rows = []
+    for i, t in enumerate(TERMS):
+        rows.append((t, fit([i])["r2"], full["p"][i + 1], fit([j for j in range(len(TERMS)) if j != i])["r2"], i in kept))
+    return spark.createDataFrame(rows, "term string, r2_single double, p_full double, r2_drop double, kept boolean")
+
+
+def fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation (fold = car_id mod 5) of the five-term regression: training and test errors.
+    Each fold's model is the total Gram matrix minus that fold's own, so one aggregate fits all folds."""
+    import numpy as np
+    from ..operators.models import gram, ols_from_gram
+    df = _complete_terms(spark, data_dir).withColumn("fold", (F.col("car_id") % 5).cast("int"))
+    cols = [F.lit(1.0)] + [F.col(t).cast("double") for t in TERMS]
+    per = gram(df, cols, F.col("mpg"), F.col("fold"))
+    tot_n = sum(v[0] for v in per.values())
+    tot_xtx = sum(v[1] for v in per.values())
+    tot_xty = sum(v[2] for v in per.values())
+    tot_yy = sum(v[3] for v in per.values())
+    models = {}
+    for f, (n, xtx, xty, yy) in per.items():
+        tn, txx, txy, tyy = tot_n - n, tot_xtx - xtx, tot_xty - xty, tot_yy - yy
+        models[f] = ols_from_gram(tn, txx, txy, tyy, txy[0] / tn)["beta"]
+
+    def predict(fold_col):
+        out = None
+        for f, beta in models.items():
+            e = F.lit(float(beta[0]))
+            for b, t in zip(beta[1:], TERMS):
+                e = e + F.lit(float(b)) * F.col(t).cast("double")
+            out = F.when(F.col(fold_col) == f, e) if out is None else out.when(F.col(fold_col) == f, e)
+        return out
+
+    folds = sorted(per)
+    rows = df.withColumn("_pred", predict("fold"))
+    train_long = df.select("car_id", "mpg", *TERMS, F.explode(F.array_remove(F.array(*[F.lit(f) for f in folds]),
+                                                                               F.col("fold"))).alias("model_fold"))
+    train_pred = predict("model_fold")
+    train_mse = (train_long.withColumn("_p", train_pred).groupBy(F.col("model_fold").alias("fold"))
+                 .agg(F.avg(F.pow(F.col("mpg") - F.col("_p"), 2)).alias("train_mse")))
+    test = rows.groupBy("fold").agg(
+        F.avg(F.pow(F.col("mpg") - F.col("_pred"), 2)).alias("test_mse"),
+        F.avg(F.abs(F.col("mpg") - F.col("_pred"))).alias("test_mae"),
+        F.sum(F.pow(F.col("mpg") - F.col("_pred"), 2)).alias("_sse"), F.var_pop("mpg").alias("_v"),
+        F.count(F.lit(1)).alias("_n"))
+    out = train_mse.join(test, "fold").select(
+        "fold", "train_mse", "test_mse", F.sqrt("test_mse").alias("test_rmse"), "test_mae",
+        (1 - F.col("_sse") / (F.col("_v") * F.col("_n"))).alias("test_r2"))
+    mean = out.agg(*[F.avg(c).alias(c) for c in ["train_mse", "test_mse", "test_rmse", "test_mae", "test_r2"]])
+    return out.unionByName(mean.select(F.lit(None).cast("int").alias("fold"), "*"))
+
+
+def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass/fail checks of the fuel-use-on-weight regression: residual error, F test, R^2,
+    Breusch-Pagan heteroscedasticity and Durbin-Watson autocorrelation (residuals in car_id order)."""
+    from ..functions.distributions import chi2_sf, f_sf
+    from ..operators.models import ols
+    from ..operators.relational import global_positions
+    v = read_vehicles(spark, data_dir)
+    fit = ols(v, "mpg", ["weight"])
+    b0, b1 = fit["beta"]
+    res = v.select("car_id", "weight", (F.col("mpg") - F.lit(float(b0)) - F.lit(float(b1)) * F.col("weight")).alias("e"))
+    res = res.withColumn("e2", F.col("e") * F.col("e"))
+    aux = ols(res, "e2", ["weight"])
+    mean_mpg = v.agg(F.avg("mpg")).first()[0]
+    pos = global_positions(res, [F.col("car_id")], "pos")
+    prev = pos.select((F.col("pos") + 1).alias("pos"), F.col("e").alias("ep"))
+    dw = pos.join(prev, "pos").agg(F.sum(F.pow(F.col("e") - F.col("ep"), 2))).first()[0]
+    sigma_ratio = fit["sigma"] / mean_mpg
+    f_p = f_sf(fit["f"], 1, fit["dof"])
+    bp = fit["n"] * aux["r2"]
+    bp_p = chi2_sf(bp, 1)
+    row = (sigma_ratio, sigma_ratio < 0.1, f_p, f_p < 0.05, fit["r2"], fit["r2"] > 0.8, bp, bp_p, bp_p >= 0.05,
+           float(dw / fit["sse"]))
+    return spark.createDataFrame([row], "sigma_ratio double, sigma_ok boolean, f_p double, f_ok boolean, r2 double, "
+                                        "r2_ok boolean, bp double, bp_p double, bp_ok boolean, dw double")
+
+
+def spline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural cubic spline of fuel use on weight (knots at the quartiles, boundary knots at the extremes),
+    returned as fitted values on the weight grid 1600, 1700, ..., 5200."""
+    from ..operators.models import gram, ols_from_gram
+    v = read_vehicles(spark, data_dir)
+    q = v.agg(F.min("weight"), F.percentile("weight", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
+              F.max("weight")).first()
+    knots = [float(q[0])] + [float(x) for x in q[1]] + [float(q[2])]
+    basis = natural_spline_basis(F.col("weight").cast("double"), knots)
+    n, xtx, xty, yty = gram(v, [F.lit(1.0)] + basis, F.col("mpg"))[None]
+    beta = ols_from_gram(n, xtx, xty, yty, xty[0] / n)["beta"]
+    grid = spark.range(16, 53).select((F.col("id") * 100).cast("int").alias("weight"))
+    gb = natural_spline_basis(F.col("weight").cast("double"), knots)
+    fitted = F.lit(float(beta[0]))
+    for b, c in zip(beta[1:], gb):
+        fitted = fitted + F.lit(float(b)) * c
+    return grid.select("weight", fitted.alias("fitted"))
+
+
+def natural_spline_basis(x, knots):
+    """Truncated-power basis of the natural cubic spline with the given knots (first and last are boundary
+    knots): x and d_k - d_(K-1), d_k = ((x - k_k)^3_+ - (x - k_K)^3_+) / (k_K - k_k)."""
+    def cube(k):
+        return F.pow(F.greatest(x - F.lit(k), F.lit(0.0)), 3)
+
+    last = knots[-1]
+
+    def d(k):
+        return (cube(k) - cube(last)) / F.lit(last - k)
+
+    return [x] + [d(knots[j]) - d(knots[-2]) for j in range(len(knots) - 2)]
+
+
+def _scaled_split(spark, data_dir):
+    from ..operators.models import standardized, standardizer
+    df = _complete_terms(spark, data_dir)
+    train = df.filter(F.col("car_id") % 5 != 0)
+    st = standardizer(train, TERMS)
+    feats = F.array(*standardized(TERMS, st))
+    return (train.select("car_id", "mpg", feats.alias("features")),
+            df.filter(F.col("car_id") % 5 == 0).select("car_id", "mpg", feats.alias("features")))
+
+
+def knn_regression(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """Seven-nearest-neighbour regression of fuel use on standardized terms (test cars: car_id mod 5 = 0)."""
+    from ..operators.neighbors import knn_join
+    train, test = _scaled_split(spark, data_dir)
+    nn = knn_join(test, train, k, query_id="car_id", train_id="car_id")
+    pred = (nn.join(train.select(F.col("car_id").alias("train_id"), F.col("mpg").alias("nm")), "train_id")
+            .groupBy("query_id").agg(F.avg("nm").alias("predicted")))
+    return (test.select("car_id", "mpg").join(pred.withColumnRenamed("query_id", "car_id"), "car_id")
+            .withColumn("abs_error", F.abs(F.col("mpg") - F.col("predicted"))))
+
+
+KNN_REGRESSION_SQL = """
+WITH c AS (SELECT * FROM vehicles WHERE mpg IS NOT NULL AND displacement IS NOT NULL AND horse_power IS NOT NULL
+           AND weight IS NOT NULL AND acceleration IS NOT NULL AND model_year IS NOT NULL),
+s AS (SELECT avg(displacement) m1, stddev_samp(displacement) s1, avg(horse_power) m2, stddev_samp(horse_power) s2,
+             avg(weight) m3, stddev_samp(weight) s3, avg(acceleration) m4, stddev_samp(acceleration) s4,
+             avg(model_year) m5, stddev_samp(model_year) s5 FROM c WHERE car_id % 5 <> 0),
+z AS (SELECT car_id, mpg, car_id % 5 = 0 AS is_test, (displacement - m1) / s1 AS a, (horse_power - m2) / s2 AS b,
+             (weight - m3) / s3 AS c3, (acceleration - m4) / s4 AS d, (model_year - m5) / s5 AS e FROM c, s),
+d AS (SELECT q.car_id, q.mpg, t.mpg AS nm, row_number() OVER (PARTITION BY q.car_id ORDER BY
+        sqrt(pow(q.a - t.a, 2) + pow(q.b - t.b, 2) + pow(q.c3 - t.c3, 2) + pow(q.d - t.d, 2) + pow(q.e - t.e, 2)), t.car_id) AS r
+      FROM z q JOIN z t ON q.is_test AND NOT t.is_test)
+SELECT car_id, any_value(mpg) AS mpg, avg(nm) AS predicted, abs(any_value(mpg) - avg(nm)) AS abs_error
+FROM d WHERE r <= 7 GROUP BY car_id
+"""
+
+
+def rbf_network(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Radial-basis network: Gaussian bases at 10 k-means centres of the standardized terms (width = the
+    cluster's root-mean-square distance, or dmax / sqrt(2k) for single-row clusters) and a least-squares
+    linear output layer."""
+    import numpy as np
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from ..operators.models import gram, ols_from_gram
+    train, test = _scaled_split(spark, data_dir)
+    model = KMeans(k=k, seed=42, maxIter=200, featuresCol="v").fit(train.withColumn("v", array_to_vector("features")))
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    assigned = model.transform(train.withColumn("v", array_to_vector("features")))
+
+    def sqdist(c):
+        return F.aggregate(F.zip_with("features", F.array(*[F.lit(x) for x in c]), lambda a, b: (a - b) * (a - b)),
+                           F.lit(0.0), lambda s, x: s + x)
+
+    d2 = F.element_at(F.array(*[sqdist(c) for c in centres]), F.col("prediction") + 1)
+    spread = {r["prediction"]: (r["n"], r["ms"]) for r in
+              assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), F.avg(d2).alias("ms")).collect()}
+    dmax = max(np.linalg.norm(np.array(a) - np.array(b)) for a in centres for b in centres)
+    widths = []
+    for i in range(len(centres)):
+        n, ms = spread.get(i, (0, 0.0))
+        s = float(np.sqrt(ms)) if n > 1 and ms > 0 else dmax / np.sqrt(2 * k)
+        widths.append(s)
+    bases = [F.exp(-sqdist(c) / F.lit(2 * s * s)) for c, s in zip(centres, widths)]
+    n, xtx, xty, yty = gram(train, [F.lit(1.0)] + bases, F.col("mpg"))[None]
+    beta = ols_from_gram(n, xtx, xty, yty, xty[0] / n)["beta"]
+    pred = F.lit(float(beta[0]))
+    for b, e in zip(beta[1:], bases):
+        pred = pred + F.lit(float(b)) * e
+    return test.select("car_id", "mpg", pred.alias("predicted"))
+
+SQL_CHECKS += [(knn_regression, KNN_REGRESSION_SQL)]
