@@ -108,3 +108,112 @@ def standardizer(df: DataFrame, cols: Sequence[str]) -> dict:
 
 def standardized(cols: Sequence[str], stats: dict) -> list[Column]:
     return [((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c) for c in cols]
+
+
+def newton_fit(df: DataFrame, cols: Sequence[str], label: str, stats_fn, theta0: np.ndarray, max_iter: int = 50,
+               tol: float = 1e-9):
+    """Maximum likelihood by Newton steps on distributed sums.
+
+    ``stats_fn(theta, X, y)`` returns (loglik, gradient, hessian) summed over a batch of
+    rows.  Each step runs one ``mapInPandas`` pass in which every task returns its sums;
+    the driver adds the per-task rows, solves the k x k system and steps.  Returns
+    (theta, covariance) with covariance the inverse observed information.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+    k = len(theta0)
+    data = df.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y"))
+    schema = T.StructType([T.StructField("ll", T.DoubleType()), T.StructField("g", T.ArrayType(T.DoubleType())),
+                           T.StructField("h", T.ArrayType(T.DoubleType()))])
+    theta = np.array(theta0, dtype="float64")
+    hess = None
+    for _ in range(max_iter):
+        th = theta.copy()
+
+        def part(batches, th=th):
+            ll, g, h = 0.0, np.zeros(k), np.zeros((k, k))
+            for b in batches:
+                X = b[list(cols)].to_numpy(dtype="float64")
+                y = b["_y"].to_numpy(dtype="float64")
+                a, bg, bh = stats_fn(th, X, y)
+                ll += a
+                g += bg
+                h += bh
+            yield pd.DataFrame({"ll": [ll], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+        rows = data.mapInPandas(part, schema).collect()
+        g = np.sum([np.array(r["g"]) for r in rows], axis=0)
+        hess = np.sum([np.array(r["h"]).reshape(k, k) for r in rows], axis=0)
+        step = np.linalg.solve(hess, g)
+        theta = theta - step
+        if np.max(np.abs(step)) < tol * (1 + np.max(np.abs(theta))):
+            break
+    cov = np.linalg.inv(-hess)
+    return theta, cov
+
+
+def multinomial_stats(theta, X, y, classes=(1.0, 2.0, 3.0)):
+    """Log-likelihood, gradient and Hessian of a multinomial logit with the first class as reference.
+    theta stacks (intercept, coefficients) for every other class."""
+    n, d = X.shape
+    Xi = np.hstack([np.ones((n, 1)), X])
+    m = len(classes) - 1
+    B = theta.reshape(m, d + 1)
+    eta = Xi @ B.T
+    full = np.hstack([np.zeros((n, 1)), eta])
+    mx = full.max(axis=1, keepdims=True)
+    p = np.exp(full - mx)
+    p /= p.sum(axis=1, keepdims=True)
+    Y = np.stack([(y == c).astype(float) for c in classes], axis=1)
+    ll = float((Y * (full - mx - np.log(np.exp(full - mx).sum(axis=1, keepdims=True)))).sum())
+    resid = Y[:, 1:] - p[:, 1:]
+    g = (resid.T @ Xi).ravel()
+    H = np.zeros((m * (d + 1), m * (d + 1)))
+    for a in range(m):
+        for b in range(m):
+            w = p[:, a + 1] * ((1.0 if a == b else 0.0) - p[:, b + 1])
+            H[a * (d + 1):(a + 1) * (d + 1), b * (d + 1):(b + 1) * (d + 1)] = -(Xi * w[:, None]).T @ Xi
+    return ll, g, H
+
+
+def _logistic(z):
+    return 1.0 / (1.0 + np.exp(-z))
+
+
+def ordered_logit_stats(theta, X, y, levels: int = 3):
+    """Log-likelihood, gradient and Hessian of the proportional-odds model, theta = (t_1..t_(K-1), b).
+
+    With a = t_y - x'b and c = t_(y-1) - x'b (t_0 = -inf, t_K = +inf), the row's likelihood is
+    F(a) - F(c); derivatives are taken analytically in a and c.
+    """
+    n, d = X.shape
+    cuts = theta[:levels - 1]
+    b = theta[levels - 1:]
+    eta = X @ b
+    yi = y.astype(int)
+    up = np.where(yi < levels, cuts[np.clip(yi - 1, 0, levels - 2)], np.inf)
+    lo = np.where(yi > 1, cuts[np.clip(yi - 2, 0, levels - 2)], -np.inf)
+    a, c = up - eta, lo - eta
+    Fa = np.where(np.isinf(a), 1.0, _logistic(np.where(np.isinf(a), 0, a)))
+    Fc = np.where(np.isinf(c), 0.0, _logistic(np.where(np.isinf(c), 0, c)))
+    fa = np.where(np.isinf(a), 0.0, Fa * (1 - Fa))
+    fc = np.where(np.isinf(c), 0.0, Fc * (1 - Fc))
+    dfa = np.where(np.isinf(a), 0.0, fa * (1 - 2 * Fa))
+    dfc = np.where(np.isinf(c), 0.0, fc * (1 - 2 * Fc))
+    p = np.maximum(Fa - Fc, 1e-300)
+    ll = float(np.log(p).sum())
+    k = len(theta)
+    Ja = np.zeros((n, k))
+    Jc = np.zeros((n, k))
+    for j in range(levels - 1):
+        Ja[:, j] = (yi - 1 == j) & (yi < levels)
+        Jc[:, j] = (yi - 2 == j) & (yi > 1)
+    Ja[:, levels - 1:] = -X
+    Jc[:, levels - 1:] = -X
+    Ja[np.isinf(a)] = 0.0
+    Jc[np.isinf(c)] = 0.0
+    dp = fa[:, None] * Ja - fc[:, None] * Jc
+    g = (dp / p[:, None]).sum(axis=0)
+    d2p = (dfa[:, None, None] * Ja[:, :, None] * Ja[:, None, :]) - (dfc[:, None, None] * Jc[:, :, None] * Jc[:, None, :])
+    H = (d2p / p[:, None, None]).sum(axis=0) - ((dp / p[:, None])[:, :, None] * (dp / p[:, None])[:, None, :]).sum(axis=0)
+    return ll, g, H
