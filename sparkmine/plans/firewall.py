@@ -10,6 +10,7 @@ contributes one partial row per task to the exchange.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -378,3 +379,30 @@ SQL_CHECKS = [
     (source_port_sets, SOURCE_PORT_SETS_SQL),
     (top_source_fraction, TOP_SOURCE_FRACTION_SQL),
 ]
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a stream, one pair per input folder so reruns resume, not mix."""
+    import hashlib
+    import os
+
+    from ..session import checkpoint_dir, output_root
+    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return (os.path.join(output_root(spark), "streams", name, key),
+            os.path.join(checkpoint_dir(spark), "streams", name, key))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log read as a stream, deduplicated by record number and appended exactly once to a table
+    partitioned by day of receipt; rerunning resumes from the checkpoint."""
+    from ..streaming.firewall import ingest
+    out, ckpt = _stream_dirs(spark, data_dir, "firewall_ingest")
+    return ingest(spark, os.path.join(data_dir, "firewall_log.parquet"), out, ckpt)
+
+
+def stream_port_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming session and byte counts per destination port in 10-minute event-time windows, rows more
+    than two hours behind the latest earlier arrival left out."""
+    from ..streaming.firewall import port_windows
+    out, ckpt = _stream_dirs(spark, data_dir, "firewall_port_windows")
+    return port_windows(spark, os.path.join(data_dir, "firewall_log.parquet"), out, ckpt)
