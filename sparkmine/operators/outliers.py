@@ -57,3 +57,26 @@ def grubbs(long: DataFrame, id_col: str) -> DataFrame:
         F.min(F.struct((-F.col("dev")).alias("nd"), F.col(id_col).alias("id"), F.col("value").alias("v"))).alias("b"))
     return best.select("column", "n", F.col("b.id").alias(id_col), F.col("b.v").alias("value"),
                        (-F.col("b.nd") / F.col("sd")).alias("g"))
+
+
+def local_outlier_factor(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
+    """LOF (Breunig et al.) on the ``features`` arrays: (id, lof).
+
+    Neighbourhoods keep every row tied at the k-distance.  A zero mean reachability gives
+    an infinite local density; a row whose own density is infinite gets LOF 1 when its
+    neighbours' mean density is infinite too, else 0.
+    """
+    from .neighbors import knn_join
+    nn = knn_join(df, df, k, query_id=id_col, train_id=id_col, exclude_self=True, keep_ties=True)
+    kdist = nn.filter(F.col("rank") == k).select(F.col("query_id").alias("train_id"), F.col("distance").alias("kd_o"))
+    reach = nn.join(kdist, "train_id").withColumn("reach", F.greatest("kd_o", "distance"))
+    inf = F.lit(float("inf"))
+    lrd = reach.groupBy("query_id").agg(F.avg("reach").alias("mr")).select(
+        F.col("query_id").alias("id"), F.when(F.col("mr") == 0, inf).otherwise(1.0 / F.col("mr")).alias("lrd"))
+    lrd = lrd.checkpoint(eager=True)
+    ratio = (nn.join(lrd.select(F.col("id").alias("train_id"), F.col("lrd").alias("lrd_o")), "train_id")
+             .groupBy("query_id").agg(F.avg("lrd_o").alias("m_o"), F.count_if(F.col("lrd_o") == inf).alias("n_inf")))
+    j = ratio.join(lrd.select(F.col("id").alias("query_id"), "lrd"), "query_id")
+    lof = (F.when(F.col("lrd") == inf, F.when(F.col("n_inf") > 0, 1.0).otherwise(0.0))
+           .when(F.col("n_inf") > 0, inf).otherwise(F.col("m_o") / F.col("lrd")))
+    return j.select(F.col("query_id").alias(id_col), lof.alias("lof"))

@@ -425,3 +425,74 @@ def rbf_network(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return test.select("car_id", "mpg", pred.alias("predicted"))
 
 SQL_CHECKS += [(knn_regression, KNN_REGRESSION_SQL)]
+
+
+def _zscored(spark, data_dir):
+    """Cars with every numeric column present, each column standardized over those cars."""
+    from ..operators.models import standardized, standardizer
+    v = read_vehicles(spark, data_dir)
+    ok = F.lit(True)
+    for c in NUMERIC:
+        ok = ok & F.col(c).isNotNull()
+    v = v.filter(ok)
+    st = standardizer(v, NUMERIC)
+    return v.select("car_id", F.array(*standardized(NUMERIC, st)).alias("features"))
+
+
+def lof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local outlier factor of every car on z-scored columns with five neighbours, ranked."""
+    from ..operators.outliers import local_outlier_factor
+    from ..operators.relational import global_positions
+    scores = local_outlier_factor(_zscored(spark, data_dir), "car_id", 5)
+    ranked = global_positions(scores, [F.col("lof").desc(), F.col("car_id")], "rank")
+    return ranked.select("car_id", "lof", F.col("rank").cast("bigint"))
+
+
+LOF_SQL = """
+WITH c AS (SELECT * FROM vehicles WHERE displacement IS NOT NULL AND horse_power IS NOT NULL AND weight IS NOT NULL
+           AND acceleration IS NOT NULL AND model_year IS NOT NULL AND mpg IS NOT NULL),
+s AS (SELECT avg(displacement) m1, stddev_samp(displacement) s1, avg(horse_power) m2, stddev_samp(horse_power) s2,
+             avg(weight) m3, stddev_samp(weight) s3, avg(acceleration) m4, stddev_samp(acceleration) s4,
+             avg(model_year) m5, stddev_samp(model_year) s5, avg(mpg) m6, stddev_samp(mpg) s6 FROM c),
+z AS (SELECT car_id, (displacement - m1) / s1 AS a, (horse_power - m2) / s2 AS b, (weight - m3) / s3 AS c3,
+             (acceleration - m4) / s4 AS d, (model_year - m5) / s5 AS e, (mpg - m6) / s6 AS f FROM c, s),
+d AS (SELECT p.car_id AS p, o.car_id AS o, sqrt(pow(p.a - o.a, 2) + pow(p.b - o.b, 2) + pow(p.c3 - o.c3, 2)
+             + pow(p.d - o.d, 2) + pow(p.e - o.e, 2) + pow(p.f - o.f, 2)) AS dist FROM z p JOIN z o ON p.car_id <> o.car_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY p ORDER BY dist, o) AS rk FROM d),
+kd AS (SELECT p, dist AS kd FROM r WHERE rk = 5),
+nb AS (SELECT d.p, d.o, d.dist FROM d JOIN kd USING (p) WHERE d.dist <= kd.kd),
+lrd AS (SELECT nb.p, 1.0 / avg(greatest(kd.kd, nb.dist)) AS lrd FROM nb JOIN kd ON kd.p = nb.o GROUP BY nb.p),
+l AS (SELECT nb.p AS car_id, avg(lo.lrd) / any_value(lp.lrd) AS lof FROM nb JOIN lrd lo ON lo.p = nb.o
+      JOIN lrd lp ON lp.p = nb.p GROUP BY nb.p)
+SELECT car_id, lof, row_number() OVER (ORDER BY lof DESC, car_id) AS rank FROM l
+"""
+
+
+def pure_multivariate(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Top-20 LOF cars that no single column flags by the quartile fences: outliers only in combination."""
+    ranked = lof(spark, data_dir).filter(F.col("rank") <= top)
+    flagged = iqr_outliers(spark, data_dir).select("car_id")
+    return ranked.join(flagged, "car_id", "left_anti")
+
+
+PURE_MULTIVARIATE_SQL = f"""
+WITH l AS ({LOF_SQL}), f AS ({IQR_OUTLIERS_SQL})
+SELECT car_id, lof, rank FROM l WHERE rank <= 20 AND car_id NOT IN (SELECT car_id FROM f)
+"""
+
+
+def centroid_outliers(spark: SparkSession, data_dir: str, k: int = 3, top: int = 10) -> DataFrame:
+    """The ten cars farthest from their own k-means centre (k = 3, Lloyd fixed point) on z-scored columns."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    z = _zscored(spark, data_dir).withColumn("v", array_to_vector("features"))
+    model = KMeans(k=k, seed=42, maxIter=1000, tol=0.0, featuresCol="v").fit(z)
+    assigned = model.transform(z).select("car_id", "features", F.col("prediction").alias("cluster"))
+    dim = len(NUMERIC)
+    cent = assigned.groupBy("cluster").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(dim)]).alias("c"))
+    d = F.sqrt(F.aggregate(F.zip_with("features", "c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
+    out = assigned.join(cent, "cluster").select("car_id", (F.col("cluster") + 1).cast("int").alias("cluster"),
+                                                d.alias("distance"))
+    return out.orderBy(F.col("distance").desc(), "car_id").limit(top)
+
+SQL_CHECKS += [(lof, LOF_SQL), (pure_multivariate, PURE_MULTIVARIATE_SQL)]
