@@ -770,3 +770,167 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     sds = F.array(*[F.lit(float(st[c][1])) for c in FEATURES])
     orig = F.zip_with(F.zip_with("centre", sds, lambda c, s: c * s), means, lambda a, m: a + m)
     return cent.join(wss, "cluster").select("cluster", "size", "wss", "centre", orig.alias("centre_original"))
+
+
+def pcard(spark: SparkSession, data_dir: str, members: int = 15, cuts: int = 5, components: int = 9) -> DataFrame:
+    """PCARD ensemble: each of 15 members discretises every feature at 5 cut points drawn from its training
+    values, adds principal-component scores of the training features and fits a tree; the class-1
+    probability is the members' mean."""
+    import numpy as np
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    train = complete_rows(spark, data_dir, "tra").withColumn("fv", array_to_vector("features"))
+    test = complete_rows(spark, data_dir, "tst").withColumn("fv", array_to_vector("features"))
+    scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=True, withStd=True).fit(train)
+    pca_m = PCA(k=components, inputCol="sv", outputCol="pcs").fit(scaler.transform(train))
+    tr = pca_m.transform(scaler.transform(train)).withColumn("label", F.col("class").cast("double"))
+    te = pca_m.transform(scaler.transform(test))
+    n = tr.count()
+    total = None
+    for m in range(members):
+        picks = tr.withColumn("_u", hash_uniform("event_id", 1000 + m)).orderBy("_u", "event_id").limit(cuts)
+        vals = np.array([r["features"] for r in picks.select("features").collect()])
+        bucket_cols = []
+        for j, c in enumerate(FEATURES):
+            cut_pts = sorted(set(float(x) for x in vals[:, j]))
+            b = F.lit(0)
+            for cp in cut_pts:
+                b = b + (F.col("features")[j] > F.lit(cp)).cast("int")
+            bucket_cols.append(b.cast("double").alias(f"b{j}"))
+        asm = VectorAssembler(inputCols=[f"b{j}" for j in range(len(FEATURES))] + ["pcs"], outputCol="mv")
+        trm = asm.transform(tr.select("event_id", "class", "label", "features", "pcs", *bucket_cols))
+        tem = asm.transform(te.select("event_id", "class", "features", "pcs", *bucket_cols))
+        tree = DecisionTreeClassifier(featuresCol="mv", labelCol="label", maxDepth=8, maxBins=32, seed=m).fit(trm)
+        p = tree.transform(tem).select("event_id", "class", vector_to_array("probability")[1].alias(f"p{m}"))
+        total = p if total is None else total.join(p.drop("class"), "event_id")
+    prob = sum(F.col(f"p{m}") for m in range(members)) / members
+    return total.select("event_id", "class", prob.alias("probability"), (prob > 0.5).cast("int").alias("predicted"))
+
+
+def hme_filter(spark: SparkSession, data_dir: str, folds: int = 4, trees: int = 100, depth: int = 10) -> DataFrame:
+    """Homogeneous ensemble noise filter: training rows misclassified by a random forest trained on the
+    other folds (4 folds, 100 trees of depth 10) are dropped.  Returns every training row with its flag;
+    kept rows are written to ``particle_hme_kept``."""
+    from pyspark.ml.classification import RandomForestClassifier
+    train, _ = _vector_frames(spark, data_dir)
+    train = smp.stratified_folds(train, "event_id", ["class"], folds, 7).checkpoint(eager=True)
+    preds = None
+    for f in range(1, folds + 1):
+        rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=f)
+        model = rf.fit(train.filter(F.col("fold") != f))
+        p = model.transform(train.filter(F.col("fold") == f)).select("event_id", "class", "prediction")
+        preds = p if preds is None else preds.unionByName(p)
+    flags = preds.select("event_id", "class", (F.col("prediction") == F.col("class")).alias("kept")).checkpoint(eager=True)
+    replace_table(flags.filter("kept").select("event_id", "class"), "particle_hme_kept")
+    return flags
+
+
+def declared_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header-driven encoder: each feature scaled by its declared range to [0, 1] (a zero-width range gives
+    0), nominal levels coded i / (n - 1), the class coded by its header index.  The header is derived from
+    the table: ranges are each feature's minimum and maximum over all rows, role levels in sorted order."""
+    df = read_particles(spark, data_dir)
+    rng = df.agg(*[F.min(c).alias(f"lo_{c}") for c in FEATURES], *[F.max(c).alias(f"hi_{c}") for c in FEATURES]).first()
+    roles = sorted(r[0] for r in df.select("role").distinct().collect())
+    classes = sorted(r[0] for r in df.select("class").distinct().collect())
+    cols = []
+    for c in FEATURES:
+        lo, hi = rng[f"lo_{c}"], rng[f"hi_{c}"]
+        width = (hi - lo) if lo is not None and hi is not None else 0.0
+        scaled = (F.col(c) - F.lit(lo)) / F.lit(width) if width else F.lit(0.0)
+        cols.append(F.when(F.col(c).isNull(), F.lit(-1.0)).otherwise(scaled).alias(c))
+    n_roles = len(roles)
+    role_code = (F.array_position(F.array(*[F.lit(r) for r in roles]), F.col("role")) - 1) / F.lit(max(1, n_roles - 1))
+    cls_code = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("class")) - 1
+    return df.select("event_id", role_code.cast("double").alias("role"), *cols, cls_code.cast("int").alias("class"))
+
+
+def _metrics_row(pred: DataFrame) -> DataFrame:
+    m = ev.binary_metrics(ev.binary_confusion(pred, "class", "predicted"))
+    return m.select("tp", "fn", "fp", "tn", "tpr", "tnr", "tpr_tnr", "accuracy", "weighted_f1")
+
+
+def imbalance_experiment(spark: SparkSession, data_dir: str, feature_selection: str = "chi2", balancing: str = "ros",
+                         noise_filter: str = "none", instance_selection: str = "none",
+                         learner: str = "tree") -> DataFrame:
+    """The imbalanced-classification job: optional chi-square feature selection (best 9), ROS or RUS,
+    HME or NCN noise filter, FCNN instance selection, then a tree, forest, PCARD or kNN learner fitted
+    on training rows only; test rows are scored and one result row is appended to
+    ``particle_experiment_results``."""
+    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    train = complete_rows(spark, data_dir, "tra")
+    test = complete_rows(spark, data_dir, "tst")
+    feats = FEATURES
+    if feature_selection == "chi2":
+        feats = [r["feature"] for r in chi2_selection(spark, data_dir).filter("selected").orderBy("rank").collect()]
+    keep = train.select("event_id", "class")
+    if noise_filter == "hme":
+        keep = keep.join(hme_filter(spark, data_dir).filter("kept").select("event_id"), "event_id", "left_semi")
+    elif noise_filter == "ncn":
+        keep = keep.join(ncn_edit(spark, data_dir).filter("kept").select("event_id"), "event_id", "left_semi")
+    if instance_selection == "fcnn":
+        keep = keep.join(fcnn_condense(spark, data_dir).select("event_id"), "event_id", "left_semi")
+    counts = smp.class_counts(keep, "class")
+    minority, majority = smp.minority_majority(counts)
+    if balancing == "ros":
+        keep = smp.oversample(keep, "event_id", "class", minority, counts[minority],
+                              int(round(0.5 * counts[majority]))).select("event_id", "class")
+    elif balancing == "rus":
+        keep = smp.undersample(keep, "event_id", "class", minority, majority, counts[minority],
+                               counts[majority]).select("event_id", "class")
+    vec = F.array(*[F.col(c) for c in feats])
+    fit_rows = keep.join(train.select("event_id", *feats), "event_id").select(
+        "event_id", "class", array_to_vector(vec).alias("fv"), vec.alias("features"),
+        F.col("class").cast("double").alias("label"))
+    tst = test.select("event_id", "class", array_to_vector(vec).alias("fv"), vec.alias("features"))
+    if learner == "knn":
+        nn = knn_join(tst, fit_rows.dropDuplicates(["event_id"]), 7, query_id="event_id", train_id="event_id")
+        cls = fit_rows.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c")).dropDuplicates(["train_id"])
+        share = nn.join(cls, "train_id").groupBy("query_id").agg(F.avg(F.col("_c").cast("double")).alias("p"))
+        pred = tst.join(share.withColumnRenamed("query_id", "event_id"), "event_id").select(
+            "event_id", "class", (F.col("p") > 0.5).cast("int").alias("predicted"))
+    elif learner == "pcard":
+        pred = pcard(spark, data_dir).select("event_id", "class", "predicted")
+    else:
+        est = (RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=150, maxDepth=8, seed=42)
+               if learner == "forest" else DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=8,
+                                                                  maxBins=32, seed=42))
+        model = est.fit(fit_rows)
+        pred = model.transform(tst).select("event_id", "class",
+                                           (vector_to_array("probability")[1] > 0.5).cast("int").alias("predicted"))
+    params = [F.lit(feature_selection).alias("feature_selection"), F.lit(balancing).alias("balancing"),
+              F.lit(noise_filter).alias("noise_filter"), F.lit(instance_selection).alias("instance_selection"),
+              F.lit(learner).alias("learner")]
+    row = _metrics_row(pred).select(*params, "*")
+    from ..sources.sinks import append_table
+    append_table(row, "particle_experiment_results")
+    return row
+
+
+def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs a grid of experiment flows (feature selection x balancing with a tree, plus a kNN flow) and
+    summarises them: mean, deviation and best TPR x TNR per technique (each factor level), and the best
+    flow per learner."""
+    flows = [(fs, bal, "tree") for fs in ("none", "chi2") for bal in ("none", "ros", "rus")] + [("chi2", "rus", "knn")]
+    runs = [imbalance_experiment(spark, data_dir, fs, bal, "none", "none", learner) for fs, bal, learner in flows]
+    res = runs[0]
+    for r in runs[1:]:
+        res = res.unionByName(r)
+    res = res.checkpoint(eager=True)
+    factors = ["feature_selection", "balancing", "noise_filter", "instance_selection", "learner"]
+    long = res.select("tpr_tnr", "learner", *factors[:-1], F.expr(
+        "stack(5, 'feature_selection', feature_selection, 'balancing', balancing, 'noise_filter', noise_filter, "
+        "'instance_selection', instance_selection, 'learner', learner) AS (factor, level)"))
+    tech = long.groupBy("factor", "level").agg(F.avg("tpr_tnr").alias("mean_tpr_tnr"),
+                                               F.stddev_samp("tpr_tnr").alias("sd_tpr_tnr"),
+                                               F.max("tpr_tnr").alias("best_tpr_tnr"))
+    best = res.groupBy("learner").agg(F.max_by(F.struct(*factors[:-1]), "tpr_tnr").alias("flow"),
+                                      F.max("tpr_tnr").alias("flow_tpr_tnr"))
+    flows = best.select(F.lit("best_flow").alias("factor"), F.col("learner").alias("level"),
+                        F.col("flow_tpr_tnr").alias("mean_tpr_tnr"), F.lit(None).cast("double").alias("sd_tpr_tnr"),
+                        F.col("flow_tpr_tnr").alias("best_tpr_tnr"),
+                        F.concat_ws("+", "flow.feature_selection", "flow.balancing", "flow.noise_filter",
+                                    "flow.instance_selection").alias("flow"))
+    return tech.withColumn("flow", F.lit(None).cast("string")).unionByName(flows)
