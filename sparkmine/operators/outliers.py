@@ -80,3 +80,171 @@ def local_outlier_factor(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
     lof = (F.when(F.col("lrd") == inf, F.when(F.col("n_inf") > 0, 1.0).otherwise(0.0))
            .when(F.col("n_inf") > 0, inf).otherwise(F.col("m_o") / F.col("lrd")))
     return j.select(F.col("query_id").alias(id_col), lof.alias("lof"))
+
+
+def _swap_gain(k: int):
+    import numpy as np
+    import pandas as pd
+
+    def run(cand: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if cand.empty or rows.empty:
+            return pd.DataFrame({"cand": pd.Series([], dtype="int64"), "m": pd.Series([], dtype="int32"),
+                                 "delta": pd.Series([], dtype="float64")})
+        cx = np.stack(cand["cf"].to_numpy()).astype("float64")
+        rx = np.stack(rows["rf"].to_numpy()).astype("float64")
+        d1, d2 = rows["d1"].to_numpy(), rows["d2"].to_numpy()
+        c = rows["c"].to_numpy()
+        out_c, out_m, out_d = [], [], []
+        step = max(1, int(2e7 // max(1, rx.shape[0] * rx.shape[1])))
+        for s in range(0, len(cx), step):
+            diff = cx[s:s + step, None, :] - rx[None, :, :]
+            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            for m in range(k):
+                base = np.where(c[None, :] == m, d2[None, :], d1[None, :])
+                delta = (np.minimum(base, d) - d1[None, :]).sum(axis=1)
+                out_c.append(cand["cid"].to_numpy()[s:s + step])
+                out_m.append(np.full(len(delta), m, dtype="int32"))
+                out_d.append(delta)
+        return pd.DataFrame({"cand": np.concatenate(out_c), "m": np.concatenate(out_m), "delta": np.concatenate(out_d)})
+    return run
+
+
+def _assign(df: DataFrame, id_col: str, medoids: list):
+    """Distances to every medoid, nearest (ties to the lower cluster) and second-nearest."""
+    dists = F.array(*[F.sqrt(F.aggregate(F.zip_with("features", F.array(*[F.lit(float(v)) for v in f]),
+                                                    lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
+                      for _, f in medoids])
+    with_d = df.withColumn("_d", dists)
+    d1 = F.array_min("_d")
+    c = F.array_position("_d", d1) - 1
+    second = F.array_min(F.filter(F.transform("_d", lambda v, i: F.when(i == c, F.lit(float("inf"))).otherwise(v)),
+                                  lambda v: v.isNotNull()))
+    return with_d.select(id_col, "features", c.cast("int").alias("c"), d1.alias("d1"), second.alias("d2"))
+
+
+def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, max_rounds: int = 50,
+             rel_tol: float = 1e-6) -> DataFrame:
+    """k-medoids on the ``features`` arrays: (id, cluster, medoid_id, distance).
+
+    Voronoi iteration (each cluster's medoid becomes the member with the smallest distance
+    sum) alternates with an exact PAM swap check: for every candidate row and medoid, the
+    change in total distance is summed block against block in cogroup tasks, which return
+    one number per (candidate, medoid).  The best improving swap is applied until none
+    improves the total by more than ``rel_tol``.
+    """
+    from ..session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    data = df.select(id_col, "features").checkpoint(eager=True)
+    seeds = data.orderBy(F.xxhash64(id_col), id_col).limit(k).collect()
+    medoids = [(r[id_col], list(r["features"])) for r in seeds]
+    n = data.count()
+    nb = max(1, -(-n // block_rows))
+    for _ in range(max_rounds):
+        changed = True
+        while changed:
+            a = _assign(data, id_col, medoids).checkpoint(eager=True)
+            members = a.select(id_col, "features", "c")
+            pairs = members.alias("p").join(members.alias("q"), "c")
+            sums = (pairs.select("c", F.col(f"p.{id_col}").alias("cand"), F.col("p.features").alias("pf"),
+                                 F.sqrt(F.aggregate(F.zip_with("p.features", "q.features", lambda x, y: (x - y) * (x - y)),
+                                                    F.lit(0.0), lambda s, x: s + x)).alias("d"))
+                    .groupBy("c", "cand").agg(F.sum("d").alias("s"), F.first("pf").alias("pf")))
+            best = sums.groupBy("c").agg(F.min(F.struct("s", "cand", "pf")).alias("b")).collect()
+            new = list(medoids)
+            for r in best:
+                new[r["c"]] = (r["b"]["cand"], list(r["b"]["pf"]))
+            changed = [m[0] for m in new] != [m[0] for m in medoids]
+            medoids = new
+        a = _assign(data, id_col, medoids).checkpoint(eager=True)
+        total = a.agg(F.sum("d1")).first()[0]
+        blk_c = F.pmod(F.xxhash64(id_col), F.lit(nb))
+        cand = (a.select(F.col(id_col).alias("cid"), F.col("features").alias("cf"))
+                .withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(nb)))
+                .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))))
+        rows = (a.select(F.col("features").alias("rf"), "c", "d1", "d2", blk_c.alias("rb"))
+                .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))))
+        from pyspark.sql import types as T
+        schema = T.StructType([T.StructField("cand", T.LongType()), T.StructField("m", T.IntegerType()),
+                               T.StructField("delta", T.DoubleType())])
+        gains = (cand.groupBy("cb", "rb").cogroup(rows.groupBy("cb", "rb")).applyInPandas(_swap_gain(k), schema)
+                 .groupBy("cand", "m").agg(F.sum("delta").alias("delta")))
+        ids = [m[0] for m in medoids]
+        top = gains.filter(~F.col("cand").isin(ids)).orderBy("delta", "cand", "m").first()
+        if top is None or top["delta"] >= -rel_tol * total:
+            break
+        feat = data.filter(F.col(id_col) == top["cand"]).select("features").first()[0]
+        medoids[top["m"]] = (top["cand"], list(feat))
+    a = _assign(data, id_col, medoids)
+    mid = F.array(*[F.lit(m[0]) for m in medoids])
+    return a.select(id_col, (F.col("c") + 1).cast("int").alias("cluster"), F.element_at(mid, F.col("c") + 1).alias("medoid_id"),
+                    F.col("d1").alias("distance"))
+
+
+def mcd_distances(df: DataFrame, id_col: str, cols: list[str], alpha: float = 0.05, max_steps: int = 100) -> DataFrame:
+    """Reweighted minimum-covariance-determinant distances with a family-wise cut-off.
+
+    C-steps: from the classical estimate, keep the h = (n + p + 1) / 2 rows with the smallest
+    Mahalanobis distances (the h-th distance is an exact order statistic from ``percentile``),
+    re-estimate mean and covariance on them, and repeat until the determinant stops falling.
+    Rows with squared distance within the chi-square 0.975 quantile are then used for the
+    reweighted estimate.  A row is flagged when its squared distance exceeds the chi-square
+    quantile at level (1 - alpha)^(1/n).
+    """
+    import numpy as np
+    from ..functions import distributions as D
+    from .models import gram
+    p = len(cols)
+    x = [F.col(c).cast("double") for c in cols]
+    data = df.select(id_col, *x).checkpoint(eager=True)
+    n = data.count()
+    h = (n + p + 1) // 2
+
+    def estimate(frame):
+        cnt, xtx, _, _ = gram(frame, [F.lit(1.0)] + [F.col(c) for c in cols])[None]
+        mean = xtx[0, 1:] / cnt
+        cov = (xtx[1:, 1:] - cnt * np.outer(mean, mean)) / (cnt - 1)
+        return mean, cov
+
+    def d2(mean, cov):
+        prec = np.linalg.pinv(cov)
+        diff = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, mean)]
+        q = None
+        for i in range(p):
+            for j in range(p):
+                t = F.lit(float(prec[i, j])) * diff[i] * diff[j]
+                q = t if q is None else q + t
+        return q
+
+    mean, cov = estimate(data)
+    det = np.linalg.det(cov)
+    for _ in range(max_steps):
+        scored = data.withColumn("_d2", d2(mean, cov))
+        cut = scored.agg(F.percentile("_d2", F.lit((h - 1) / max(1, n - 1)))).first()[0]
+        subset = scored.filter(F.col("_d2") <= cut).drop("_d2")
+        m2, c2 = estimate(subset)
+        det2 = np.linalg.det(c2)
+        if det2 >= det * (1 - 1e-12):
+            break
+        mean, cov, det = m2, c2, det2
+
+    def chi2_ppf(q, dof):
+        lo, hi = 0.0, 1.0
+        while D.chi2_sf(hi, dof) > 1 - q:
+            hi *= 2
+        for _ in range(200):
+            mid = (lo + hi) / 2
+            if D.chi2_sf(mid, dof) > 1 - q:
+                lo = mid
+            else:
+                hi = mid
+        return (lo + hi) / 2
+
+    scored = data.withColumn("_d2", d2(mean, cov))
+    med = scored.agg(F.percentile("_d2", F.lit(0.5))).first()[0]
+    cov = cov * med / chi2_ppf(0.5, p)
+    reweight = data.withColumn("_d2", d2(mean, cov)).filter(F.col("_d2") <= chi2_ppf(0.975, p)).drop("_d2")
+    mean, cov = estimate(reweight)
+    cutoff = chi2_ppf((1 - alpha) ** (1.0 / n), p)
+    final = data.withColumn("d2", d2(mean, cov))
+    return final.select(id_col, F.sqrt("d2").alias("distance"), F.lit(float(np.sqrt(cutoff))).alias("cutoff"),
+                        (F.col("d2") > cutoff).alias("outlier"))

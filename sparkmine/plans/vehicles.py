@@ -4,6 +4,7 @@ multivariate outlier detection, and fuel-use regression models.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -496,3 +497,93 @@ def centroid_outliers(spark: SparkSession, data_dir: str, k: int = 3, top: int =
     return out.orderBy(F.col("distance").desc(), "car_id").limit(top)
 
 SQL_CHECKS += [(lof, LOF_SQL), (pure_multivariate, PURE_MULTIVARIATE_SQL)]
+
+
+def kmedoids(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """k-medoids (k = 3) of cars on z-scored columns: centres are real cars."""
+    from ..operators.outliers import kmedoids as km
+    return km(_zscored(spark, data_dir), "car_id", k)
+
+
+def robust_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reweighted MCD Mahalanobis distances of complete cars, flagged against a family-wise chi-square cut-off."""
+    from ..operators.outliers import mcd_distances
+    v = read_vehicles(spark, data_dir)
+    ok = F.lit(True)
+    for c in NUMERIC:
+        ok = ok & F.col(c).isNotNull()
+    return mcd_distances(v.filter(ok), "car_id", NUMERIC)
+
+
+def energy_normality(spark: SparkSession, data_dir: str, block_rows: int = 20000) -> DataFrame:
+    """Energy test statistic of multivariate normality (Szekely and Rizzo) for the complete numeric rows.
+
+    Rows are whitened with their mean and covariance; E|y - Z| against a standard normal Z
+    has a closed form per row (a confluent hypergeometric series), and the mean pairwise
+    distance of the sample is summed block against block in cogroup tasks that return
+    one number each, so no pair is ever materialised.
+    """
+    import math
+
+    import numpy as np
+    from pyspark.sql import types as T
+    from ..operators.models import gram
+    v = read_vehicles(spark, data_dir)
+    ok = F.lit(True)
+    for c in NUMERIC:
+        ok = ok & F.col(c).isNotNull()
+    v = v.filter(ok)
+    p = len(NUMERIC)
+    cnt, xtx, _, _ = gram(v, [F.lit(1.0)] + [F.col(c).cast("double") for c in NUMERIC])[None]
+    mean = xtx[0, 1:] / cnt
+    cov = (xtx[1:, 1:] - cnt * np.outer(mean, mean)) / (cnt - 1)
+    w = np.linalg.inv(np.linalg.cholesky(cov))
+    y = F.array(*[sum(F.lit(float(w[i, j])) * (F.col(c).cast("double") - F.lit(float(mean[j])))
+                      for j, c in enumerate(NUMERIC)) for i in range(p)])
+    ys = v.select("car_id", y.alias("y")).checkpoint(eager=True)
+    n = cnt
+    nb = max(1, -(-n // block_rows))
+    ga = math.exp(math.lgamma((p + 1) / 2) - math.lgamma(p / 2))
+
+    def kummer(a, b, z, terms=400):
+        s, t = 1.0, 1.0
+        for k in range(terms):
+            t *= (a + k) / (b + k) * z / (k + 1)
+            s += t
+            if abs(t) < 1e-16 * abs(s):
+                break
+        return s
+
+    @F.pandas_udf(T.DoubleType())
+    def expected_to_normal(arr: pd.Series) -> pd.Series:
+        out = []
+        for a in arr:
+            r2 = float(np.dot(a, a))
+            if r2 > 200:
+                out.append(math.sqrt(r2 + p - 1))
+            else:
+                out.append(math.sqrt(2) * ga * kummer(-0.5, p / 2, -r2 / 2))
+        return pd.Series(out)
+
+    schema = T.StructType([T.StructField("s", T.DoubleType())])
+
+    def pair_sum(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"s": pd.Series([], dtype="float64")})
+        xa, xb = np.stack(a["y"].to_numpy()), np.stack(b["y"].to_numpy())
+        total = 0.0
+        step = max(1, int(2e7 // max(1, xb.shape[0] * xb.shape[1])))
+        for i in range(0, len(xa), step):
+            diff = xa[i:i + step, None, :] - xb[None, :, :]
+            total += float(np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)).sum())
+        return pd.DataFrame({"s": [total]})
+
+    blk = F.pmod(F.xxhash64("car_id"), F.lit(nb))
+    left = ys.withColumn("ba", blk).withColumn("bb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    right = ys.withColumn("bb", blk).withColumn("ba", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    s_pairs = (left.groupBy("ba", "bb").cogroup(right.groupBy("ba", "bb")).applyInPandas(pair_sum, schema)
+               .agg(F.sum("s")).first()[0])
+    e_yz = ys.agg(F.avg(expected_to_normal("y"))).first()[0]
+    e_zz = 2 * ga
+    stat = n * (2 * e_yz - e_zz - s_pairs / (n * n))
+    return spark.createDataFrame([(int(n), p, float(stat))], "n bigint, dims int, statistic double")
