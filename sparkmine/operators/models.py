@@ -217,3 +217,96 @@ def ordered_logit_stats(theta, X, y, levels: int = 3):
     d2p = (dfa[:, None, None] * Ja[:, :, None] * Ja[:, None, :]) - (dfc[:, None, None] * Jc[:, :, None] * Jc[:, None, :])
     H = (d2p / p[:, None, None]).sum(axis=0) - ((dp / p[:, None])[:, :, None] * (dp / p[:, None])[:, None, :]).sum(axis=0)
     return ll, g, H
+
+
+def _mlp_unpack(w, sizes):
+    out, i = [], 0
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        W = w[i:i + a * b].reshape(a, b)
+        i += a * b
+        bias = w[i:i + b]
+        i += b
+        out.append((W, bias))
+    return out
+
+
+def _mlp_forward(params, X):
+    acts = [X]
+    h = X
+    for li, (W, b) in enumerate(params):
+        z = h @ W + b
+        h = z if li == len(params) - 1 else np.tanh(z)
+        acts.append(h)
+    return acts
+
+
+def _mlp_grad(params, X, y):
+    acts = _mlp_forward(params, X)
+    err = acts[-1][:, 0] - y
+    delta = err[:, None]
+    grads = []
+    for li in range(len(params) - 1, -1, -1):
+        W, _ = params[li]
+        grads.append((acts[li].T @ delta, delta.sum(axis=0)))
+        if li > 0:
+            delta = (delta @ W.T) * (1 - acts[li] ** 2)
+    grads.reverse()
+    return float((err ** 2).sum()), np.concatenate([np.concatenate([g.ravel(), b]) for g, b in grads])
+
+
+def mlp_regressor(df: DataFrame, cols: Sequence[str], y: str, split: str, hidden=(16, 16), max_epochs: int = 1000,
+                  lr: float = 0.01, patience: int = 10, seed: int = 42):
+    """Dense regression network (tanh hidden layers, linear output) trained by full-batch Adam.
+
+    Each epoch is one ``mapInPandas`` pass: tasks return the squared-error gradient of their
+    'train' rows and the squared error of their 'valid' rows; the driver updates the weights.
+    Training stops when validation error has not improved for ``patience`` epochs and the
+    best weights are returned as a function from a feature matrix to predictions.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+    sizes = [len(cols), *hidden, 1]
+    rng = np.random.default_rng(seed)
+    w = np.concatenate([np.concatenate([rng.normal(0, np.sqrt(1.0 / a), a * b), np.zeros(b)])
+                        for a, b in zip(sizes[:-1], sizes[1:])])
+    data = df.select(*[F.col(c).cast("double") for c in cols], F.col(y).cast("double").alias("_y"), F.col(split)).cache()
+    schema = T.StructType([T.StructField("sse", T.DoubleType()), T.StructField("n", T.LongType()),
+                           T.StructField("vse", T.DoubleType()), T.StructField("vn", T.LongType()),
+                           T.StructField("g", T.ArrayType(T.DoubleType()))])
+    m, v = np.zeros_like(w), np.zeros_like(w)
+    best, best_w, wait = float("inf"), w.copy(), 0
+    for epoch in range(1, max_epochs + 1):
+        cur = w.copy()
+
+        def part(batches, cur=cur):
+            params = _mlp_unpack(cur, sizes)
+            sse, n, vse, vn, g = 0.0, 0, 0.0, 0, np.zeros_like(cur)
+            for b in batches:
+                X = b[list(cols)].to_numpy(dtype="float64")
+                t = b["_y"].to_numpy(dtype="float64")
+                tr = (b[split] == "train").to_numpy()
+                va = (b[split] == "valid").to_numpy()
+                if tr.any():
+                    s, gg = _mlp_grad(params, X[tr], t[tr])
+                    sse, n, g = sse + s, n + int(tr.sum()), g + gg
+                if va.any():
+                    pred = _mlp_forward(params, X[va])[-1][:, 0]
+                    vse, vn = vse + float(((pred - t[va]) ** 2).sum()), vn + int(va.sum())
+            yield pd.DataFrame({"sse": [sse], "n": [n], "vse": [vse], "vn": [vn], "g": [g.tolist()]})
+
+        rows = data.mapInPandas(part, schema).collect()
+        n = sum(r["n"] for r in rows)
+        g = np.sum([np.array(r["g"]) for r in rows], axis=0) / max(1, n)
+        val = sum(r["vse"] for r in rows) / max(1, sum(r["vn"] for r in rows))
+        if val < best - 1e-12:
+            best, best_w, wait = val, w.copy(), 0
+        else:
+            wait += 1
+            if wait >= patience:
+                break
+        m = 0.9 * m + 0.1 * g
+        v = 0.999 * v + 0.001 * g * g
+        w = w - lr * (m / (1 - 0.9 ** epoch)) / (np.sqrt(v / (1 - 0.999 ** epoch)) + 1e-8)
+    data.unpersist()
+    params = _mlp_unpack(best_w, sizes)
+    return lambda X: _mlp_forward(params, X)[-1][:, 0]

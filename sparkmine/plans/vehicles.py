@@ -587,3 +587,33 @@ def energy_normality(spark: SparkSession, data_dir: str, block_rows: int = 20000
     e_zz = 2 * ga
     stat = n * (2 * e_yz - e_zz - s_pairs / (n * n))
     return spark.createDataFrame([(int(n), p, float(stat))], "n bigint, dims int, statistic double")
+
+
+def mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense network (two hidden layers of 16) for fuel use on min-max scaled terms, trained on car_id mod 5 in
+    2..4 with early stopping on car_id mod 5 = 1; predictions for car_id mod 5 = 0, unscaled."""
+    from pyspark.sql import types as T
+    from ..operators.models import mlp_regressor as fit_mlp
+    df = _complete_terms(spark, data_dir)
+    split = F.when(F.col("car_id") % 5 == 0, "test").when(F.col("car_id") % 5 == 1, "valid").otherwise("train")
+    df = df.withColumn("split", split)
+    cols = TERMS + ["mpg"]
+    r = df.filter(F.col("split") == "train").agg(*[F.min(c).alias(f"lo_{c}") for c in cols],
+                                                 *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+
+    def scale(c):
+        width = (r[f"hi_{c}"] - r[f"lo_{c}"]) or 1.0
+        return ((F.col(c) - F.lit(r[f"lo_{c}"])) / F.lit(width)).alias(c)
+
+    scaled = df.select("car_id", "split", F.col("mpg").alias("mpg_raw"), *[scale(c) for c in cols])
+    predict = fit_mlp(scaled, TERMS, "mpg", "split")
+    lo, width = r["lo_mpg"], (r["hi_mpg"] - r["lo_mpg"]) or 1.0
+
+    @F.pandas_udf(T.DoubleType())
+    def unscaled(*xs: pd.Series) -> pd.Series:
+        import numpy as np
+        X = np.column_stack([x.to_numpy(dtype="float64") for x in xs])
+        return pd.Series(predict(X) * width + lo)
+
+    test = scaled.filter(F.col("split") == "test")
+    return test.select("car_id", F.col("mpg_raw").alias("mpg"), unscaled(*[F.col(c) for c in TERMS]).alias("predicted"))
