@@ -157,3 +157,104 @@ def nearest_centroid_neighbours(df: DataFrame, id_col: str, k: int = 3) -> DataF
                          F.concat("_ids", F.array("train_id")).alias("_ids"))).checkpoint(eager=True)
         chosen = chosen.checkpoint(eager=True)
     return chosen
+
+
+def _ssma_shard(alpha: float, generations: int, population: int, de_rounds: int, seed: int):
+    import numpy as np
+    import pandas as pd
+
+    def accuracy(D, y, sel, protos=None, X=None):
+        idx = np.nonzero(sel)[0]
+        if len(idx) == 0:
+            return 0.0
+        if protos is None:
+            d = D[:, idx].copy()
+        else:
+            diff = X[:, None, :] - protos[None, :, :]
+            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        d[idx, np.arange(len(idx))] = np.inf if protos is None else d[idx, np.arange(len(idx))]
+        nearest = idx[np.argmin(d, axis=1)]
+        return float((y[nearest] == y).mean())
+
+    def fitness(D, y, sel):
+        return alpha * accuracy(D, y, sel) + (1 - alpha) * (1 - sel.mean())
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rng = np.random.default_rng(seed + int(pdf["shard"].iloc[0]))
+        X = np.stack(pdf["features"].to_numpy()).astype("float64")
+        y = pdf["class"].to_numpy()
+        ids = pdf["event_id"].to_numpy()
+        m = len(y)
+        diff = X[:, None, :] - X[None, :, :]
+        D = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        pop = [rng.random(m) < 0.1 for _ in range(population)]
+        for p in pop:
+            for c in np.unique(y):
+                if not p[y == c].any():
+                    p[rng.choice(np.nonzero(y == c)[0])] = True
+        scores = [fitness(D, y, p) for p in pop]
+        for _ in range(generations):
+            a, b = rng.choice(len(pop), 2, replace=False)
+            child = np.where(rng.random(m) < 0.5, pop[a], pop[b])
+            child ^= rng.random(m) < 1.0 / m
+            best_f = fitness(D, y, child)
+            for c in np.unique(y):
+                if not child[y == c].any():
+                    child[rng.choice(np.nonzero(y == c)[0])] = True
+            best_f = fitness(D, y, child)
+            for i in np.nonzero(child)[0]:
+                if child[y == y[i]].sum() <= 1:
+                    continue
+                child[i] = False
+                f = fitness(D, y, child)
+                if f >= best_f and child.any():
+                    best_f = f
+                else:
+                    child[i] = True
+            worst = int(np.argmin(scores))
+            if best_f > scores[worst]:
+                pop[worst], scores[worst] = child, best_f
+        sel = pop[int(np.argmax(scores))]
+        idx = np.nonzero(sel)[0]
+        protos = X[idx].copy()
+        cur = accuracy(D, y, sel, protos, X)
+        for _ in range(de_rounds):
+            for j in range(len(idx)):
+                same = [k for k in range(len(idx)) if y[idx[k]] == y[idx[j]] and k != j]
+                if len(same) < 3:
+                    continue
+                r1, r2, r3 = rng.choice(same, 3, replace=False)
+                trial = protos.copy()
+                mutant = protos[r1] + 0.5 * (protos[r2] - protos[r3])
+                mask = rng.random(X.shape[1]) < 0.9
+                trial[j] = np.where(mask, mutant, protos[j])
+                acc = accuracy(D, y, sel, trial, X)
+                if acc >= cur:
+                    protos, cur = trial, acc
+        return pd.DataFrame({"event_id": ids[idx], "class": y[idx].astype("int32"),
+                             "shard": np.full(len(idx), int(pdf["shard"].iloc[0]), dtype="int32"),
+                             "features": [list(map(float, r)) for r in protos]})
+    return run
+
+
+def memetic_selection(df: DataFrame, id_col: str, label: str, shard_rows: int = 1000, alpha: float = 0.5,
+                      generations: int = 30, population: int = 10, de_rounds: int = 5, seed: int = 42) -> DataFrame:
+    """Prototype selection by a steady-state memetic search (crossover, mutation and a removal local search
+    maximising alpha * 1-NN accuracy + (1 - alpha) * reduction), followed by differential-evolution
+    adjustment of the chosen prototypes.
+
+    Rows are dealt into stratified shards of about ``shard_rows`` rows; each shard is searched in one
+    grouped task, so every row is used and no task holds more than one shard.  Returns
+    (id, class, shard, features) of the adjusted prototypes.
+    """
+    from pyspark.sql import types as T
+    n = df.count()
+    shards = max(1, -(-n // shard_rows))
+    ranked = global_positions(df.withColumn("_u", hash_uniform(id_col, seed)), [F.col("_u"), F.col(id_col)], "_p",
+                              by=[label])
+    sharded = ranked.select(F.col(id_col).alias("event_id"), F.col(label).alias("class"), "features",
+                            ((F.col("_p") - 1) % shards).cast("int").alias("shard"))
+    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("class", T.IntegerType()),
+                           T.StructField("shard", T.IntegerType()),
+                           T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return sharded.groupBy("shard").applyInPandas(_ssma_shard(alpha, generations, population, de_rounds, seed), schema)

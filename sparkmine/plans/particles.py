@@ -934,3 +934,10 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.concat_ws("+", "flow.feature_selection", "flow.balancing", "flow.noise_filter",
                                     "flow.instance_selection").alias("flow"))
     return tech.withColumn("flow", F.lit(None).cast("string")).unionByName(flows)
+
+
+def ssma_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memetic prototype selection with differential-evolution adjustment over stratified shards of the
+    training rows; returns the adjusted prototypes."""
+    train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features")
+    return smp.memetic_selection(train, "event_id", "class")
