@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from ..session import cut_lineage
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -57,14 +58,14 @@ def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) ->
                  .select(group, "cell", F.col("x").alias("x1"), F.col("y").alias("y1"), "x2", "y2",
                          _dist(F.col("x"), F.col("y"), F.col("x2"), F.col("y2")).alias("distance")))
         best = pairs.groupBy(group, "cell").agg(F.min("distance").alias("best"))
-        best = best.checkpoint(eager=True)
+        best = best.transform(cut_lineage)
         done = best.filter(F.col("best") <= F.col("cell")).select(group, "best")
         exact = (pairs.join(done, group).filter(F.col("distance") == F.col("best"))
                  .select(group, "x1", "y1", "x2", "y2", "distance"))
-        exact = exact.checkpoint(eager=True)
+        exact = exact.transform(cut_lineage)
         found = exact if found is None else found.unionByName(exact)
         pending = (pending.join(done, group, "left_anti")
-                   .select(group, (F.col("cell") * 2).alias("cell"))).checkpoint(eager=True)
+                   .select(group, (F.col("cell") * 2).alias("cell"))).transform(cut_lineage)
         if pending.isEmpty():
             break
     return found

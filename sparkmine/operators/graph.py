@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from ..session import cut_lineage
 
 
 def simple_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -44,15 +45,15 @@ def components(edges: DataFrame, all_nodes: DataFrame, max_rounds: int = 200) ->
     label changes.
     """
     checkpoint_dir(edges.sparkSession)
-    adj = adjacency(edges).checkpoint(eager=True)
-    labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    adj = adjacency(edges).transform(cut_lineage)
+    labels = all_nodes.select("node", F.col("node").alias("label")).transform(cut_lineage)
     for _ in range(max_rounds):
         nb = (adj.join(labels.select(F.col("node").alias("v"), F.col("label").alias("l")), "v")
               .groupBy(F.col("u").alias("node")).agg(F.min("l").alias("nl")))
         step = (labels.join(nb, "node", "left")
                 .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))).checkpoint(eager=True)
+                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))).transform(cut_lineage)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
@@ -74,7 +75,7 @@ def triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
     """Triangles through each node.  Edges are oriented by degree, so each triangle appears once as
     u -> v -> w with u -> w, and the 2-path join stays small around hubs (a hub's out-edges
     only go to the few nodes of even higher degree)."""
-    o = oriented(edges, deg).checkpoint(eager=True)
+    o = oriented(edges, deg).transform(cut_lineage)
     paths = o.select("u", F.col("v").alias("m")).join(o.select(F.col("u").alias("m"), F.col("v").alias("w")), "m")
     closed = paths.join(o.select("u", F.col("v").alias("w")), ["u", "w"])
     per = closed.select(F.explode(F.array("u", "m", "w")).alias("node"))
@@ -84,7 +85,7 @@ def triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
 def bfs(adj: DataFrame, sources: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Hop distances (source, node, dist) from every source, by level-synchronous frontier joins."""
     checkpoint_dir(adj.sparkSession)
-    visited = sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("dist")).checkpoint(eager=True)
+    visited = sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("dist")).transform(cut_lineage)
     frontier = visited
     depth = 0
     while not frontier.isEmpty():
@@ -94,8 +95,8 @@ def bfs(adj: DataFrame, sources: DataFrame, max_depth: int | None = None) -> Dat
         nxt = (frontier.join(adj.select(F.col("u").alias("node"), "v"), "node")
                .select("source", F.col("v").alias("node")).distinct()
                .join(visited.select("source", "node"), ["source", "node"], "left_anti")
-               .withColumn("dist", F.lit(depth))).checkpoint(eager=True)
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
+               .withColumn("dist", F.lit(depth))).transform(cut_lineage)
+        visited = visited.unionByName(nxt).transform(cut_lineage)
         frontier = nxt
     return visited
 
@@ -114,21 +115,21 @@ def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None)
     batch = batch or max(1, int(4_000_000 // max(1, n)))
     ranked = all_nodes.withColumn("_b", F.floor((F.row_number().over(Window.orderBy("node")) - 1) / batch))
     n_batches = -(-n // batch)
-    adj = adj.checkpoint(eager=True)
+    adj = adj.transform(cut_lineage)
     total = None
     for bi in range(n_batches):
         src = ranked.filter(F.col("_b") == bi).select(F.col("node").alias("source"), "node")
-        levels = [src.withColumn("sigma", F.lit(1.0)).checkpoint(eager=True)]
+        levels = [src.withColumn("sigma", F.lit(1.0)).transform(cut_lineage)]
         seen = levels[0].select("source", "node")
         while True:
             cur = levels[-1]
             nxt = (cur.join(adj.select(F.col("u").alias("node"), "v"), "node")
                    .groupBy("source", F.col("v").alias("node")).agg(F.sum("sigma").alias("sigma"))
-                   .join(seen, ["source", "node"], "left_anti")).checkpoint(eager=True)
+                   .join(seen, ["source", "node"], "left_anti")).transform(cut_lineage)
             if nxt.isEmpty():
                 break
             levels.append(nxt)
-            seen = seen.unionByName(nxt.select("source", "node")).checkpoint(eager=True)
+            seen = seen.unionByName(nxt.select("source", "node")).transform(cut_lineage)
         delta = None
         for d in range(len(levels) - 1, 0, -1):
             w = levels[d].select("source", F.col("node").alias("w"), F.col("sigma").alias("sw"))
@@ -143,16 +144,16 @@ def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None)
                        .join(v, ["source", "node"])
                        .groupBy("source", "node")
                        .agg(F.sum(F.col("sigma") / F.col("sw") * (1 + F.col("dw"))).alias("delta")))
-            delta = contrib.checkpoint(eager=True)
+            delta = contrib.transform(cut_lineage)
             part = delta.filter(F.col("node") != F.col("source")).groupBy("node").agg(F.sum("delta").alias("bc"))
             total = part if total is None else total.unionByName(part)
-            total = total.groupBy("node").agg(F.sum("bc").alias("bc")).checkpoint(eager=True)
+            total = total.groupBy("node").agg(F.sum("bc").alias("bc")).transform(cut_lineage)
     out = all_nodes.join(total, "node", "left") if total is not None else all_nodes.withColumn("bc", F.lit(None))
     return out.select("node", (F.coalesce(F.col("bc"), F.lit(0.0)) / 2.0).alias("betweenness"))
 
 
-def eigenvector(adj: DataFrame, all_nodes: DataFrame, tol: float = 1e-9, max_blocks: int = 400,
-                block: int = 5) -> DataFrame:
+def eigenvector(adj: DataFrame, all_nodes: DataFrame, tol: float = 1e-7, max_blocks: int = 400,
+                block: int = 10) -> DataFrame:
     """Eigenvector centrality by power iteration on A + I (the shift removes oscillation on
     bipartite parts without changing the eigenvectors), scaled to a maximum of one.
 
@@ -162,8 +163,8 @@ def eigenvector(adj: DataFrame, all_nodes: DataFrame, tol: float = 1e-9, max_blo
     block of lineage.
     """
     checkpoint_dir(adj.sparkSession)
-    adj = adj.checkpoint(eager=True)
-    x = all_nodes.select("node", F.lit(1.0).alias("x")).checkpoint(eager=True)
+    adj = adj.transform(cut_lineage)
+    x = all_nodes.select("node", F.lit(1.0).alias("x")).transform(cut_lineage)
     growth = 1.0
     for _ in range(max_blocks):
         y = x
@@ -172,12 +173,12 @@ def eigenvector(adj: DataFrame, all_nodes: DataFrame, tol: float = 1e-9, max_blo
                   .groupBy(F.col("u").alias("node")).agg(F.sum("xv").alias("ax")))
             y = y.join(ax, "node", "left").select(
                 "node", ((F.col("x") + F.coalesce("ax", F.lit(0.0))) / F.lit(growth)).alias("x"))
-        y = y.checkpoint(eager=True)
+        y = y.transform(cut_lineage)
         m = y.agg(F.max("x")).first()[0]
         if not m:
             break
         growth = growth * m ** (1.0 / block)
-        y = y.select("node", (F.col("x") / F.lit(m)).alias("x")).checkpoint(eager=True)
+        y = y.select("node", (F.col("x") / F.lit(m)).alias("x")).transform(cut_lineage)
         diff = y.join(x.withColumnRenamed("x", "old"), "node").agg(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
         x = y
         if diff is not None and diff < tol:
@@ -211,10 +212,10 @@ def local_moves(edges: DataFrame, deg: DataFrame, comm: DataFrame, resolution: f
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    adj = adjacency(edges).checkpoint(eager=True)
+    adj = adjacency(edges).transform(cut_lineage)
     big_l = float(edges.count())
-    k = deg.select("node", F.col("degree").cast("double").alias("k")).checkpoint(eager=True)
-    comm = comm.select("node", "community").checkpoint(eager=True)
+    k = deg.select("node", F.col("degree").cast("double").alias("k")).transform(cut_lineage)
+    comm = comm.select("node", "community").transform(cut_lineage)
     if big_l == 0:
         return comm
     for r in range(max_rounds):
@@ -231,14 +232,12 @@ def local_moves(edges: DataFrame, deg: DataFrame, comm: DataFrame, resolution: f
                 - resolution * F.col("k") * (F.col("Db") - F.col("Da") + F.col("k")) / (2 * big_l * big_l))
         best = (cand.withColumn("gain", gain).filter(F.col("gain") > tol)
                 .groupBy("node").agg(F.max(F.struct("gain", (-F.col("c")).alias("nc"))).alias("b"))
-                .select("node", (-F.col("b.nc")).alias("to"))).checkpoint(eager=True)
+                .select("node", (-F.col("b.nc")).alias("to"))).transform(cut_lineage)
         if best.isEmpty():
             break
         movers = best.filter(F.pmod(F.xxhash64("node", F.lit(r + seed)), F.lit(2)) == 0)
-        if movers.isEmpty():
-            movers = best
         comm = (comm.join(movers, "node", "left")
-                .select("node", F.coalesce("to", "community").alias("community"))).checkpoint(eager=True)
+                .select("node", F.coalesce("to", "community").alias("community"))).transform(cut_lineage)
     return comm
 
 

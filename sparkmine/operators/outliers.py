@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .profile import long_values
+from ..session import cut_lineage
 
 
 def iqr_flags(df: DataFrame, id_col: str, cols: Sequence[str], coef: float = 1.5, extreme: float = 3.0) -> DataFrame:
@@ -73,7 +74,7 @@ def local_outlier_factor(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
     inf = F.lit(float("inf"))
     lrd = reach.groupBy("query_id").agg(F.avg("reach").alias("mr")).select(
         F.col("query_id").alias("id"), F.when(F.col("mr") == 0, inf).otherwise(1.0 / F.col("mr")).alias("lrd"))
-    lrd = lrd.checkpoint(eager=True)
+    lrd = lrd.transform(cut_lineage)
     ratio = (nn.join(lrd.select(F.col("id").alias("train_id"), F.col("lrd").alias("lrd_o")), "train_id")
              .groupBy("query_id").agg(F.avg("lrd_o").alias("m_o"), F.count_if(F.col("lrd_o") == inf).alias("n_inf")))
     j = ratio.join(lrd.select(F.col("id").alias("query_id"), "lrd"), "query_id")
@@ -134,7 +135,7 @@ def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, ma
     """
     from ..session import checkpoint_dir
     checkpoint_dir(df.sparkSession)
-    data = df.select(id_col, "features").checkpoint(eager=True)
+    data = df.select(id_col, "features").transform(cut_lineage)
     seeds = data.orderBy(F.xxhash64(id_col), id_col).limit(k).collect()
     medoids = [(r[id_col], list(r["features"])) for r in seeds]
     n = data.count()
@@ -142,7 +143,7 @@ def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, ma
     for _ in range(max_rounds):
         changed = True
         while changed:
-            a = _assign(data, id_col, medoids).checkpoint(eager=True)
+            a = _assign(data, id_col, medoids).transform(cut_lineage)
             members = a.select(id_col, "features", "c")
             pairs = members.alias("p").join(members.alias("q"), "c")
             sums = (pairs.select("c", F.col(f"p.{id_col}").alias("cand"), F.col("p.features").alias("pf"),
@@ -155,7 +156,7 @@ def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, ma
                 new[r["c"]] = (r["b"]["cand"], list(r["b"]["pf"]))
             changed = [m[0] for m in new] != [m[0] for m in medoids]
             medoids = new
-        a = _assign(data, id_col, medoids).checkpoint(eager=True)
+        a = _assign(data, id_col, medoids).transform(cut_lineage)
         total = a.agg(F.sum("d1")).first()[0]
         blk_c = F.pmod(F.xxhash64(id_col), F.lit(nb))
         cand = (a.select(F.col(id_col).alias("cid"), F.col("features").alias("cf"))
@@ -195,7 +196,7 @@ def mcd_distances(df: DataFrame, id_col: str, cols: list[str], alpha: float = 0.
     from .models import gram
     p = len(cols)
     x = [F.col(c).cast("double") for c in cols]
-    data = df.select(id_col, *x).checkpoint(eager=True)
+    data = df.select(id_col, *x).transform(cut_lineage)
     n = data.count()
     h = (n + p + 1) // 2
 

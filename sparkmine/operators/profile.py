@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import distributions as D
 from ..functions.stats import normal_cdf_udf
+from ..session import cut_lineage
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), name: str = "column",
@@ -202,7 +203,7 @@ def kendall_tau_b(df: DataFrame, cols: Sequence[str], block_rows: int = 20000) -
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     stacked = ", ".join(f"{i}, CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE)" for i, (a, b) in enumerate(pairs))
     xy = df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)").filter("x IS NOT NULL AND y IS NOT NULL")
-    cells = xy.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    cells = xy.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).transform(cut_lineage)
     n_cells = cells.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
     nb = max(1, -(-n_cells // block_rows))
     blk = F.pmod(F.xxhash64("x", "y"), F.lit(nb))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import hash_uniform
 from .neighbors import knn_join
 from .relational import global_positions
+from ..session import cut_lineage
 
 
 def stratified_folds(df: DataFrame, id_col: str, strata: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
@@ -154,8 +155,8 @@ def nearest_centroid_neighbours(df: DataFrame, id_col: str, k: int = 3) -> DataF
         feats = df.select(F.col(id_col).alias("train_id"), F.col("features").alias("_f"))
         state = (state.join(best, "query_id").join(feats, "train_id")
                  .select("query_id", "_x", F.zip_with("_sum", "_f", lambda a, b: a + b).alias("_sum"),
-                         F.concat("_ids", F.array("train_id")).alias("_ids"))).checkpoint(eager=True)
-        chosen = chosen.checkpoint(eager=True)
+                         F.concat("_ids", F.array("train_id")).alias("_ids"))).transform(cut_lineage)
+        chosen = chosen.transform(cut_lineage)
     return chosen
 
 

@@ -17,6 +17,7 @@ from ..operators.relational import global_positions
 from ..operators.sampling import smote_rows
 from ..sources.sinks import read_delimited, replace_table, write_delimited
 from ..sources.tables import BUILDING_CATEGORICALS, BUILDING_NUMERIC, load
+from ..session import cut_lineage
 
 SENTINEL_AGE = 995
 SECONDARY = ["has_secondary_use_agriculture", "has_secondary_use_hotel", "has_secondary_use_rental",
@@ -124,7 +125,7 @@ def age_kmeans_bins(spark: SparkSession, data_dir: str, k: int = 15, max_iter: i
     small grouped aggregate whatever the number of buildings."""
     b = read_buildings(spark, data_dir)
     known = b.filter(F.col("age") != SENTINEL_AGE)
-    ages = known.groupBy("age").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    ages = known.groupBy("age").agg(F.count(F.lit(1)).alias("c")).transform(cut_lineage)
     lo, hi = ages.agg(F.min("age"), F.max("age")).first()
     centres = [lo + (hi - lo) * i / (k - 1) for i in range(k)] if k > 1 else [float(lo)]
     prev = None
@@ -170,7 +171,7 @@ def smote_nc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     num = F.array(*[F.col(c).cast("double") for c in BUILDING_NUMERIC])
     rows = g1.select("building_id", num.alias("numeric"),
                      F.array(*[F.col(c) for c in BUILDING_CATEGORICALS]).alias("categorical"),
-                     F.concat(num, F.array(*onehot)).alias("features")).checkpoint(eager=True)
+                     F.concat(num, F.array(*onehot)).alias("features")).transform(cut_lineage)
     nn = knn_join(rows, rows, k, query_id="building_id", train_id="building_id", exclude_self=True)
     syn = smote_rows(rows.select("building_id", F.col("numeric").alias("features")),
                      rows.select("building_id", F.col("numeric").alias("features")), max(0, n2 - n1), "building_id", k,
@@ -302,7 +303,7 @@ def tree_size_tuning(spark: SparkSession, data_dir: str, depths=(4, 6, 8, 10, 12
     train, _ = labelled(spark, data_dir)
     tr, _ = _indexed(train, train.limit(0))
     tr = tr.withColumn("fold", (F.col("building_id") % 5).cast("int")).withColumn(
-        "label", F.col("damage_grade").cast("double")).select("building_id", "fold", "label", "fv").checkpoint(eager=True)
+        "label", F.col("damage_grade").cast("double")).select("building_id", "fold", "label", "fv").transform(cut_lineage)
 
     def fold_data(f):
         fit_rows = tr.filter(F.col("fold") != f)
@@ -316,7 +317,7 @@ def tree_size_tuning(spark: SparkSession, data_dir: str, depths=(4, 6, 8, 10, 12
                               F.explode(F.sequence(F.lit(1), 1 + full + F.when(F.col("_r") <= rest, 1).otherwise(0)))
                               .alias("_c")).drop("_c")
             fit_rows = fit_rows.filter(F.col("label") != 1.0).unionByName(extra)
-        return fit_rows.checkpoint(eager=True), tr.filter(F.col("fold") == f)
+        return fit_rows.transform(cut_lineage), tr.filter(F.col("fold") == f)
 
     folds = {f: fold_data(f) for f in range(5)}
 

@@ -13,6 +13,7 @@ from ..functions.stats import hash_uniform
 from ..operators import images as im
 from ..sources.sinks import replace_table
 from ..sources.tables import load
+from ..session import cut_lineage
 
 
 def read_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def hog_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     test = model.transform(data.filter(F.col("split") == "test"))
     out = test.select("image_id", "class",
                       F.when(F.col("prediction") == 1, "pedestrian").otherwise("background").alias("predicted"),
-                      vector_to_array("rawPrediction")[1].alias("margin")).checkpoint(eager=True)
+                      vector_to_array("rawPrediction")[1].alias("margin")).transform(cut_lineage)
     tp = F.count_if((F.col("class") == "pedestrian") & (F.col("predicted") == "pedestrian"))
     fp = F.count_if((F.col("class") != "pedestrian") & (F.col("predicted") == "pedestrian"))
     fn = F.count_if((F.col("class") == "pedestrian") & (F.col("predicted") != "pedestrian"))

@@ -18,6 +18,7 @@ from ..operators import sampling as smp
 from ..operators.neighbors import feature_array, knn_join
 from ..sources.sinks import replace_table
 from ..sources.tables import PARTICLE_FEATURES, PARTICLE_SCHEMA, load
+from ..session import cut_lineage
 
 FEATURES = PARTICLE_FEATURES
 
@@ -374,7 +375,7 @@ def enn_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edited nearest neighbours: majority training rows whose 3 nearest rows are not all of their class are removed."""
     train, _, minority, _ = _train_classes(spark, data_dir)
     flags = smp.edited_nearest_neighbours(train, "event_id", "class", 3, protect=minority)
-    flags = flags.checkpoint(eager=True)
+    flags = flags.transform(cut_lineage)
     replace_table(train.join(flags.filter("kept").select("event_id"), "event_id", "left_semi").drop("features"),
                   "particle_enn_kept")
     return flags
@@ -403,7 +404,7 @@ FROM n GROUP BY qid
 def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomek links among training rows; their majority members are removed from the written training set."""
     train, _, _, majority = _train_classes(spark, data_dir)
-    links = smp.tomek_links(train, "event_id", "class", majority).checkpoint(eager=True)
+    links = smp.tomek_links(train, "event_id", "class", majority).transform(cut_lineage)
     filtered = train.join(links.select(F.col("majority_id").alias("event_id")), "event_id", "left_anti")
     replace_table(filtered.drop("features"), "particle_tomek_filtered")
     return links
@@ -542,7 +543,7 @@ def smote_enn(spark: SparkSession, data_dir: str) -> DataFrame:
     top = train.agg(F.max("event_id")).first()[0]
     union = (train.select(F.col("event_id").alias("row_id"), F.lit(False).alias("synthetic"), "class", "features")
              .unionByName(syn.select((F.col("synthetic_no") + F.lit(top)).alias("row_id"), F.lit(True).alias("synthetic"),
-                                     F.lit(minority).cast("int").alias("class"), "features"))).checkpoint(eager=True)
+                                     F.lit(minority).cast("int").alias("class"), "features"))).transform(cut_lineage)
     flags = smp.edited_nearest_neighbours(union, "row_id", "class", 3)
     return (union.join(flags.filter("kept").select("row_id"), "row_id", "left_semi")
             .select("row_id", "synthetic", "class", "features"))
@@ -559,7 +560,7 @@ def ncn_edit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     major = F.when(F.col("v1") > F.col("v0"), 1).when(F.col("v0") > F.col("v1"), 0)
     flags = (own.join(votes, "query_id", "left")
              .select(F.col("query_id").alias("event_id"), "class",
-                     F.coalesce(major == F.col("class"), F.lit(True)).alias("kept"))).checkpoint(eager=True)
+                     F.coalesce(major == F.col("class"), F.lit(True)).alias("kept"))).transform(cut_lineage)
     replace_table(train.join(flags.filter("kept").select("event_id"), "event_id", "left_semi").drop("features"),
                   "particle_ncn_kept")
     return flags
@@ -575,13 +576,13 @@ def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: in
     """
     from ..session import checkpoint_dir
     checkpoint_dir(spark)
-    train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features").checkpoint(eager=True)
+    train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features").transform(cut_lineage)
     cents = train.groupBy("class").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(len(FEATURES))]).alias("_c"))
     d = F.sqrt(F.aggregate(F.zip_with("features", "_c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
     seeds = (train.join(F.broadcast(cents), "class").groupBy("class")
              .agg(F.min(F.struct(d.alias("d"), F.col("event_id"))).alias("b"))
              .select(F.col("b.event_id").alias("event_id"), F.lit(0).alias("round")))
-    members = seeds.checkpoint(eager=True)
+    members = seeds.transform(cut_lineage)
     rounds, clean = 0, False
     for r in range(1, max_rounds + 1):
         s_rows = train.join(members.select("event_id"), "event_id", "left_semi")
@@ -592,18 +593,18 @@ def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: in
                       F.min_by("train_id", "rank").alias("nearest"), F.min_by("distance", "rank").alias("dist")))
         pred = F.when(F.col("v1") > F.col("v0"), 1).otherwise(0)
         wrong = (votes.join(train.select(F.col("event_id").alias("query_id"), "class"), "query_id")
-                 .filter(pred != F.col("class")).checkpoint(eager=True))
+                 .filter(pred != F.col("class")).transform(cut_lineage))
         if wrong.isEmpty():
             clean = True
             break
         new = (wrong.join(members.select(F.col("event_id").alias("query_id")), "query_id", "left_anti")
                .groupBy("nearest").agg(F.min(F.struct("dist", "query_id")).alias("b"))
                .select(F.col("b.query_id").alias("event_id"), F.lit(r).alias("round")).distinct())
-        new = new.join(members.select("event_id"), "event_id", "left_anti").checkpoint(eager=True)
+        new = new.join(members.select("event_id"), "event_id", "left_anti").transform(cut_lineage)
         rounds = r
         if new.isEmpty():
             break
-        members = members.unionByName(new).checkpoint(eager=True)
+        members = members.unionByName(new).transform(cut_lineage)
     report = spark.createDataFrame([(rounds, clean)], "rounds int, no_misclassified boolean")
     replace_table(report, "particle_fcnn_report")
     return members.join(train.select("event_id", "class"), "event_id").select("event_id", "class",
@@ -814,14 +815,14 @@ def hme_filter(spark: SparkSession, data_dir: str, folds: int = 4, trees: int =
     kept rows are written to ``particle_hme_kept``."""
     from pyspark.ml.classification import RandomForestClassifier
     train, _ = _vector_frames(spark, data_dir)
-    train = smp.stratified_folds(train, "event_id", ["class"], folds, 7).checkpoint(eager=True)
+    train = smp.stratified_folds(train, "event_id", ["class"], folds, 7).transform(cut_lineage)
     preds = None
     for f in range(1, folds + 1):
         rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=f)
         model = rf.fit(train.filter(F.col("fold") != f))
         p = model.transform(train.filter(F.col("fold") == f)).select("event_id", "class", "prediction")
         preds = p if preds is None else preds.unionByName(p)
-    flags = preds.select("event_id", "class", (F.col("prediction") == F.col("class")).alias("kept")).checkpoint(eager=True)
+    flags = preds.select("event_id", "class", (F.col("prediction") == F.col("class")).alias("kept")).transform(cut_lineage)
     replace_table(flags.filter("kept").select("event_id", "class"), "particle_hme_kept")
     return flags
 
@@ -918,7 +919,7 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     res = runs[0]
     for r in runs[1:]:
         res = res.unionByName(r)
-    res = res.checkpoint(eager=True)
+    res = res.transform(cut_lineage)
     factors = ["feature_selection", "balancing", "noise_filter", "instance_selection", "learner"]
     long = res.select("tpr_tnr", "learner", *factors[:-1], F.expr(
         "stack(5, 'feature_selection', feature_selection, 'balancing', balancing, 'noise_filter', noise_filter, "

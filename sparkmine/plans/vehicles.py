@@ -12,6 +12,7 @@ from ..functions.stats import t_isf_udf
 from ..operators import outliers as out
 from ..operators import profile as prof
 from ..sources.tables import VEHICLE_COLUMNS, load
+from ..session import cut_lineage
 
 NUMERIC = VEHICLE_COLUMNS
 
@@ -540,7 +541,7 @@ def energy_normality(spark: SparkSession, data_dir: str, block_rows: int = 20000
     w = np.linalg.inv(np.linalg.cholesky(cov))
     y = F.array(*[sum(F.lit(float(w[i, j])) * (F.col(c).cast("double") - F.lit(float(mean[j])))
                       for j, c in enumerate(NUMERIC)) for i in range(p)])
-    ys = v.select("car_id", y.alias("y")).checkpoint(eager=True)
+    ys = v.select("car_id", y.alias("y")).transform(cut_lineage)
     n = cnt
     nb = max(1, -(-n // block_rows))
     ga = math.exp(math.lgamma((p + 1) / 2) - math.lgamma(p / 2))

@@ -52,3 +52,17 @@ def output_root(spark: SparkSession) -> str:
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as Parquet under the shared checkpoint folder and return a scan of it.
+
+    Iterative jobs call this every round: the next round's plan starts from the written
+    files, so plans stay small and a lost executor never replays earlier rounds.  Each call
+    writes a fresh folder inside the job's own checkpoint area.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = os.path.join(base, "cuts", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
