@@ -114,7 +114,7 @@ def mutual_info(spark: SparkSession, data_dir: str, keep: int = 80) -> DataFrame
     pg = Window.partitionBy("column", "damage_grade")
     term = (F.col("c") / n) * F.log((F.col("c") / n) / ((F.sum("c").over(pv) / n) * (F.sum("c").over(pg) / n)))
     mi = cells.withColumn("t", term).groupBy("column").agg(F.sum("t").alias("mi"))
-    ranked = global_positions(mi, [F.col("mi").desc(), F.col("column")], "rank")
+    ranked = global_positions(mi, [F.round("mi", 12).desc(), F.col("column")], "rank")
     return ranked.select("column", "mi", F.col("rank").cast("int"), (F.col("rank") <= keep).alias("selected"))
 
 
@@ -403,8 +403,8 @@ n AS (SELECT count(*) AS n FROM t),
 p AS (SELECT col, c / n AS p, sum(c) OVER (PARTITION BY col, v) / n AS pv, sum(c) OVER (PARTITION BY col, g) / n AS pg
       FROM c, n),
 m AS (SELECT col, sum(p * ln(p / (pv * pg))) AS mi FROM p GROUP BY col)
-SELECT col AS "column", mi, CAST(row_number() OVER (ORDER BY mi DESC, col) AS INTEGER) AS rank,
-       row_number() OVER (ORDER BY mi DESC, col) <= 80 AS selected FROM m
+SELECT col AS "column", mi, CAST(row_number() OVER (ORDER BY round(mi, 12) DESC, col) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY round(mi, 12) DESC, col) <= 80 AS selected FROM m
 """
 
 

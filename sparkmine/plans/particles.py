@@ -242,7 +242,7 @@ def _chi2_rank(cells: DataFrame, level: str, keep: int) -> DataFrame:
     grid = (full_levels.join(full_classes, "feature").join(cells, ["feature", level, "class"], "left")
             .fillna(0, ["o"]))
     chi = grid.withColumn("e", e).groupBy("feature").agg(F.sum(F.pow(F.col("o") - F.col("e"), 2) / F.col("e")).alias("chi2"))
-    w = Window.orderBy(F.col("chi2").desc(), F.col("feature"))
+    w = Window.orderBy(F.round("chi2", 9).desc(), F.col("feature"))
     return chi.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("selected", F.col("rank") <= keep)
 
 
@@ -258,8 +258,8 @@ g AS (SELECT lv.feature, lv.bin, cl.class, coalesce(o.o, 0) AS o
 e AS (SELECT *, sum(o) OVER (PARTITION BY feature, bin) * sum(o) OVER (PARTITION BY feature, class)
                 / sum(o) OVER (PARTITION BY feature) AS e FROM g),
 c AS (SELECT feature, sum(pow(o - e, 2) / e) AS chi2 FROM e GROUP BY 1)
-SELECT feature, chi2, CAST(row_number() OVER (ORDER BY chi2 DESC, feature) AS INTEGER) AS rank,
-       row_number() OVER (ORDER BY chi2 DESC, feature) <= 9 AS selected FROM c
+SELECT feature, chi2, CAST(row_number() OVER (ORDER BY round(chi2, 9) DESC, feature) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY round(chi2, 9) DESC, feature) <= 9 AS selected FROM c
 """
 
 

@@ -446,7 +446,7 @@ def lof(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.outliers import local_outlier_factor
     from ..operators.relational import global_positions
     scores = local_outlier_factor(_zscored(spark, data_dir), "car_id", 5)
-    ranked = global_positions(scores, [F.col("lof").desc(), F.col("car_id")], "rank")
+    ranked = global_positions(scores, [F.round("lof", 10).desc(), F.col("car_id")], "rank")
     return ranked.select("car_id", "lof", F.col("rank").cast("bigint"))
 
 
@@ -466,7 +466,7 @@ nb AS (SELECT d.p, d.o, d.dist FROM d JOIN kd USING (p) WHERE d.dist <= kd.kd),
 lrd AS (SELECT nb.p, 1.0 / avg(greatest(kd.kd, nb.dist)) AS lrd FROM nb JOIN kd ON kd.p = nb.o GROUP BY nb.p),
 l AS (SELECT nb.p AS car_id, avg(lo.lrd) / any_value(lp.lrd) AS lof FROM nb JOIN lrd lo ON lo.p = nb.o
       JOIN lrd lp ON lp.p = nb.p GROUP BY nb.p)
-SELECT car_id, lof, row_number() OVER (ORDER BY lof DESC, car_id) AS rank FROM l
+SELECT car_id, lof, row_number() OVER (ORDER BY round(lof, 10) DESC, car_id) AS rank FROM l
 """
 
 
