@@ -8,8 +8,9 @@ all rows.  Instead:
    about one point on average;
 3. every point is joined with the points of its own and the 8 surrounding cells (an
    equi-join on (group, cell)), which finds every pair closer than the cell size;
-4. groups whose nearest found pair is farther than their cell size (or that found none)
-   are retried with a doubled cell size.
+4. a group whose nearest found pair is farther than its cell size is retried with that
+   distance as the cell size (an upper bound on its minimum, so the retry is exact); a
+   group that found no pair retries with a cell four times larger.
 
 The result is exact: any pair closer than the cell size lies in adjacent cells.
 """
@@ -64,8 +65,10 @@ def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) ->
                  .select(group, "x1", "y1", "x2", "y2", "distance"))
         exact = exact.transform(cut_lineage)
         found = exact if found is None else found.unionByName(exact)
-        pending = (pending.join(done, group, "left_anti")
-                   .select(group, (F.col("cell") * 2).alias("cell"))).transform(cut_lineage)
+        retry = best.filter(~(F.col("best") <= F.col("cell"))).select(group, F.col("best").alias("nxt"))
+        pending = (pending.join(done, group, "left_anti").join(retry, group, "left")
+                   .select(group, F.coalesce(F.col("nxt") * 1.000001, F.col("cell") * 4).alias("cell"))
+                   ).transform(cut_lineage)
         if pending.isEmpty():
             break
     return found

@@ -101,18 +101,20 @@ def bfs(adj: DataFrame, sources: DataFrame, max_depth: int | None = None) -> Dat
     return visited
 
 
-def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None) -> DataFrame:
+def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None,
+                batch_rows: int = 20_000_000) -> DataFrame:
     """Unnormalised shortest-path betweenness (Brandes), with sources processed in batches.
 
     Per batch: a forward frontier pass counts shortest paths sigma(s, v) level by level, then
     a backward pass accumulates dependencies delta(s, v) = sum over successors w of
     sigma(s, v) / sigma(s, w) (1 + delta(s, w)).  Each undirected pair is seen from both
-    ends, so the sum over sources is halved.
+    ends, so the sum over sources is halved.  ``batch_rows`` bounds the (source, node) state
+    of one batch.
     """
     spark = adj.sparkSession
     checkpoint_dir(spark)
     n = all_nodes.count()
-    batch = batch or max(1, int(4_000_000 // max(1, n)))
+    batch = batch or max(1, int(batch_rows // max(1, n)))
     ranked = all_nodes.withColumn("_b", F.floor((F.row_number().over(Window.orderBy("node")) - 1) / batch))
     n_batches = -(-n // batch)
     adj = adj.transform(cut_lineage)

@@ -101,3 +101,23 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     return (local.join(offsets.select("_pid", *by, "_offset"), ["_pid", *by])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_offset"))
+
+
+def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Product of two matrices stored as (i, j, value) tables: a join on the inner index and a sum."""
+    return (a.select("i", F.col("j").alias("k"), F.col("value").alias("va"))
+            .join(b.select(F.col("i").alias("k"), "j", F.col("value").alias("vb")), "k")
+            .groupBy("i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("value")))
+
+
+def transpose(a: DataFrame) -> DataFrame:
+    return a.select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
+
+
+def lag_frame(df: DataFrame, value: str, order: str, lags: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """A series as supervised rows: the previous ``lags`` values and the next value of each row."""
+    w = Window.partitionBy(*by).orderBy(order)
+    out = df
+    for k in range(1, lags + 1):
+        out = out.withColumn(f"{value}_lag{k}", F.lag(value, k).over(w))
+    return out.withColumn(f"{value}_next", F.lead(value).over(w))
