@@ -165,16 +165,16 @@ def eigenvector(adj: DataFrame, all_nodes: DataFrame, tol: float = 1e-7, max_blo
     block of lineage.
     """
     checkpoint_dir(adj.sparkSession)
-    adj = adj.transform(cut_lineage)
+    # A + I as one edge list: every node also links to itself, so each step is one join and one sum
+    # and the plan references the previous vector once.
+    adj_i = adj.union(all_nodes.select(F.col("node").alias("u"), F.col("node").alias("v"))).transform(cut_lineage)
     x = all_nodes.select("node", F.lit(1.0).alias("x")).transform(cut_lineage)
     growth = 1.0
     for _ in range(max_blocks):
         y = x
         for _ in range(block):
-            ax = (adj.join(y.select(F.col("node").alias("v"), F.col("x").alias("xv")), "v")
-                  .groupBy(F.col("u").alias("node")).agg(F.sum("xv").alias("ax")))
-            y = y.join(ax, "node", "left").select(
-                "node", ((F.col("x") + F.coalesce("ax", F.lit(0.0))) / F.lit(growth)).alias("x"))
+            y = (adj_i.join(y.select(F.col("node").alias("v"), F.col("x").alias("xv")), "v")
+                 .groupBy(F.col("u").alias("node")).agg((F.sum("xv") / F.lit(growth)).alias("x")))
         y = y.transform(cut_lineage)
         m = y.agg(F.max("x")).first()[0]
         if not m:
