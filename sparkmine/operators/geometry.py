@@ -38,6 +38,7 @@ def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) ->
     non-zero distance, each unordered pair once (x1, y1) < (x2, y2).
     """
     checkpoint_dir(points.sparkSession)
+    points = points.transform(cut_lineage)
     stats = (points.groupBy(group)
              .agg(F.count(F.lit(1)).alias("n"), (F.max("x") - F.min("x")).alias("w"),
                   (F.max("y") - F.min("y")).alias("h"))
@@ -63,7 +64,6 @@ def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) ->
         done = best.filter(F.col("best") <= F.col("cell")).select(group, "best")
         exact = (pairs.join(done, group).filter(F.col("distance") == F.col("best"))
                  .select(group, "x1", "y1", "x2", "y2", "distance"))
-        exact = exact.transform(cut_lineage)
         found = exact if found is None else found.unionByName(exact)
         retry = best.filter(~(F.col("best") <= F.col("cell"))).select(group, F.col("best").alias("nxt"))
         pending = (pending.join(done, group, "left_anti").join(retry, group, "left")
