@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import distributions as D
 from ..functions.stats import normal_cdf_udf
+from .relational import prefix_sum_before
 from ..session import cut_lineage
 
 
@@ -109,8 +110,7 @@ def anderson_darling(long: DataFrame, by: Sequence[str] = ("column",)) -> DataFr
     mom = long.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                                 F.stddev_samp("value").alias("sd"))
     cells = long.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("r0", F.coalesce(F.sum("c").over(w), F.lit(0)).cast("double"))
+    cells = prefix_sum_before(cells, "c", [F.col("value")], by, "r0").withColumn("r0", F.col("r0").cast("double"))
     j = cells.join(mom, by).filter(F.col("sd") > 0)
     j = j.withColumn("z", normal_cdf_udf((F.col("value") - F.col("mean")) / F.col("sd")))
     r0, c, n = F.col("r0"), F.col("c").cast("double"), F.col("n").cast("double")

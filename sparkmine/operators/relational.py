@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def top_groups(df: DataFrame, key: str | Sequence[str], k: int, order: Sequence[Column], **aggs: Column) -> DataFrame:
     """Group by ``key``, aggregate, and keep the first ``k`` groups in ``order``."""
@@ -93,7 +95,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     by = list(by)
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(b) for b in by] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Materialised once: range boundaries are sampled from the input, so two evaluations could disagree.
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).transform(cut_lineage)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order)))
     sizes = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,3 +124,27 @@ def lag_frame(df: DataFrame, value: str, order: str, lags: int = 1, by: Sequence
     for k in range(1, lags + 1):
         out = out.withColumn(f"{value}_lag{k}", F.lag(value, k).over(w))
     return out.withColumn(f"{value}_next", F.lead(value).over(w))
+
+
+def prefix_sum_before(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str] = (), name: str = "_before",
+                      partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over rows strictly earlier in ``order`` within each ``by`` group.
+
+    Like ``global_positions``, rows are range-partitioned on (by, order); a window inside
+    each range gives the local running sum and the totals of earlier ranges of the same
+    group complete it, so no group is ever gathered into a single task.  ``order`` must
+    be a total order within the group.
+    """
+    by = list(by)
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(b) for b in by] + list(order)
+    # Materialised once: range boundaries are sampled from the input, so two evaluations could disagree.
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).transform(cut_lineage)
+    w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    sizes = local.groupBy("_pid", *by).agg(F.sum(value).alias("_size"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    return (local.join(offsets.select("_pid", *by, "_offset"), ["_pid", *by])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_offset"))

@@ -74,10 +74,10 @@ def feature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("group_size"), F.min("building_id").alias("first_id"))
               .filter(F.col("group_size") >= 2))
     members = keyed.join(groups, cols).select("building_id", "group_size", "first_id").join(d, "building_id", "left")
-    w = Window.partitionBy("first_id")
-    conflict = (F.min("damage_grade").over(w) != F.max("damage_grade").over(w))
-    return members.select("building_id", "group_size", "first_id", "damage_grade",
-                          F.coalesce(conflict, F.lit(False)).alias("conflicting"))
+    grades = members.groupBy("first_id").agg(
+        F.coalesce(F.min("damage_grade") != F.max("damage_grade"), F.lit(False)).alias("conflicting"))
+    return members.join(grades, "first_id").select("building_id", "group_size", "first_id", "damage_grade",
+                                                   "conflicting")
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from ..operators import evaluation as ev
 from ..operators import profile as prof
 from ..operators import sampling as smp
 from ..operators.neighbors import feature_array, knn_join
+from ..operators.relational import prefix_sum_before
 from ..sources.sinks import replace_table
 from ..sources.tables import PARTICLE_FEATURES, PARTICLE_SCHEMA, load
 from ..session import cut_lineage
@@ -272,8 +273,7 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     long = _long(read_particles(spark, data_dir), ["class"])
     cells = long.groupBy("feature", "value").agg(F.count_if(F.col("class") == 1).alias("c1"),
                                                  F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = cells.withColumn("r0", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    ranked = prefix_sum_before(cells, "c", [F.col("value")], ["feature"], "r0")
     avg_rank = F.col("r0") + (F.col("c") + 1) / 2.0
     s = ranked.groupBy("feature").agg(F.sum(F.col("c1") * avg_rank).alias("r1"), F.sum("c1").alias("positives"),
                                       (F.sum("c") - F.sum("c1")).alias("negatives"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import epoch_day
+from ..session import cut_lineage
 from ..sources.tables import FIREWALL_SCHEMA
 
 TEN_MIN_US = 600 * 1000000
@@ -55,7 +56,8 @@ def _prefix_max_before(df: DataFrame, order: list[str], value: str, partitions:
     Rows are range-partitioned on the order; a window inside each range gives the local
     running maximum, and the maxima of earlier ranges (one row per range) complete it.
     """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
+    # Materialised once: range boundaries are sampled from the input, so two evaluations could disagree.
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).transform(cut_lineage)
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(w))
     pmax = local.groupBy("_pid").agg(F.max(value).alias("_pm"))
