@@ -256,3 +256,66 @@ def split_disconnected(edges: DataFrame, comm: DataFrame) -> DataFrame:
              .join(c.select(F.col("node").alias("b"), F.col("community").alias("cb")), "b")
              .filter(F.col("ca") == F.col("cb")).select("a", "b"))
     return components(inner, c.select("node")).withColumnRenamed("component", "community")
+
+
+def weighted_local_moves(wedges: DataFrame, selfw: DataFrame, resolution: float = 1.0, tol: float = 1e-12,
+                         max_rounds: int = 500) -> DataFrame:
+    """Local moves on a weighted graph of super-nodes: ``wedges`` (a, b, w) with a < b and ``selfw`` (node, s)
+    holding each node's internal weight.  Degrees count self weight twice; L is the total weight.
+    Starts from singletons and returns (node, community)."""
+    adj = (wedges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w")
+           .union(wedges.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))).transform(cut_lineage)
+    k = (selfw.join(adj.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("kw")), "node", "left")
+         .select("node", (F.coalesce("kw", F.lit(0.0)) + 2 * F.col("s")).alias("k"))).transform(cut_lineage)
+    big_l = (wedges.agg(F.sum("w")).first()[0] or 0.0) + (selfw.agg(F.sum("s")).first()[0] or 0.0)
+    comm = selfw.select("node", F.col("node").alias("community")).transform(cut_lineage)
+    if big_l == 0:
+        return comm
+    for r in range(max_rounds):
+        tot = comm.join(k, "node").groupBy("community").agg(F.sum("k").alias("D"))
+        nb = (adj.join(comm.select(F.col("node").alias("v"), F.col("community").alias("c")), "v")
+              .groupBy(F.col("u").alias("node"), "c").agg(F.sum("w").alias("kic")))
+        me = comm.join(k, "node").join(tot.withColumnRenamed("community", "a").withColumnRenamed("D", "Da"),
+                                       F.col("community") == F.col("a"))
+        own = nb.select("node", F.col("c").alias("a"), F.col("kic").alias("kia"))
+        cand = (nb.join(me.select("node", "a", "k", "Da"), "node").filter(F.col("c") != F.col("a"))
+                .join(tot.withColumnRenamed("community", "c").withColumnRenamed("D", "Db"), "c")
+                .join(own, ["node", "a"], "left").fillna(0.0, ["kia"]))
+        gain = ((F.col("kic") - F.col("kia")) / big_l
+                - resolution * F.col("k") * (F.col("Db") - F.col("Da") + F.col("k")) / (2 * big_l * big_l))
+        best = (cand.withColumn("gain", gain).filter(F.col("gain") > tol)
+                .groupBy("node").agg(F.max(F.struct("gain", (-F.col("c")).alias("nc"))).alias("b"))
+                .select("node", (-F.col("b.nc")).alias("to"))).transform(cut_lineage)
+        if best.isEmpty():
+            break
+        movers = best.filter(F.pmod(F.xxhash64("node", F.lit(r)), F.lit(2)) == 0)
+        comm = (comm.join(movers, "node", "left")
+                .select("node", F.coalesce("to", "community").alias("community"))).transform(cut_lineage)
+    return comm
+
+
+def louvain_levels(edges: DataFrame, all_nodes: DataFrame, resolution: float = 1.0, max_levels: int = 10) -> DataFrame:
+    """Louvain with its aggregation phase: local moves, then each community becomes a super-node (internal
+    weight kept as a self weight) and the moves repeat on the smaller graph until a level changes nothing.
+    Returns (node, community) over the original nodes."""
+    wedges = edges.select("a", "b", F.lit(1.0).alias("w")).transform(cut_lineage)
+    selfw = all_nodes.select("node", F.lit(0.0).alias("s")).transform(cut_lineage)
+    mapping = all_nodes.select("node", F.col("node").alias("sup")).transform(cut_lineage)
+    for _ in range(max_levels):
+        comm = weighted_local_moves(wedges, selfw, resolution)
+        n_super = selfw.count()
+        n_comm = comm.select("community").distinct().count()
+        if n_comm == n_super:
+            break
+        mapping = (mapping.join(comm.select(F.col("node").alias("sup"), "community"), "sup")
+                   .select("node", F.col("community").alias("sup"))).transform(cut_lineage)
+        e = (wedges.join(comm.select(F.col("node").alias("a"), F.col("community").alias("ca")), "a")
+             .join(comm.select(F.col("node").alias("b"), F.col("community").alias("cb")), "b"))
+        inter = (e.filter(F.col("ca") != F.col("cb"))
+                 .groupBy(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b")).agg(F.sum("w").alias("w")))
+        intra = e.filter(F.col("ca") == F.col("cb")).groupBy(F.col("ca").alias("node")).agg(F.sum("w").alias("iw"))
+        carried = selfw.join(comm, "node").groupBy(F.col("community").alias("node")).agg(F.sum("s").alias("cs"))
+        selfw = (carried.join(intra, "node", "left")
+                 .select("node", (F.col("cs") + F.coalesce("iw", F.lit(0.0))).alias("s"))).transform(cut_lineage)
+        wedges = inter.transform(cut_lineage)
+    return mapping.select("node", F.col("sup").alias("community"))

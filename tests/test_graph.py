@@ -140,3 +140,12 @@ def test_local_moves_reach_a_local_optimum(spark, graph):
             trial = dict(part)
             trial[v] = c
             assert q(trial) <= base + 1e-7
+
+
+def test_louvain_levels_separate_the_two_cliques(graph):
+    _, edges, nodes = graph
+    part = dict(gr.louvain_levels(edges, nodes).toPandas().values)
+    assert part[20] == part[21] == part[22]
+    assert part[23] == part[24] == part[25]
+    assert part[20] != part[23]
+    assert part[1] != part[20] and part[10] == part[11]
