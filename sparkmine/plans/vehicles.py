@@ -329,12 +329,16 @@ def spline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     v = read_vehicles(spark, data_dir)
     q = v.agg(F.min("weight"), F.percentile("weight", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
               F.max("weight")).first()
-    knots = [float(q[0])] + [float(x) for x in q[1]] + [float(q[2])]
-    basis = natural_spline_basis(F.col("weight").cast("double"), knots)
+    raw = [float(q[0])] + [float(x) for x in q[1]] + [float(q[2])]
+    lo, span = raw[0], (raw[-1] - raw[0]) or 1.0
+    # The spline space does not change under an affine map of weight; mapping it to [0, 1] keeps the
+    # Gram matrix of the cubic terms well conditioned.
+    knots = [(k - lo) / span for k in raw]
+    basis = natural_spline_basis((F.col("weight").cast("double") - lo) / span, knots)
     n, xtx, xty, yty = gram(v, [F.lit(1.0)] + basis, F.col("mpg"))[None]
     beta = ols_from_gram(n, xtx, xty, yty, xty[0] / n)["beta"]
     grid = spark.range(16, 53).select((F.col("id") * 100).cast("int").alias("weight"))
-    gb = natural_spline_basis(F.col("weight").cast("double"), knots)
+    gb = natural_spline_basis((F.col("weight").cast("double") - lo) / span, knots)
     fitted = F.lit(float(beta[0]))
     for b, c in zip(beta[1:], gb):
         fitted = fitted + F.lit(float(b)) * c
