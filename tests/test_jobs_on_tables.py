@@ -211,3 +211,51 @@ def test_building_models_follow_their_laws(spark, d):
     for b, grp in known.groupby("bin"):
         assert grp["centre"].iloc[0] == pytest.approx(grp["age"].mean(), rel=1e-9)
     assert bins[bins["age"] == 995]["bin"].isna().all()
+
+
+def test_kmedoids_laws(spark, d):
+    out = vh.kmedoids(spark, d).toPandas()
+    v = _pq(d, "vehicles").dropna(subset=VEHICLE_COLUMNS)
+    x = v[VEHICLE_COLUMNS].to_numpy(float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    zid = dict(zip(v["car_id"], z))
+    medoids = out.drop_duplicates("cluster").set_index("cluster")["medoid_id"].sort_index()
+    assert len(medoids) == 3
+    for m in medoids:
+        assert out.set_index("car_id").loc[m, "distance"] == pytest.approx(0.0, abs=1e-12)
+    mz = np.stack([zid[m] for m in medoids])
+    for _, r in out.iterrows():
+        dist = np.sqrt(((mz - zid[r["car_id"]]) ** 2).sum(axis=1))
+        assert r["cluster"] == int(np.argmin(dist)) + 1
+        assert r["distance"] == pytest.approx(dist.min(), rel=1e-9)
+
+
+def test_logit_estimates_are_stationary(spark, d):
+    from sparkmine.operators.models import multinomial_stats, ordered_logit_stats
+    b = _pq(d, "buildings").merge(_pq(d, "building_damage"), on="building_id")
+    b = b[b["age"] != 995]
+    X, y = b[bd.LOGIT_FEATURES].to_numpy(float), b["damage_grade"].to_numpy(float)
+    ol = bd.ordered_logit(spark, d).toPandas().set_index("term")
+    theta = ol.loc[["t1", "t2"] + bd.LOGIT_FEATURES, "estimate"].to_numpy()
+    _, g, _ = ordered_logit_stats(theta, X, y)
+    assert np.abs(g).max() < 1e-4 * len(y)
+    ml = bd.multinomial_logit(spark, d).toPandas()
+    theta = np.concatenate([ml[ml["grade"] == k].set_index("term").loc[["intercept"] + bd.LOGIT_FEATURES, "estimate"]
+                            .to_numpy() for k in (2, 3)])
+    _, g, _ = multinomial_stats(theta, X, y)
+    assert np.abs(g).max() < 1e-4 * len(y)
+
+
+def test_smote_nc_laws(spark, d):
+    out = bd.smote_nc(spark, d).toPandas()
+    lab = _pq(d, "buildings").merge(_pq(d, "building_damage"), on="building_id")
+    n1, n2 = (lab["damage_grade"] == 1).sum(), (lab["damage_grade"] == 2).sum()
+    assert len(out) == max(0, n2 - n1)
+    g1 = lab[lab["damage_grade"] == 1].set_index("building_id")
+    from sparkmine.sources.tables import BUILDING_NUMERIC
+    for _, r in out.head(20).iterrows():
+        s, nb = g1.loc[r["seed_id"], BUILDING_NUMERIC].to_numpy(float), g1.loc[r["neighbour_id"], BUILDING_NUMERIC].to_numpy(float)
+        num = np.array(r["numeric"])
+        t = np.array([(a - b) / (c - b) if c != b else np.nan for a, b, c in zip(num, s, nb)])
+        t = t[~np.isnan(t)]
+        assert len(t) == 0 or (np.allclose(t, t[0], atol=1e-9) and -1e-9 <= t[0] <= 1 + 1e-9)
