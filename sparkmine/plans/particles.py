@@ -787,26 +787,32 @@ def pcard(spark: SparkSession, data_dir: str, members: int = 15, cuts: int = 5,
     pca_m = PCA(k=components, inputCol="sv", outputCol="pcs").fit(scaler.transform(train))
     tr = pca_m.transform(scaler.transform(train)).withColumn("label", F.col("class").cast("double"))
     te = pca_m.transform(scaler.transform(test))
-    n = tr.count()
-    total = None
-    for m in range(members):
+    tr = tr.transform(cut_lineage)
+    te = te.transform(cut_lineage)
+
+    def member(m):
         picks = tr.withColumn("_u", hash_uniform("event_id", 1000 + m)).orderBy("_u", "event_id").limit(cuts)
         vals = np.array([r["features"] for r in picks.select("features").collect()])
         bucket_cols = []
-        for j, c in enumerate(FEATURES):
-            cut_pts = sorted(set(float(x) for x in vals[:, j]))
+        for j, _ in enumerate(FEATURES):
             b = F.lit(0)
-            for cp in cut_pts:
+            for cp in sorted(set(float(x) for x in vals[:, j])):
                 b = b + (F.col("features")[j] > F.lit(cp)).cast("int")
             bucket_cols.append(b.cast("double").alias(f"b{j}"))
         asm = VectorAssembler(inputCols=[f"b{j}" for j in range(len(FEATURES))] + ["pcs"], outputCol="mv")
         trm = asm.transform(tr.select("event_id", "class", "label", "features", "pcs", *bucket_cols))
         tem = asm.transform(te.select("event_id", "class", "features", "pcs", *bucket_cols))
         tree = DecisionTreeClassifier(featuresCol="mv", labelCol="label", maxDepth=8, maxBins=32, seed=m).fit(trm)
-        p = tree.transform(tem).select("event_id", "class", vector_to_array("probability")[1].alias(f"p{m}"))
-        total = p if total is None else total.join(p.drop("class"), "event_id")
-    prob = sum(F.col(f"p{m}") for m in range(members)) / members
-    return total.select("event_id", "class", prob.alias("probability"), (prob > 0.5).cast("int").alias("predicted"))
+        return tree.transform(tem).select("event_id", "class", vector_to_array("probability")[1].alias("p"))
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(member, range(members)))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    total = total.groupBy("event_id", "class").agg((F.sum("p") / members).alias("probability"))
+    return total.select("event_id", "class", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
 def hme_filter(spark: SparkSession, data_dir: str, folds: int = 4, trees: int = 100, depth: int = 10) -> DataFrame:
