@@ -259,3 +259,28 @@ def test_smote_nc_laws(spark, d):
         t = np.array([(a - b) / (c - b) if c != b else np.nan for a, b, c in zip(num, s, nb)])
         t = t[~np.isnan(t)]
         assert len(t) == 0 or (np.allclose(t, t[0], atol=1e-9) and -1e-9 <= t[0] <= 1 + 1e-9)
+
+
+def test_hourly_forecast_matches_numpy(spark, data_root):
+    d1 = os.path.join(data_root, "sf0.1")
+    got = fw.hourly_forecast(spark, d1).toPandas().set_index("destination_port")
+    log = _pq(d1, "firewall_log")
+    hour = (log["session_end"] - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(hours=1)
+    log = log.assign(h=hour)
+    h0, h1 = log["h"].min(), log["h"].max()
+    hours = np.arange(h0, h1 + 1)
+    allow = log[log["action"] == "allow"].groupby(["destination_port", "h"])["bytes"].sum()
+    want = {}
+    for port, ser in allow.groupby(level=0):
+        y = ser.droplevel(0).reindex(hours, fill_value=0).to_numpy(float)
+        if (y > 0).sum() < 0.9 * len(hours):
+            continue
+        x, t = y[:-1], y[1:]
+        b = np.cov(x, t, bias=True)[0, 1] / x.var() if x.var() > 0 else 0.0
+        a = t.mean() - b * x.mean() if x.var() > 0 else y.mean()
+        want[port] = (a, b, a + b * y[-1], np.sqrt(((t - a - b * x) ** 2).mean()))
+    assert set(got.index) == set(want)
+    for port, (a, b, f, rmse) in want.items():
+        assert got.loc[port, "b"] == pytest.approx(b, rel=1e-6, abs=1e-9)
+        assert got.loc[port, "forecast"] == pytest.approx(f, rel=1e-6)
+        assert got.loc[port, "rmse"] == pytest.approx(rmse, rel=1e-6)
