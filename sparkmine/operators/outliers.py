@@ -110,6 +110,26 @@ def _swap_gain(k: int):
     return run
 
 
+def _cluster_sums():
+    import numpy as np
+    import pandas as pd
+
+    def run(cand: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if cand.empty or rows.empty:
+            return pd.DataFrame({"cand": pd.Series([], dtype="int64"), "s": pd.Series([], dtype="float64")})
+        cx = np.stack(cand["cf"].to_numpy()).astype("float64")
+        rx = np.stack(rows["rf"].to_numpy()).astype("float64")
+        cc, rc = cand["c"].to_numpy(), rows["c"].to_numpy()
+        out = np.zeros(len(cx))
+        step = max(1, int(2e7 // max(1, rx.shape[0] * rx.shape[1])))
+        for s in range(0, len(cx), step):
+            diff = cx[s:s + step, None, :] - rx[None, :, :]
+            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            out[s:s + step] = np.where(cc[s:s + step, None] == rc[None, :], d, 0.0).sum(axis=1)
+        return pd.DataFrame({"cand": cand["cid"].to_numpy(), "s": out})
+    return run
+
+
 def _assign(df: DataFrame, id_col: str, medoids: list):
     """Distances to every medoid, nearest (ties to the lower cluster) and second-nearest."""
     dists = F.array(*[F.sqrt(F.aggregate(F.zip_with("features", F.array(*[F.lit(float(v)) for v in f]),
@@ -128,7 +148,8 @@ def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, ma
     """k-medoids on the ``features`` arrays: (id, cluster, medoid_id, distance).
 
     Voronoi iteration (each cluster's medoid becomes the member with the smallest distance
-    sum) alternates with an exact PAM swap check: for every candidate row and medoid, the
+    sum to its cluster, summed block against block without listing pairs) alternates with
+    an exact PAM swap check: for every candidate row and medoid, the
     change in total distance is summed block against block in cogroup tasks, which return
     one number per (candidate, medoid).  The best improving swap is applied until none
     improves the total by more than ``rel_tol``.
@@ -140,16 +161,20 @@ def kmedoids(df: DataFrame, id_col: str, k: int = 3, block_rows: int = 20000, ma
     medoids = [(r[id_col], list(r["features"])) for r in seeds]
     n = data.count()
     nb = max(1, -(-n // block_rows))
+    from pyspark.sql import types as T
+    sum_schema = T.StructType([T.StructField("cand", T.LongType()), T.StructField("s", T.DoubleType())])
     for _ in range(max_rounds):
         changed = True
         while changed:
             a = _assign(data, id_col, medoids).transform(cut_lineage)
-            members = a.select(id_col, "features", "c")
-            pairs = members.alias("p").join(members.alias("q"), "c")
-            sums = (pairs.select("c", F.col(f"p.{id_col}").alias("cand"), F.col("p.features").alias("pf"),
-                                 F.sqrt(F.aggregate(F.zip_with("p.features", "q.features", lambda x, y: (x - y) * (x - y)),
-                                                    F.lit(0.0), lambda s, x: s + x)).alias("d"))
-                    .groupBy("c", "cand").agg(F.sum("d").alias("s"), F.first("pf").alias("pf")))
+            blocks = F.pmod(F.xxhash64(id_col), F.lit(nb))
+            cands = (a.select(F.col(id_col).alias("cid"), F.col("features").alias("cf"), "c", blocks.alias("cb"))
+                     .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))))
+            rws = (a.select(F.col("features").alias("rf"), "c", blocks.alias("rb"))
+                   .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))))
+            sums = (cands.groupBy("cb", "rb").cogroup(rws.groupBy("cb", "rb")).applyInPandas(_cluster_sums(), sum_schema)
+                    .groupBy("cand").agg(F.sum("s").alias("s")))
+            sums = sums.join(a.select(F.col(id_col).alias("cand"), "c", F.col("features").alias("pf")), "cand")
             best = sums.groupBy("c").agg(F.min(F.struct("s", "cand", "pf")).alias("b")).collect()
             new = list(medoids)
             for r in best:
