@@ -63,24 +63,52 @@ def grubbs(long: DataFrame, id_col: str) -> DataFrame:
 def local_outlier_factor(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
     """LOF (Breunig et al.) on the ``features`` arrays: (id, lof).
 
-    Neighbourhoods keep every row tied at the k-distance.  A zero mean reachability gives
-    an infinite local density; a row whose own density is infinite gets LOF 1 when its
-    neighbours' mean density is infinite too, else 0.
+    Identical rows are first collapsed into distinct points with a multiplicity m, so a
+    large group of copies never turns into a list of pairs: for a row at point p, its
+    neighbourhood is the m_p - 1 copies at distance 0 plus every row of the distinct points
+    within its k-distance, and the k-distance follows from running multiplicities over
+    p's nearest distinct points (k of them, plus ties, always suffice).  A zero mean
+    reachability gives an infinite local density; a row whose own density is infinite gets
+    LOF 1 when its neighbours' mean density is infinite too, else 0.
     """
+    from pyspark.sql import Window
     from .neighbors import knn_join
-    nn = knn_join(df, df, k, query_id=id_col, train_id=id_col, exclude_self=True, keep_ties=True)
-    kdist = nn.filter(F.col("rank") == k).select(F.col("query_id").alias("train_id"), F.col("distance").alias("kd_o"))
-    reach = nn.join(kdist, "train_id").withColumn("reach", F.greatest("kd_o", "distance"))
+    rows = df.select(id_col, "features")
+    points = (rows.groupBy("features").agg(F.min(id_col).alias("pid"), F.count(F.lit(1)).alias("m"))
+              .transform(cut_lineage))
+    nn = knn_join(points, points, k, query_id="pid", train_id="pid", exclude_self=True, keep_ties=True)
+    mult = points.select("pid", "m")
+    nn = (nn.join(mult.select(F.col("pid").alias("train_id"), F.col("m").alias("mq")), "train_id")
+          .join(mult.select(F.col("pid").alias("query_id"), F.col("m").alias("mp")), "query_id"))
+    w = Window.partitionBy("query_id").orderBy("distance", "train_id").rowsBetween(Window.unboundedPreceding, 0)
+    nn = nn.withColumn("cum", F.col("mp") - 1 + F.sum("mq").over(w))
+    kd_nb = nn.filter(F.col("cum") >= k).groupBy("query_id").agg(F.min("distance").alias("kd_nb"))
+    kd = (mult.select(F.col("pid").alias("query_id"), F.col("m").alias("mp")).join(kd_nb, "query_id", "left")
+          .select("query_id", "mp", F.when(F.col("mp") - 1 >= k, F.lit(0.0)).otherwise(F.col("kd_nb")).alias("kd"))
+          .transform(cut_lineage))
+    hood = (nn.join(kd.select("query_id", "kd"), "query_id").filter(F.col("distance") <= F.col("kd"))
+            .join(kd.select(F.col("query_id").alias("train_id"), F.col("kd").alias("kd_o")), "train_id")
+            .select("query_id", "train_id", "mq", F.greatest("kd_o", "distance").alias("reach")))
+    agg = hood.groupBy("query_id").agg(F.sum(F.col("mq") * F.col("reach")).alias("sr"), F.sum("mq").alias("nq"))
     inf = F.lit(float("inf"))
-    lrd = reach.groupBy("query_id").agg(F.avg("reach").alias("mr")).select(
-        F.col("query_id").alias("id"), F.when(F.col("mr") == 0, inf).otherwise(1.0 / F.col("mr")).alias("lrd"))
-    lrd = lrd.transform(cut_lineage)
-    ratio = (nn.join(lrd.select(F.col("id").alias("train_id"), F.col("lrd").alias("lrd_o")), "train_id")
-             .groupBy("query_id").agg(F.avg("lrd_o").alias("m_o"), F.count_if(F.col("lrd_o") == inf).alias("n_inf")))
-    j = ratio.join(lrd.select(F.col("id").alias("query_id"), "lrd"), "query_id")
-    lof = (F.when(F.col("lrd") == inf, F.when(F.col("n_inf") > 0, 1.0).otherwise(0.0))
-           .when(F.col("n_inf") > 0, inf).otherwise(F.col("m_o") / F.col("lrd")))
-    return j.select(F.col("query_id").alias(id_col), lof.alias("lof"))
+    lrd = (kd.join(agg, "query_id", "left").fillna(0, ["nq"]).fillna(0.0, ["sr"])
+           .select("query_id", "mp", (F.col("mp") - 1 + F.col("nq")).alias("n_hood"),
+                   ((F.col("mp") - 1) * F.col("kd") + F.col("sr")).alias("sum_reach")))
+    lrd = lrd.withColumn("lrd", F.when(F.col("sum_reach") == 0, inf)
+                         .otherwise(F.col("n_hood") / F.col("sum_reach"))).transform(cut_lineage)
+    nb_lrd = (hood.join(lrd.select(F.col("query_id").alias("train_id"), F.col("lrd").alias("lrd_o")), "train_id")
+              .groupBy("query_id").agg(F.sum(F.when(F.col("lrd_o") < inf, F.col("mq") * F.col("lrd_o")).otherwise(0.0))
+                                       .alias("s_fin"),
+                                       F.sum(F.when(F.col("lrd_o") == inf, F.col("mq")).otherwise(0)).alias("n_inf")))
+    j = lrd.join(nb_lrd, "query_id", "left").fillna(0.0, ["s_fin"]).fillna(0, ["n_inf"])
+    own_inf = F.col("lrd") == inf
+    n_inf = F.col("n_inf") + F.when(own_inf, F.col("mp") - 1).otherwise(0)
+    s_fin = F.col("s_fin") + F.when(own_inf, F.lit(0.0)).otherwise((F.col("mp") - 1) * F.col("lrd"))
+    lof = (F.when(own_inf, F.when(n_inf > 0, 1.0).otherwise(0.0))
+           .when(n_inf > 0, inf).otherwise(s_fin / (F.col("n_hood") * F.col("lrd"))))
+    per_point = j.select(F.col("query_id").alias("pid"), lof.alias("lof"))
+    keyed = rows.join(points.select("features", "pid"), "features")
+    return keyed.join(per_point, "pid").select(id_col, "lof")
 
 
 def _swap_gain(k: int):

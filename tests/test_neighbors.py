@@ -113,3 +113,36 @@ def test_stratified_folds_are_balanced(spark):
     for _, grp in out.groupby("g"):
         sizes = grp["fold"].value_counts()
         assert sizes.max() - sizes.min() <= 1 and set(sizes.index) == {1, 2, 3, 4, 5}
+
+
+def _lof_reference(X, k):
+    n = len(X)
+    D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(D, np.inf)
+    kd = np.sort(D, axis=1)[:, k - 1]
+    hood = [np.nonzero(D[i] <= kd[i])[0] for i in range(n)]
+    lrd = np.array([np.inf if np.mean(np.maximum(kd[h], D[i, h])) == 0 else 1 / np.mean(np.maximum(kd[h], D[i, h]))
+                    for i, h in enumerate(hood)])
+    out = []
+    for i, h in enumerate(hood):
+        if np.isinf(lrd[i]):
+            out.append(1.0 if np.isinf(lrd[h]).any() else 0.0)
+        elif np.isinf(lrd[h]).any():
+            out.append(np.inf)
+        else:
+            out.append(lrd[h].mean() / lrd[i])
+    return np.array(out)
+
+
+def test_lof_with_many_copies_matches_row_level_definition(spark):
+    from sparkmine.operators.outliers import local_outlier_factor
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(30, 2)).round(2).tolist() + [[0.5, 0.5]] * 7 + [[3.0, 3.0]] * 2
+    df = _rows(spark, pts)
+    got = local_outlier_factor(df, "id", 5).toPandas().set_index("id")["lof"]
+    want = _lof_reference(np.array(pts, dtype=float), 5)
+    for i, w in enumerate(want, start=1):
+        if np.isinf(w):
+            assert np.isinf(got[i])
+        else:
+            assert got[i] == pytest.approx(w, rel=1e-9)
