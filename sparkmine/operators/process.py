@@ -1,15 +1,18 @@
 """Process mining on event logs (case, activity, timestamp, resource).
 
-A case's events are ordered by (ts, event_id).  Directly-follows pairs come from a
-``lead`` over each case's window: cases are small, so the shuffle by case spreads evenly
-even when a few activities dominate the log.
+A case's events are ordered by (ts, event_id).  Directly-follows pairs come from numbering
+each case's events with range-partitioned positions and joining every event to the one
+at the next position: the join key includes the position, so even a case holding a large
+share of the log spreads over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .relational import global_positions
+
 START, END = "[start]", "[end]"
 
 
@@ -39,9 +42,11 @@ def transitions(events: DataFrame) -> DataFrame:
 
     Returns (case_id, from_activity, to_activity, wait_us), wait NULL for start and end rows.
     """
-    w = Window.partitionBy("case_id").orderBy("ts", "event_id")
-    e = events.select("case_id", "activity", "ts", F.lead("activity").over(w).alias("nxt"),
-                      F.lead("ts").over(w).alias("nts"), F.row_number().over(w).alias("pos"))
+    numbered = global_positions(events.select("case_id", "event_id", "activity", "ts"),
+                                [F.col("ts"), F.col("event_id")], "pos", by=["case_id"])
+    after = numbered.select("case_id", (F.col("pos") - 1).alias("pos"), F.col("activity").alias("nxt"),
+                            F.col("ts").alias("nts"))
+    e = numbered.join(after, ["case_id", "pos"], "left")
     inner = e.select("case_id", F.col("activity").alias("from_activity"),
                      F.coalesce(F.col("nxt"), F.lit(END)).alias("to_activity"),
                      F.when(F.col("nxt").isNotNull(), F.unix_micros("nts") - F.unix_micros("ts")).alias("wait_us"))
