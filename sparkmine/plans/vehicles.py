@@ -106,6 +106,22 @@ def mpg_histogram_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.histogram_density(read_vehicles(spark, data_dir).select(F.col("mpg").alias("value")), 20)
 
 
+MPG_HISTOGRAM_DENSITY_SQL = """
+WITH x AS (SELECT mpg::DOUBLE AS v FROM vehicles WHERE mpg IS NOT NULL),
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, avg(v) AS mu, stddev_samp(v) AS sd,
+             quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM x),
+p AS (SELECT *, (hi - lo) / 20 AS w, 0.9 * least(sd, iqr / 1.34) * pow(n, -0.2) AS h FROM s),
+b AS (SELECT CAST(k AS INTEGER) AS bin, lo + (k - 1) * w AS low, lo + k * w AS high, lo + (k - 0.5) * w AS c, p.*
+      FROM p, range(1, 21) t(k)),
+c AS (SELECT CAST(greatest(least(ceil((v - lo) / w), 20), 1) AS INTEGER) AS bin, count(*) AS cnt FROM x, p GROUP BY 1),
+k AS (SELECT b.bin, sum(exp(-0.5 * pow((b.c - x.v) / b.h, 2))) AS ks FROM b, x GROUP BY b.bin)
+SELECT b.bin, b.low, b.high, coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (b.n * b.w) AS density,
+       k.ks / (b.n * b.h * sqrt(2 * pi())) AS kde,
+       exp(-0.5 * pow((b.c - b.mu) / b.sd, 2)) / (b.sd * sqrt(2 * pi())) AS normal
+FROM b JOIN k USING (bin) LEFT JOIN c USING (bin)
+"""
+
+
 def qq_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal quantile-quantile table of each numeric column on 99 probabilities."""
     return prof.qq_normal(_long(spark, data_dir))
@@ -501,7 +517,8 @@ def centroid_outliers(spark: SparkSession, data_dir: str, k: int = 3, top: int =
                                                 d.alias("distance"))
     return out.orderBy(F.col("distance").desc(), "car_id").limit(top)
 
-SQL_CHECKS += [(lof, LOF_SQL), (pure_multivariate, PURE_MULTIVARIATE_SQL)]
+SQL_CHECKS += [(lof, LOF_SQL), (pure_multivariate, PURE_MULTIVARIATE_SQL),
+               (mpg_histogram_density, MPG_HISTOGRAM_DENSITY_SQL)]
 
 
 def kmedoids(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
