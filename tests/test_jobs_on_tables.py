@@ -284,3 +284,35 @@ def test_hourly_forecast_matches_numpy(spark, data_root):
         assert got.loc[port, "b"] == pytest.approx(b, rel=1e-6, abs=1e-9)
         assert got.loc[port, "forecast"] == pytest.approx(f, rel=1e-6)
         assert got.loc[port, "rmse"] == pytest.approx(rmse, rel=1e-6)
+
+
+def test_term_rules_match_apriori(spark, d):
+    from itertools import combinations
+
+    from sparkmine.plans import tweets as tw
+    posts = [frozenset(t) for t in tw.clean_tokens(spark, d).toPandas()["tokens"]]
+    n = len(posts)
+    min_count = 0.01 * n
+    support = {}
+    level = {frozenset([t]) for p in posts for t in p}
+    while level:
+        counts = {s: sum(1 for p in posts if s <= p) for s in level}
+        freq = {s: c for s, c in counts.items() if c >= min_count}
+        support.update(freq)
+        keys = list(freq)
+        level = {a | b for a, b in combinations(keys, 2) if len(a | b) == len(a) + 1}
+    want = {}
+    for s, c in support.items():
+        if len(s) < 2:
+            continue
+        for y in s:
+            x = s - {y}
+            conf = c / support[x]
+            if conf >= 0.5:
+                want[(tuple(sorted(x)), y)] = (c / n, conf, conf / (support[frozenset([y])] / n))
+    got = tw.term_rules(spark, d).toPandas()
+    got_map = {(tuple(r["antecedent"]), r["consequent"]): (r["support"], r["confidence"], r["lift"])
+               for _, r in got.iterrows()}
+    assert set(got_map) == set(want)
+    for key, vals in want.items():
+        assert np.allclose(got_map[key], vals, rtol=1e-9)
