@@ -316,3 +316,38 @@ def test_term_rules_match_apriori(spark, d):
     assert set(got_map) == set(want)
     for key, vals in want.items():
         assert np.allclose(got_map[key], vals, rtol=1e-9)
+
+
+def test_document_clusters_laws(spark, d):
+    from sparkmine.plans import tweets as tw
+    out = tw.document_clusters(spark, d).toPandas()
+    assert out["id"].is_unique and len(out) == len(_pq(d, "tweets"))
+    assert sorted(out["cluster"].unique()) == list(range(1, 9))
+
+
+def test_disaster_classifier_beats_majority(spark, d):
+    from sparkmine.plans import tweets as tw
+    p = tw.disaster_classifier(spark, d).toPandas()
+    assert set(p["id"] % 5) == {0}
+    assert (p["target"] == p["predicted"]).mean() > p["target"].value_counts(normalize=True).max()
+
+
+def test_hog_svm_beats_majority(spark, data_root):
+    from sparkmine.plans import images as ims
+    p = ims.hog_svm(spark, os.path.join(data_root, "sf0.1")).toPandas()
+    assert (p["class"] == p["predicted"]).mean() > p["class"].value_counts(normalize=True).max()
+    assert ((p["margin"] > 0) == (p["predicted"] == "pedestrian")).all()
+
+
+def test_random_resampling_counts(spark, d):
+    tr = _pq(d, "particles").query("role == 'tra'")
+    counts = tr["class"].value_counts()
+    minority, majority = counts.idxmin(), counts.idxmax()
+    ros = pt.random_oversample(spark, d).toPandas()
+    assert (ros["class"] == minority).sum() == round(0.5 * counts[majority])
+    assert set(ros[ros["class"] == minority]["event_id"]) == set(tr[tr["class"] == minority]["event_id"])
+    rus = pt.random_undersample(spark, d).toPandas()
+    m, big = counts[minority], counts[majority]
+    kept = (rus["class"] == majority).sum()
+    assert abs(kept - m) <= 4 * math.sqrt(m * (1 - m / big))
+    assert rus["event_id"].is_unique and (rus["class"] == minority).sum() == m
