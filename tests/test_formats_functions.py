@@ -19,6 +19,7 @@ def _keel_text(rows):
     return "\n".join(head + body) + "\n"
 
 
+# Made-up car rows for the round trip, one with a missing value.
 ROWS = [(3504, 18.0, "usa"), (1835, None, "japan"), (2372, 24.0, "europe"), (2672, 27.5, "japan")]
 
 
@@ -64,6 +65,7 @@ def test_file_catalog_lists_without_content(spark):
 
 
 def test_string_helpers(spark):
+    # Made-up words for the string helpers.
     df = spark.createDataFrame([("Anna level", "naan"), ("Bookkeeper", "keeper")], "a string, b string")
     counts = df.select(*[v.alias(k) for k, v in S.text_counts("a", "e").items()]).collect()
     assert counts[1]["occurrences"] == 3 and counts[0]["position"] == 6 and counts[1]["vowels"] == 5
