@@ -17,9 +17,14 @@ from pyspark.sql.functions import pandas_udf
 from . import distributions as D
 
 
-def quantile(col, p: float) -> Column:
-    """Exact p-quantile with linear interpolation (R type 7)."""
-    return F.percentile(F.col(col).cast("double") if isinstance(col, str) else col.cast("double"), F.lit(p))
+def quantile(col, p: float, accuracy: int | None = None) -> Column:
+    """p-quantile: exact with linear interpolation (R type 7) by default; with ``accuracy`` set,
+    the bounded-memory ``percentile_approx`` sketch (relative rank error about 1 / accuracy)
+    for groups whose distinct values would not fit one task."""
+    c = F.col(col).cast("double") if isinstance(col, str) else col.cast("double")
+    if accuracy:
+        return F.percentile_approx(c, F.lit(p), F.lit(accuracy)).cast("double")
+    return F.percentile(c, F.lit(p))
 
 
 def hash_uniform(id_col, seed: int = 42) -> Column:

@@ -34,10 +34,14 @@ def column_order(cols: Sequence[str], name: str = "column") -> Column:
     return F.array_position(F.array(*[F.lit(c) for c in cols]), F.col(name))
 
 
-def quantiles(long: DataFrame, by: Sequence[str], probs: dict[str, float], value: str = "value") -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group, one column per named probability."""
+def quantiles(long: DataFrame, by: Sequence[str], probs: dict[str, float], value: str = "value",
+              accuracy: int | None = None) -> DataFrame:
+    """Interpolated quantiles of ``value`` per group, one column per named probability; exact by
+    default, or the bounded-memory ``percentile_approx`` sketch when ``accuracy`` is given."""
     names = list(probs)
-    arr = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs.values()]))
+    grid = F.array(*[F.lit(p) for p in probs.values()])
+    arr = (F.percentile_approx(F.col(value), grid, F.lit(accuracy)) if accuracy
+           else F.percentile(F.col(value), grid))
     out = long.groupBy(*by).agg(arr.alias("_q"))
     return out.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
