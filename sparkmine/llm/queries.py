@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import byte_bpe, language, mixing, quality
+from sparkmine.llm import byte_bpe, fingerprints, language, mixing, near_texts, near_vectors, quality, repeats, toxicity, url_filter
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,40 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(graded_documents(docs, table(spark, data_dir, "labels")), levels=3)
     found = quality.grade(docs, model)
     return found.select("doc_id", "expected_grade", F.col("at_least")[0].alias("p_acceptable"), F.col("at_least")[1].alias("p_good"), (F.col("at_least")[0] >= 0.5).alias("accepted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, judged by labelled examples from four fifths of the ids."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    index = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id"))
+    return toxicity.score(docs, index).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def fingerprint_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints.edit_trial(table(spark, data_dir, "documents"))
+
+
+def near_vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and class of every embedding; the smallest id of each class stays."""
+    found = near_vectors.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-equal texts of every document; the smallest id of each class stays."""
+    found = near_texts.near_texts(table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by URL_RULES and by the links between hosts."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one has."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
