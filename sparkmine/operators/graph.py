@@ -37,28 +37,28 @@ def degrees(edges: DataFrame, all_nodes: DataFrame) -> DataFrame:
     return all_nodes.join(deg, "node", "left").fillna(0, ["degree"])
 
 
-def components(edges: DataFrame, all_nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(edges: DataFrame, all_nodes: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id of the connected component.
 
-    Each round takes the minimum label over a node and its neighbours, then jumps each
-    label to its own label (pointer jumping), which halves chain lengths; it stops when no
-    label changes.
+    Alternates two steps until the edges no longer change.  The large star ties every larger neighbour of
+    a node to the smallest id around it; the small star does so for its smaller neighbours and itself.
+    Both keep components connected, and they end with one star around each smallest id.  Minima are
+    aggregated before the shuffle, and the joins can be split where one node has very many edges.
     """
-    checkpoint_dir(edges.sparkSession)
-    adj = adjacency(edges).transform(cut_lineage)
-    labels = all_nodes.select("node", F.col("node").alias("label")).transform(cut_lineage)
-    for _ in range(max_rounds):
-        nb = (adj.join(labels.select(F.col("node").alias("v"), F.col("label").alias("l")), "v")
-              .groupBy(F.col("u").alias("node")).agg(F.min("l").alias("nl")))
-        step = (labels.join(nb, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))).transform(cut_lineage)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+    e = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().transform(cut_lineage)
+    mark = None
+    while True:
+        both = e.union(e.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("s"))
+        e = cut_lineage(small.select("s.u", "s.v").where("u <> v").distinct(), replaces=[e])
+        now = e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == mark:
             break
-    return labels.withColumnRenamed("label", "component")
+        mark = now
+    return all_nodes.join(e.select(F.col("u").alias("node"), "v"), "node", "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
 def oriented(edges: DataFrame, deg: DataFrame) -> DataFrame:

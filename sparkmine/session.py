@@ -54,15 +54,27 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df):
+def cut_lineage(df, replaces=()):
     """Materialise ``df`` as Parquet under the shared checkpoint folder and return a scan of it.
 
     Iterative jobs call this every round: the next round's plan starts from the written
     files, so plans stay small and a lost executor never replays earlier rounds.  Each call
-    writes a fresh folder inside the job's own checkpoint area.
+    writes a fresh folder inside the job's own checkpoint area.  ``replaces`` names results of
+    earlier calls that nothing reads any more; their folders are deleted once the new one is written.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "cuts", uuid.uuid4().hex)
+    path = "/".join([checkpoint_dir(spark).rstrip("/"), "cuts", uuid.uuid4().hex])
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    for old in replaces:
+        release(old)
+    cut = spark.read.schema(df.schema).parquet(path)
+    cut._cut_folder = path
+    return cut
+
+
+def release(df) -> None:
+    """Delete the folder that ``cut_lineage`` wrote for ``df``; anything else is left alone."""
+    path = df.__dict__.pop("_cut_folder", None)
+    if path:
+        where = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
