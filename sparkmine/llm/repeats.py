@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ def string_hashes(b: np.ndarray, length: int) -> np.ndarray:
 
 
 def pack(x: np.ndarray) -> bytes:
-    """Numbers as eight planes of bytes; small numbers leave high planes of zeros, which compress away."""
-    return x.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers as eight planes of bytes, compressed; the high planes of small numbers take almost no space."""
+    return zstandard.compress(x.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def bucket_edges(bits: int, buckets: int) -> np.ndarray:
@@ -164,10 +165,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     result has been read; tables named ``text_blocks_*`` may be dropped after that.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * partitions  # a task sorts several buckets, one after another
     name = f"text_blocks_{uuid.uuid4().hex[:12]}"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    rows.mapInArrow(lambda batches: pack_blocks(batches, block_bytes), "block long, ids array<long>, sizes array<long>, data binary").write.option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(name)
+    rows.mapInArrow(lambda batches: pack_blocks(batches, block_bytes), "block long, ids array<long>, sizes array<long>, data binary").write.option("compression", "zstd").bucketBy(partitions, "block").saveAsTable(name)
     blocks = spark.table(name)
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 1
     # Names of covered strings only sift, so they're as short as keeps chance matches near one in a hundred.
