@@ -30,7 +30,7 @@ def _dist(x1, y1, x2, y2):
     return F.sqrt(F.pow(x1 - x2, 2) + F.pow(y1 - y2, 2))
 
 
-def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) -> DataFrame:
+def closest_point_pairs(points: DataFrame, group: str) -> DataFrame:
     """Closest pairs of distinct points per group.
 
     ``points`` has columns (group, x, y) with distinct (group, x, y) rows.  Returns
@@ -46,7 +46,7 @@ def closest_point_pairs(points: DataFrame, group: str, max_rounds: int = 60) ->
     cell0 = F.greatest(F.sqrt(F.col("w") * F.col("h") / F.col("n")), F.greatest("w", "h") / F.col("n"), F.lit(1e-12))
     pending = stats.select(group, cell0.alias("cell"))
     found = None
-    for _ in range(max_rounds):
+    while True:
         pts = points.join(pending, group)
         keyed = pts.select(group, "x", "y", "cell",
                            F.floor(F.col("x") / F.col("cell")).alias("cx"),

@@ -116,11 +116,13 @@ def anderson_darling(long: DataFrame, by: Sequence[str] = ("column",)) -> DataFr
     cells = long.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("c"))
     cells = prefix_sum_before(cells, "c", [F.col("value")], by, "r0").withColumn("r0", F.col("r0").cast("double"))
     j = cells.join(mom, by).filter(F.col("sd") > 0)
-    j = j.withColumn("z", normal_cdf_udf((F.col("value") - F.col("mean")) / F.col("sd")))
+    z = (F.col("value") - F.col("mean")) / F.col("sd")
+    j = j.withColumn("z", normal_cdf_udf(z)).withColumn("upper", normal_cdf_udf(-z))
     r0, c, n = F.col("r0"), F.col("c").cast("double"), F.col("n").cast("double")
     w_lo = F.pow(r0 + c, 2) - F.pow(r0, 2)
     w_hi = c * (2 * n + 1) - ((r0 + c) * (r0 + c + 1) - r0 * (r0 + 1))
-    term = w_lo * F.log(F.col("z")) + w_hi * F.log1p(-F.col("z"))
+    # The upper tail has its own column: 1 - z loses all digits for values far above the mean.
+    term = w_lo * F.log(F.col("z")) + w_hi * F.log(F.col("upper"))
     s = j.groupBy(*by).agg(F.sum(term).alias("_s"))
     out = mom.join(s, by, "left").withColumn("a2", F.when(F.col("sd") > 0, -F.col("n") - F.col("_s") / F.col("n")))
     adj = F.col("a2") * (1 + 0.75 / F.col("n") + 2.25 / F.pow(F.col("n"), 2))

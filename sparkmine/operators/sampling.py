@@ -120,7 +120,7 @@ def smote_rows(seeds: DataFrame, minority: DataFrame, count: int, id_col: str, k
     ordered = global_positions(seeds.withColumn("_u", hash_uniform(id_col, seed)), [F.col("_u"), F.col(id_col)], "_pos")
     ordered = ordered.join(avail.withColumnRenamed("query_id", id_col), id_col)
     syn = spark.range(1, count + 1).withColumnRenamed("id", "synthetic_no").withColumn(
-        "_pos", ((F.col("synthetic_no") - 1) % n_seeds + 1).cast("int"))
+        "_pos", (F.col("synthetic_no") - 1) % n_seeds + 1)
     syn = (syn.join(ordered.select("_pos", F.col(id_col).alias("seed_id"), F.col("features").alias("_sf"), "_kmax"), "_pos")
            .withColumn("rank", (F.floor(hash_uniform("synthetic_no", seed + 1) * F.col("_kmax")) + 1).cast("int"))
            .withColumn("u", hash_uniform("synthetic_no", seed + 2)))

@@ -382,14 +382,17 @@ SQL_CHECKS = [
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a stream, one pair per input folder so reruns resume, not mix."""
+    """Output and checkpoint folders of a stream, one pair per input folder so reruns resume, not mix.
+
+    They lie side by side: progress without its output, or the reverse, would lose or repeat records.
+    """
     import hashlib
     import os
 
-    from ..session import checkpoint_dir, output_root
+    from ..session import output_root
     key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return (os.path.join(output_root(spark), "streams", name, key),
-            os.path.join(checkpoint_dir(spark), "streams", name, key))
+    home = os.path.join(output_root(spark), "streams", name, key)
+    return os.path.join(home, "rows"), os.path.join(home, "progress")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

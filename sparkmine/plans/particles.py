@@ -237,7 +237,7 @@ def _chi2_rank(cells: DataFrame, level: str, keep: int) -> DataFrame:
     wr = Window.partitionBy("feature", level)
     wc = Window.partitionBy("feature", "class")
     wn = Window.partitionBy("feature")
-    e = F.sum("o").over(wr) * F.sum("o").over(wc) / F.sum("o").over(wn)
+    e = F.sum("o").over(wr).cast("double") * F.sum("o").over(wc) / F.sum("o").over(wn)
     full_levels = cells.select("feature", level).distinct()
     full_classes = cells.select("feature", "class").distinct()
     grid = (full_levels.join(full_classes, "feature").join(cells, ["feature", level, "class"], "left")
@@ -425,7 +425,7 @@ def random_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_particles(spark, data_dir).filter(F.col("role") == "tra")
     counts = smp.class_counts(train, "class")
     minority, majority = smp.minority_majority(counts)
-    target = int(round(0.5 * counts[majority]))
+    target = (counts[majority] + 1) // 2
     return smp.oversample(train, "event_id", "class", minority, counts[minority], target)
 
 
@@ -540,7 +540,7 @@ def smote_enn(spark: SparkSession, data_dir: str) -> DataFrame:
     train, counts, minority, majority = _train_classes(spark, data_dir)
     minor = train.filter(F.col("class") == minority).select("event_id", "features")
     syn = smp.smote_rows(minor, minor, counts[majority] - counts[minority], "event_id", 5)
-    top = train.agg(F.max("event_id")).first()[0]
+    top = read_particles(spark, data_dir).agg(F.max("event_id")).first()[0]
     union = (train.select(F.col("event_id").alias("row_id"), F.lit(False).alias("synthetic"), "class", "features")
              .unionByName(syn.select((F.col("synthetic_no") + F.lit(top)).alias("row_id"), F.lit(True).alias("synthetic"),
                                      F.lit(minority).cast("int").alias("class"), "features"))).transform(cut_lineage)
@@ -883,7 +883,7 @@ def imbalance_experiment(spark: SparkSession, data_dir: str, feature_selection:
     minority, majority = smp.minority_majority(counts)
     if balancing == "ros":
         keep = smp.oversample(keep, "event_id", "class", minority, counts[minority],
-                              int(round(0.5 * counts[majority]))).select("event_id", "class")
+                              (counts[majority] + 1) // 2).select("event_id", "class")
     elif balancing == "rus":
         keep = smp.undersample(keep, "event_id", "class", minority, majority, counts[minority],
                                counts[majority]).select("event_id", "class")

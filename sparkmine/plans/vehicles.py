@@ -537,6 +537,27 @@ def robust_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
     return mcd_distances(v.filter(ok), "car_id", NUMERIC)
 
 
+def expected_normal_distance(squared_norm: float, dims: int) -> float:
+    """Mean distance from a point to a standard normal vector.
+
+    sqrt(2) G((d + 1) / 2) / G(d / 2) 1F1(-1/2; d/2; -z) with z half the squared norm, rewritten as
+    exp(-z) 1F1((d + 1) / 2; d/2; z), whose terms are all positive.  Terms peak near z and vanish a dozen
+    times its square root away from there, so only those are summed, from their logarithms.
+    """
+    import math
+
+    import numpy as np
+    z, a, b = squared_norm / 2, (dims + 1) / 2, dims / 2
+    first = math.sqrt(2) * math.exp(math.lgamma(a) - math.lgamma(b))
+    if z == 0:
+        return first
+    width = 12 * math.sqrt(z) + 60
+    k = np.arange(max(0, math.floor(z - width)), math.ceil(z + width))
+    log_gamma = np.vectorize(math.lgamma)
+    terms = -z + k * math.log(z) - log_gamma(k + 1) + log_gamma(k + a) - math.lgamma(a) - log_gamma(k + b) + math.lgamma(b)
+    return first * float(np.exp(terms).sum())
+
+
 def energy_normality(spark: SparkSession, data_dir: str, block_rows: int = 20000) -> DataFrame:
     """Energy test statistic of multivariate normality (Szekely and Rizzo) for the complete numeric rows.
 
@@ -567,25 +588,9 @@ def energy_normality(spark: SparkSession, data_dir: str, block_rows: int = 20000
     nb = max(1, -(-n // block_rows))
     ga = math.exp(math.lgamma((p + 1) / 2) - math.lgamma(p / 2))
 
-    def kummer(a, b, z, terms=400):
-        s, t = 1.0, 1.0
-        for k in range(terms):
-            t *= (a + k) / (b + k) * z / (k + 1)
-            s += t
-            if abs(t) < 1e-16 * abs(s):
-                break
-        return s
-
     @F.pandas_udf(T.DoubleType())
     def expected_to_normal(arr: pd.Series) -> pd.Series:
-        out = []
-        for a in arr:
-            r2 = float(np.dot(a, a))
-            if r2 > 200:
-                out.append(math.sqrt(r2 + p - 1))
-            else:
-                out.append(math.sqrt(2) * ga * kummer(-0.5, p / 2, -r2 / 2))
-        return pd.Series(out)
+        return pd.Series([expected_normal_distance(float(np.dot(a, a)), p) for a in arr])
 
     schema = T.StructType([T.StructField("s", T.DoubleType())])
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import output_root
+from ..session import output_root, unique_name
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -16,21 +16,23 @@ def table_location(spark: SparkSession, name: str) -> str:
 def _register(spark: SparkSession, name: str, path: str) -> DataFrame:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return spark.read.parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the named Parquet table's contents with ``df`` and return a scan of it.
 
     Reading the stored table back cuts the lineage: later stages start from the
-    written files, so a lost executor never recomputes the upstream plan.
+    written files, so a lost executor never recomputes the upstream plan.  Every write has
+    a folder of its own: what was returned for other data, or by another job, stays as it was.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = table_location(spark, unique_name(name))
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     return _register(spark, name, path)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,11 +83,8 @@ def port_windows(spark: SparkSession, source: str, out: str, checkpoint: str, ma
     def process(batch: DataFrame, batch_id: int):
         sp = batch.sparkSession
         prev = None
-        try:
-            m = sp.read.parquet(marks).filter(F.col("batch_id") < batch_id).agg(F.max("max_end")).first()[0]
-            prev = m
-        except Exception:
-            prev = None
+        if batch_id > 0:
+            prev = sp.read.parquet(marks).filter(F.col("batch_id") < batch_id).agg(F.max("max_end")).first()[0]
         rows = batch.select("seq_no", "received_at", "session_end", "destination_port", "bytes")
         with_before = _prefix_max_before(rows, ["received_at", "seq_no"], "session_end", partitions)
         before = F.greatest(F.col("_before"), F.lit(prev).cast("timestamp")) if prev is not None else F.col("_before")
@@ -110,7 +108,9 @@ def port_windows(spark: SparkSession, source: str, out: str, checkpoint: str, ma
     q.awaitTermination()
     try:
         p = spark.read.parquet(parts)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "window_start timestamp, destination_port int, sessions bigint, bytes bigint")
     return (p.groupBy("window_start", "destination_port")
             .agg(F.sum("sessions").cast("bigint").alias("sessions"), F.sum("bytes").cast("bigint").alias("bytes")))

@@ -344,7 +344,7 @@ def test_random_resampling_counts(spark, d):
     counts = tr["class"].value_counts()
     minority, majority = counts.idxmin(), counts.idxmax()
     ros = pt.random_oversample(spark, d).toPandas()
-    assert (ros["class"] == minority).sum() == round(0.5 * counts[majority])
+    assert (ros["class"] == minority).sum() == int(0.5 * counts[majority] + 0.5)
     assert set(ros[ros["class"] == minority]["event_id"]) == set(tr[tr["class"] == minority]["event_id"])
     rus = pt.random_undersample(spark, d).toPandas()
     m, big = counts[minority], counts[majority]
