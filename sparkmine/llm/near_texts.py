@@ -97,7 +97,9 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
     """(doc_id, class_id): documents linked by equal texts or by similarity of ``least`` or more share the smallest id.
 
     Texts that agree on a band are candidates.  Each is compared with the first of its band, by exact bag
-    overlap; those that the first one doesn't hold are compared with one another.
+    overlap, which settles most.  Bands whose texts are still in several classes are then compared with four
+    of their texts at a time, until the pairs between classes are no more than the texts in bands (or a turn
+    finds no link); those pairs are all compared.  So a band of thousands costs no more than a few turns.
 
     Null and empty texts are equal to each other.  Texts without words only match equal texts.  Ids must not
     repeat.  An empty table gives no rows; other columns are ignored.
@@ -119,20 +121,39 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
     bags = cut_lineage(rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", "text").mapInArrow(_bags, "id long, bag binary"))
     checked = cut_lineage(_compare(firsts, bags))
 
-    # Jaccard distance obeys the triangle inequality: what is farther from the first than twice the allowed
-    # distance can't match anything that the first one holds.
-    reach = 2 * least - 1
-    left = met.join(checked, ["first", "id"]).where(F.col("similarity") < least).select("key", "first", "id", "similarity")
-    farthest = left.groupBy("key").agg(F.max("similarity").alias("nearest"))
-    rim = met.join(checked, ["first", "id"]).join(farthest, "key").where((F.col("similarity") >= least) & (F.col("nearest") >= reach) & (F.col("similarity") <= F.col("nearest") + 1 - least))
-    mates = left.select("key", "id", F.col("similarity").alias("s")).unionByName(rim.select("key", "id", F.col("similarity").alias("s")))
-    rest = left.alias("a").join(mates.alias("b"), "key").where(
-        (F.col("a.id") != F.col("b.id")) & (F.abs(F.col("a.similarity") - F.col("b.s")) <= 1 - least)).select(
-        F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("id")).distinct()
-    links = checked.unionByName(_compare(rest, bags)).where(F.col("similarity") >= least).select(F.col("first").alias("a"), F.col("id").alias("b"))
-
-    tied = graph.components(links, copies.select(F.col("id").alias("node")))
-    for done in (met, bags, checked):  # components() has read the links
+    ids = cut_lineage(copies.select(F.col("id").alias("node")))
+    links = checked.where(F.col("similarity") >= least).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    # The first of a band has similarity 1 to itself.
+    near_first = met.join(checked.select("first", "id", "similarity"), ["first", "id"], "left").select("key", "id", F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+    near_first = cut_lineage(near_first)
+    most, turn, before = near_first.count(), 0, None
+    while True:
+        tied = cut_lineage(graph.components(links, ids))
+        grouped = near_first.join(tied.withColumnRenamed("node", "id"), "id")
+        sizes = grouped.groupBy("key", "component").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(
+            F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(2))).alias("within")).where("n * n > within")
+        left = sizes.agg(F.coalesce(F.sum((F.pow("n", F.lit(2)) - F.col("within")) / 2), F.lit(0.0))).first()[0]
+        if left == 0:
+            break
+        split = grouped.join(sizes.select("key"), "key")
+        few = left <= most or left == before
+        if few:
+            chosen = split
+        else:
+            turn += 1
+            draws = [F.min_by(F.struct("id", "similarity", "component"), F.xxhash64("id", F.lit(turn), F.lit(k))).alias(f"r{k}") for k in range(4)]
+            chosen = split.groupBy("key").agg(*draws).select("key", F.explode(F.array_distinct(F.array("r0", "r1", "r2", "r3"))).alias("r")).select("key", "r.*")
+        # Jaccard distance obeys the triangle inequality: texts whose distances to the first differ too much can't match.
+        pairs = split.alias("a").join(chosen.alias("b"), "key").where(
+            (F.col("a.component") != F.col("b.component")) & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9)).select(
+            F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("id")).distinct()
+        found = _compare(pairs, bags).where(F.col("similarity") >= least).select(F.col("first").alias("a"), F.col("id").alias("b"))
+        links, before = cut_lineage(links.unionByName(found)), left
+        if few:
+            tied = graph.components(links, ids)
+            break
+
+    for done in (met, bags, checked, near_first):  # components() has read the links
         release(done)
     classes = copies.select("digest", "id").join(tied.withColumnRenamed("node", "id"), "id").select("digest", F.col("component").alias("class_id"))
     return signed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")

@@ -87,7 +87,7 @@ def grade(docs: DataFrame, model: GradeModel, doc_id: str = "doc_id", text: str
         for batch in batches:
             texts = [t.as_buffer() if t.is_valid else None for t in batch.column(1).cast(pa.binary())]
             s = np.array([m.weights[at] @ value if t else -np.inf for t in texts for at, value in [features(bytes(t or b""))]], np.float64)
-            p = m.at_least(np.nan_to_num(s, neginf=-1e9))
+            p = m.at_least(np.nan_to_num(s, neginf=0)) * np.isfinite(s)[:, None]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p.sum(axis=1)), pa.array(list(p), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "at_least"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
