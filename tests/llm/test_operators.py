@@ -167,7 +167,7 @@ def test_fingerprints_follow_edits_and_successors(spark):
         assert r.n_chars == len(t) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert r.fingerprint == fingerprints.fingerprint(t) and r.edited_fingerprint == fingerprints.fingerprint(edited)
     assert got.fingerprint[0] == got.fingerprint[42] and 0.5 < got.near_edited[0] < 1 and got.near_next[0] < 0.1
-    assert fingerprints.edit_trial(docs.limit(0)).count() == 0 and fingerprints.edit_trial(docs.limit(1)).count() == 1
+    assert fingerprints.edit_trial(docs.limit(0)).count() == 0 and fingerprints.edit_trial(docs.where("doc_id = 0")).count() == 1
 
 
 def test_urls_by_rules_and_links(spark):
