@@ -98,8 +98,8 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
 
     Texts that agree on a band are candidates.  Each is compared with the first of its band, by exact bag
     overlap, which settles most.  Bands whose texts are still in several classes are then compared with four
-    of their texts at a time, until the pairs between classes are no more than the texts in bands (or a turn
-    finds no link); those pairs are all compared.  So a band of thousands costs no more than a few turns.
+    of their texts at a time, as long as that halves the pairs between classes and they outnumber the texts in
+    bands; then the pairs left are all compared.  So a band of thousands of copies costs no more than a few turns.
 
     Null and empty texts are equal to each other.  Texts without words only match equal texts.  Ids must not
     repeat.  An empty table gives no rows; other columns are ignored.
@@ -136,7 +136,7 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
         if left == 0:
             break
         split = grouped.join(sizes.select("key"), "key")
-        few = left <= most or left == before
+        few = left <= most or before is not None and left > before / 2
         if few:
             chosen = split
         else:
