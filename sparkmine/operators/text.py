@@ -14,8 +14,8 @@ def vocabulary(docs: DataFrame, id_col: str, tokens: str = "tokens") -> DataFram
     count descending then term — numbered without a single-partition window."""
     occ = docs.select(id_col, F.explode(tokens).alias("term"))
     per = occ.groupBy("term").agg(F.count(F.lit(1)).alias("count"), F.count_distinct(id_col).alias("docs"))
-    return global_positions(per, [F.col("count").desc(), F.col("term")], "term_id").select("term", "count", "docs",
-                                                                                           "term_id")
+    ranked = global_positions(per, [F.col("count").desc(), F.col("term")], "term_id")
+    return ranked.select("term", "count", "docs", F.col("term_id").cast("int"))
 
 
 def to_sequences(docs: DataFrame, id_col: str, vocab: DataFrame, length: int, tokens: str = "tokens") -> DataFrame:

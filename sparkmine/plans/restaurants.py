@@ -55,7 +55,7 @@ def street_counts_grade_a_ranked(spark: SparkSession, data_dir: str) -> DataFram
     stored = replace_table(street_counts_grade_a(spark, data_dir), "street_counts_grade_a")
     order = [F.col("restaurants").desc(), F.col("street").asc_nulls_last()]
     ranked = rel.global_positions(stored, order, "position")
-    return ranked.select("position", "street", "restaurants").orderBy("position")
+    return ranked.select(F.col("position").cast("int"), "street", "restaurants").orderBy("position")
 
 
 STREET_COUNTS_GRADE_A_RANKED_SQL = """
