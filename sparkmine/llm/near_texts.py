@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from sparkmine.session import cut_lineage, release
 WORDS = 5
 #: Bands of places that must agree as a whole.  Pairs of similarity 0.8 are missed once in 20,000 times.
 BANDS, ROWS = 25, 5
+#: Texts are signed together until they have about this many bytes.
+SIGNED_BYTES = 2_000_000
 
 words = re.compile(r"\w+").findall
 
@@ -33,25 +36,37 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct five-word shingles of a text and how often each occurs.  Shorter texts are one shingle."""
-    found = words(text.lower())
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, int)
-    h = pd.util.hash_array(np.array(found, object), categorize=False)
-    n = min(WORDS, len(h))
-    joined = np.full(len(h) - n + 1, n, np.uint64)
-    for k in range(n):
-        joined = mix(joined * np.uint64(31) + h[k : len(h) - n + 1 + k])
-    return np.unique(joined, return_counts=True)
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct five-word shingles of some texts: the place of the text, the hash, and how often it occurs there.
 
-
-def signature(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Earliest arrival at each of BANDS * ROWS places."""
-    best = np.full(BANDS * ROWS, np.inf)
+    Texts of fewer words are one shingle, those without words none.
+    """
+    found = [words(t.lower()) for t in texts]
+    sizes = np.array([len(f) for f in found], int)
+    if not sizes.sum():
+        return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int)
+    h = pd.util.hash_array(np.array([w for f in found for w in f], object))
+    width = np.minimum(sizes, WORDS)
+    owner = np.repeat(np.arange(len(texts)), sizes - width + (sizes > 0))
+    edges = np.concatenate([[0], np.cumsum(sizes - width + (sizes > 0))])
+    at = np.arange(len(owner)) + (np.cumsum(sizes) - sizes - edges[:-1])[owner]
+    n = width[owner]
+    joined = n.astype(np.uint64)
+    for k in range(WORDS):
+        joined = np.where(k < n, mix(joined * np.uint64(31) + h[np.minimum(at + k, len(h) - 1)]), joined)
+    for i, j in zip(edges, edges[1:], strict=False):
+        joined[i:j].sort()
+    first = np.flatnonzero((np.diff(joined, prepend=~joined[:1]) != 0) | (np.diff(owner, prepend=-1) != 0))
+    return owner[first], joined[first], np.diff(first, append=len(joined))
+
+
+def signatures(texts: int, owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text the earliest arrival at each of BANDS * ROWS places.  ``owner`` rises."""
+    best = np.full((texts, BANDS * ROWS), np.inf)
+    last = np.full(texts, np.inf)
     levels = np.ceil(np.log2(counts)).astype(int) + 1
     level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels)
-    seed, count = np.repeat(hashes, levels), np.repeat(counts, levels)
+    owner, seed, count = np.repeat(owner, levels), np.repeat(hashes, levels), np.repeat(counts, levels)
     start = np.where(level == 0, 0, 2.0 ** (level - 1))
     length = np.where(level == 0, 1, start)
     seed = mix(seed + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -60,116 +75,113 @@ def signature(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         point += 1
         draw = mix(seed + np.uint64(point * 0xD1342543DE82EF95 % 2**64))
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 1) / 2.0**53) / length
-        live = time < best.max()
-        seed, time, start, length, count = seed[live], time[live], start[live], length[live], count[live]
+        live = time < last[owner]
+        owner, seed, time, start, length, count = owner[live], seed[live], time[live], start[live], length[live], count[live]
         where = mix(draw[live])
         inside = start + (where >> np.uint64(32)).astype(float) / 2.0**32 * length < count
-        np.minimum.at(best, ((where & np.uint64(0xFFFFFFFF)) % np.uint64(len(best))).astype(int)[inside], time[inside])
+        place = ((where & np.uint64(0xFFFFFFFF)) % np.uint64(BANDS * ROWS)).astype(int)
+        np.minimum.at(best.reshape(-1), (owner * BANDS * ROWS + place)[inside], time[inside])
+        open_texts = owner[np.diff(owner, prepend=-1) != 0]
+        last[open_texts] = best[open_texts].max(axis=1)
     return best
 
 
-def band_keys(text: str | None) -> np.ndarray:
-    """One key for each band; a text without words has none."""
-    hashes, counts = shingles(text or "")
-    if not len(hashes):
-        return np.zeros(0, np.int64)
-    places = mix(signature(hashes, counts).view(np.uint64)).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
+def band_keys(texts: list[str]) -> list[np.ndarray]:
+    """One key for each band of each text; a text without words has none."""
+    owner, hashes, counts = shingles(texts)
+    places = mix(signatures(len(texts), owner, hashes, counts).view(np.uint64)).reshape(len(texts), BANDS, ROWS)
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
     for k in range(ROWS):
-        key = mix(key * np.uint64(31) + places[:, k])
-    return key.view(np.int64)
+        key = mix(key * np.uint64(31) + places[:, :, k])
+    some = np.bincount(owner, minlength=len(texts)) > 0
+    return [k if s else k[:0] for k, s in zip(key.view(np.int64), some, strict=True)]
 
 
-def bag(text: str) -> bytes:
+def bag(text: str) -> np.ndarray:
     """Sorted hashes of (shingle, occurrence): the overlap of two such sets is the overlap of the bags."""
-    hashes, counts = shingles(text)
+    _, hashes, counts = shingles([text])
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.sort(mix(np.repeat(hashes, counts) + nth.astype(np.uint64))).tobytes()
+    return np.sort(mix(np.repeat(hashes, counts) + nth.astype(np.uint64))).view(np.int64)
 
 
-def similarity(a: bytes, b: bytes) -> float:
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    common = len(np.intersect1d(x, y, assume_unique=True))
-    return common / max(1, len(x) + len(y) - common)
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return common / max(1, len(both) - common)
 
 
 def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class_id): documents linked by equal texts or by similarity of ``least`` or more share the smallest id.
 
-    Texts that agree on a band are candidates.  Each is compared with the first of its band, by exact bag
-    overlap, which settles most.  Bands whose texts are still in several classes are then compared with four
-    of their texts at a time, as long as that halves the pairs between classes and they outnumber the texts in
-    bands; then the pairs left are all compared.  So a band of thousands of copies costs no more than a few turns.
+    Texts that agree on a band are candidates.  Shingles that no other candidate has bound the overlap that a
+    text can reach, which rules out most texts without a comparison.  The others are compared with the most
+    typical text of each of their bands, the one with the fewest shingles of its own; that joins most copies.
+    Then every pair that is still in two classes and within the bound is compared, once.
 
     Null and empty texts are equal to each other.  Texts without words only match equal texts.  Ids must not
     repeat.  An empty table gives no rows; other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([band_keys(t.as_py()) for t in b.column(2)], pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
-
-    signed = cut_lineage(rows.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(sign, "doc_id long, digest binary, keys array<long>"))
+    signed = cut_lineage(rows.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(_sign, "doc_id long, digest binary, keys array<long>"))
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    entries = copies.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = cut_lineage(entries.join(shared.select("key", "first"), "key"))
-    firsts = met.where("id <> first").select("first", "id").distinct()
-
-    wanted = met.select("id").distinct()
-    bags = cut_lineage(rows.join(wanted, rows["doc_id"] == wanted["id"]).select("id", "text").mapInArrow(_bags, "id long, bag binary"))
-    checked = cut_lineage(_compare(firsts, bags))
-
-    ids = cut_lineage(copies.select(F.col("id").alias("node")))
-    links = checked.where(F.col("similarity") >= least).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    # The first of a band has similarity 1 to itself.
-    near_first = met.join(checked.select("first", "id", "similarity"), ["first", "id"], "left").select("key", "id", F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
-    near_first = cut_lineage(near_first)
-    most, turn, before = near_first.count(), 0, None
-    while True:
-        tied = cut_lineage(graph.components(links, ids))
-        grouped = near_first.join(tied.withColumnRenamed("node", "id"), "id")
-        sizes = grouped.groupBy("key", "component").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(
-            F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(2))).alias("within")).where("n * n > within")
-        left = sizes.agg(F.coalesce(F.sum((F.pow("n", F.lit(2)) - F.col("within")) / 2), F.lit(0.0))).first()[0]
-        if left == 0:
-            break
-        split = grouped.join(sizes.select("key"), "key")
-        few = left <= most or before is not None and left > before / 2
-        if few:
-            chosen = split
-        else:
-            turn += 1
-            draws = [F.min_by(F.struct("id", "similarity", "component"), F.xxhash64("id", F.lit(turn), F.lit(k))).alias(f"r{k}") for k in range(4)]
-            chosen = split.groupBy("key").agg(*draws).select("key", F.explode(F.array_distinct(F.array("r0", "r1", "r2", "r3"))).alias("r")).select("key", "r.*")
-        # Jaccard distance obeys the triangle inequality: texts whose distances to the first differ too much can't match.
-        pairs = split.alias("a").join(chosen.alias("b"), "key").where(
-            (F.col("a.component") != F.col("b.component")) & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9)).select(
-            F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("id")).distinct()
-        found = _compare(pairs, bags).where(F.col("similarity") >= least).select(F.col("first").alias("a"), F.col("id").alias("b"))
-        links, before = cut_lineage(links.unionByName(found)), left
-        if few:
-            tied = graph.components(links, ids)
-            break
-
-    for done in (met, bags, checked, near_first):  # components() has read the links
+    entries = copies.select("id", "keys", F.explode("keys").alias("key"))
+    met = entries.select("id", "key").join(entries.groupBy("key").count().where("count > 1"), "key").select("id").distinct()
+    bags = cut_lineage(rows.join(met, rows["doc_id"] == met["id"]).select("id", "text").mapInArrow(_bags, "id long, bag array<long>"))
+
+    alone = bags.select("id", F.explode("bag").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    common = F.col("size") - F.coalesce("alone", F.lit(0))
+    able = bags.select("id", F.size("bag").alias("size")).join(alone, "id", "left").select("id", "size", common.alias("common")).where(F.col("common") >= least * F.col("size") - 1e-6)
+    bands = cut_lineage(entries.join(able, "id"))
+
+    typical = bands.groupBy("key").agg(F.max_by("id", F.struct(F.col("common") / F.col("size"), "id")).alias("typical"))
+    pairs = bands.join(typical, "key").where("id <> typical").select(F.least("id", "typical").alias("first"), F.greatest("id", "typical").alias("id")).distinct()
+    ids = bands.select(F.col("id").alias("node")).distinct()
+    tied = cut_lineage(graph.components(_links(pairs, bags, least), ids))
+
+    grouped = bands.join(tied.withColumnRenamed("node", "id"), "id")
+    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rest = cut_lineage(grouped.join(split.select("key"), "key"))
+    a, b = rest.alias("a"), rest.alias("b")
+    reach = (1 + least) * F.least("a.common", "b.common") >= least * (F.col("a.size") + F.col("b.size")) - 1e-6
+    # A pair counts in the first band that both texts agree on.
+    pairs = a.join(b, "key").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & reach
+                                   & (F.array_intersect("a.keys", "b.keys")[0] == F.col("key"))).select(F.col("a.id").alias("first"), F.col("b.id").alias("id"))
+    stars = tied.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    tied = graph.components(stars.unionByName(_links(pairs, bags, least)), ids)
+    for done in (bags, rest):  # components() has read the links
         release(done)
-    classes = copies.select("digest", "id").join(tied.withColumnRenamed("node", "id"), "id").select("digest", F.col("component").alias("class_id"))
+
+    classes = copies.select("digest", "id").join(tied.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
 
 
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy()
+        turn = np.cumsum(sizes, dtype=np.int64) // SIGNED_BYTES
+        edges = [*np.flatnonzero(np.diff(turn, prepend=-1)).tolist(), len(turn)]
+        for i, j in zip(edges, edges[1:], strict=False):
+            part = batch.slice(i, j - i)
+            keys = pa.array(band_keys(part.column(2).to_pylist()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), keys], ["doc_id", "digest", "keys"])
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        yield pa.RecordBatch.from_arrays([b.column(0), pa.array([bag(t.as_py()) for t in b.column(1)], pa.binary())], ["id", "bag"])
+        yield pa.RecordBatch.from_arrays([b.column(0), pa.array([bag(t.as_py()) for t in b.column(1)], pa.list_(pa.int64()))], ["id", "bag"])
+
 
+def _links(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """(a, b): those of the pairs (first, id) whose bags have a similarity of ``least`` or more."""
+    def lists(column: pa.ListArray) -> list[np.ndarray]:
+        at = column.offsets.to_numpy()
+        return np.split(column.values.to_numpy()[: at[-1]], at[:-1])[1:]
 
-def _compare(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """(first, id, similarity) of each pair of ids, from their bags."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [similarity(x.as_py(), y.as_py()) for x, y in zip(b.column(2), b.column(3), strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.float64())], ["first", "id", "similarity"])
+            near = pa.array([similarity(x, y) >= least for x, y in zip(lists(b.column(2)), lists(b.column(3)), strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([b.column(0).filter(near), b.column(1).filter(near)], ["a", "b"])
 
     both = pairs.join(bags, "id").join(bags.select(F.col("id").alias("first"), F.col("bag").alias("other")), "first")
-    return both.select("first", "id", "bag", "other").mapInArrow(run, "first long, id long, similarity double")
+    return both.select("first", "id", "bag", "other").mapInArrow(run, "a long, b long")

@@ -79,7 +79,8 @@ def test_signatures_estimate_weighted_jaccard_without_bias():
     a = rng.integers(1, 20, 300)
     b = np.where(rng.random(300) < 0.4, rng.integers(1, 20, 300), a)
     h = rng.integers(0, 2**63, 300).astype(np.uint64)
-    agree = [(near_texts.signature(near_texts.mix(h + np.uint64(i)), a) == near_texts.signature(near_texts.mix(h + np.uint64(i)), b)).mean() for i in range(60)]
+    one = np.zeros(300, int)
+    agree = [(near_texts.signatures(1, one, near_texts.mix(h + np.uint64(i)), a) == near_texts.signatures(1, one, near_texts.mix(h + np.uint64(i)), b)).mean() for i in range(60)]
     assert abs(np.mean(agree) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.02
 
 
