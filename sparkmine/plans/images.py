@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import hash_uniform
 from ..operators import images as im
+from ..operators.relational import global_positions
 from ..sources.sinks import replace_table
 from ..sources.tables import load
 from ..session import cut_lineage
@@ -24,23 +25,29 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "image_files")
 
 
-NAME_RE = r"^([+-]?[0-9]+(?:\.[0-9]+)?)_([+-]?[0-9]+(?:\.[0-9]+)?)_([0-9]+)\.([A-Za-z0-9]+)$"
+#: Each part of a file name like latitude_longitude_number.extension is found without the others.
+LATITUDE = r"^([+-]?[0-9]+(?:\.[0-9]+)?)_"
+LONGITUDE = r"^[^_]*_([+-]?[0-9]+(?:\.[0-9]+)?)(?:_|\.[A-Za-z]|$)"
+NUMBER = r"^[^_]*_[^_]*_([0-9]+)(?:\.|$)"
+EXTENSION = r"\.([A-Za-z0-9]+)$"
 
 
 def parse_catalogue(files: DataFrame) -> DataFrame:
-    """Split, class, coordinates, number and extension parsed from 'split/class/lat_lon_number.ext' paths."""
+    """Split, class, coordinates, number and extension parsed from 'split/class/lat_lon_number.ext' paths.
+
+    A part that does not parse is null; the others keep their values.
+    """
     parts = F.split("path", "/")
     name = F.element_at(parts, -1)
 
-    def grp(i):
-        v = F.regexp_extract(name, NAME_RE, i)
-        return F.when(v != "", v)
+    def part(pattern):
+        return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
 
     return files.select(
-        "image_id", F.when(F.size(parts) >= 3, parts[0]).alias("split"),
+        "image_id", F.when(F.size(parts) >= 2, parts[0]).alias("split"),
         F.when(F.size(parts) >= 3, parts[1]).alias("class"),
-        grp(1).cast("double").alias("latitude"), grp(2).cast("double").alias("longitude"),
-        grp(3).cast("int").alias("number"), F.lower(grp(4)).alias("extension"))
+        part(LATITUDE).cast("double").alias("latitude"), part(LONGITUDE).cast("double").alias("longitude"),
+        part(NUMBER).try_cast("int").alias("number"), F.lower(part(EXTENSION)).alias("extension"))
 
 
 def catalogue_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +56,12 @@ def catalogue_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOGUE_PARSE_SQL = f"""
-SELECT image_id, CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[1] END AS split,
+SELECT image_id, CASE WHEN len(string_split(path, '/')) >= 2 THEN string_split(path, '/')[1] END AS split,
   CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[2] END AS class,
-  CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{NAME_RE}', 1), '') AS DOUBLE) AS latitude,
-  CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{NAME_RE}', 2), '') AS DOUBLE) AS longitude,
-  CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{NAME_RE}', 3), '') AS INTEGER) AS number,
-  lower(nullif(regexp_extract(string_split(path, '/')[-1], '{NAME_RE}', 4), '')) AS extension
+  CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{LATITUDE}', 1), '') AS DOUBLE) AS latitude,
+  CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{LONGITUDE}', 1), '') AS DOUBLE) AS longitude,
+  TRY_CAST(nullif(regexp_extract(string_split(path, '/')[-1], '{NUMBER}', 1), '') AS INTEGER) AS number,
+  lower(nullif(regexp_extract(string_split(path, '/')[-1], '{EXTENSION}', 1), '')) AS extension
 FROM image_files
 """
 
@@ -219,17 +226,26 @@ def augment(spark: SparkSession, data_dir: str, pad: int = 4) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("smallint").alias(c) for c in ("r", "g", "b")])
 
 
+def pair_in_turn(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pair the ids of two one-column tables in their order; the shorter one starts again until the longer ends."""
+    (left,), (right,) = a.columns, b.columns
+    na, nb = a.count(), b.count()
+    if not na or not nb:
+        return a.join(b, F.lit(False))
+    turns = a.sparkSession.range(1, max(na, nb) + 1).select(((F.col("id") - 1) % na + 1).alias("ka"), ((F.col("id") - 1) % nb + 1).alias("kb"))
+    return (turns.join(global_positions(a, [F.col(left)], "ka"), "ka")
+            .join(global_positions(b, [F.col(right)], "kb"), "kb").select(left, right))
+
+
 def composite(spark: SparkSession, data_dir: str, dy: int = 0, dx: int = 0) -> DataFrame:
-    """Chroma-key overlay: each pedestrian crop laid over a background crop (paired in id order), pixels of
+    """Chroma-key overlay: each pedestrian crop laid over a background crop (paired in id order, the rarer kind reused in turn), pixels of
     the foreground whose colour is close to pure green (hue 35-85, saturation and value at least 60) treated
     as transparent, the foreground shifted by (dy, dx)."""
     px = read_pixels(spark, data_dir)
     cat = parse_catalogue(read_files(spark, data_dir))
     fg_ids = cat.filter(F.col("class") == "pedestrian").select(F.col("image_id").alias("fg_id"))
     bg_ids = cat.filter(F.col("class") == "background").select(F.col("image_id").alias("bg_id"))
-    from ..operators.relational import global_positions
-    pairs = (global_positions(fg_ids, [F.col("fg_id")], "k")
-             .join(global_positions(bg_ids, [F.col("bg_id")], "k"), "k"))
+    pairs = pair_in_turn(fg_ids, bg_ids)
     key = im.hsv(px).withColumn("keyed", F.col("hue").between(35, 85) & (F.col("saturation") >= 60) & (F.col("value") >= 60))
     fg = key.select(F.col("image_id").alias("fg_id"), (F.col("y") + dy).alias("y"), (F.col("x") + dx).alias("x"),
                     F.col("r").alias("fr"), F.col("g").alias("fgc"), F.col("b").alias("fb"), "keyed")

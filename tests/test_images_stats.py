@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions import distributions as D
 from sparkmine.operators import images as im
 from sparkmine.operators import profile as prof
+from sparkmine.plans import images as jobs
 
 
 def _image(spark, h=24, w=16, seed=0):
@@ -113,3 +114,21 @@ def test_ols_matches_lstsq(spark):
     assert np.allclose(fit["beta"], beta)
     resid = y - X @ beta
     assert fit["sigma"] == pytest.approx(np.sqrt(resid @ resid / 77))
+
+
+def test_catalogue_parts_parse_by_themselves(spark):
+    paths = ["train/pedestrian/40.5_-73.25_12.PNG", "test/background/north_-73.25_12.png", "test/background/40.5_west_12.png",
+             "test/background/40.5_-73.25_x.png", "train/background/40.5_-73.25_99999999999.png", "train/40.5_-73.25_7", None]
+    got = jobs.parse_catalogue(spark.createDataFrame(list(enumerate(paths)), "image_id long, path string")).orderBy("image_id").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        ("train", "pedestrian", 40.5, -73.25, 12, "png"), ("test", "background", None, -73.25, 12, "png"),
+        ("test", "background", 40.5, None, 12, "png"), ("test", "background", 40.5, -73.25, None, "png"),
+        ("train", "background", 40.5, -73.25, None, "png"), ("train", None, 40.5, -73.25, 7, None), (None,) * 6]
+
+
+@pytest.mark.parametrize("few, many", [(2, 5), (3, 3), (0, 2)])
+def test_pairs_use_every_crop(spark, few, many):
+    a, b = (spark.range(n).select((F.col("id") * 10).alias(name)) for n, name in ((few, "a"), (many, "b")))
+    expected = [(k % few * 10, k * 10) for k in range(many)] if few else []
+    assert sorted(map(tuple, jobs.pair_in_turn(a, b).collect()), key=lambda r: r[1]) == expected
+    assert sorted(map(tuple, jobs.pair_in_turn(b, a).collect())) == [(y, x) for x, y in expected]
