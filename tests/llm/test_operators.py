@@ -117,6 +117,22 @@ def test_near_vectors_link_like_brute_force(spark):
     assert near_vectors.near_vectors(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.33, 0.6])
+def test_near_vectors_find_the_links_of_a_dense_group(spark, share):
+    own = np.random.default_rng(8)
+    v = own.normal(size=(3000, 64))
+    dense = int(share * len(v))
+    v[:dense] = own.normal(size=64) + own.normal(size=(dense, 64)) * 0.14
+    v[dense:dense + 200] = v[-200:] + own.normal(size=(200, 64)) * 0.15
+    docs = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors.near_vectors(docs).toPandas().set_index("vec_id").sort_index()
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (u @ u.T >= 0.98).sum(axis=1) - 1
+    assert 0.2 * dense < links[:dense].mean() < 0.8 * dense and links[dense:].sum() > 200
+    assert got.n_links[:dense].tolist() == links[:dense].tolist()
+    assert got.n_links[dense:].sum() >= 0.99 * links[dense:].sum()
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"one": "abcdefgh", "two": "efghijkl", "three": "éèàçôûïa"}
     make = lambda k, s: " ".join("".join(np.random.default_rng(s * 100 + j).choice(list(letters[k]), 5)) for j in range(60))
