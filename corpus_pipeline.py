@@ -1,7 +1,8 @@
 """Prepare a training corpus: drop poor texts, near copies and repeated passages, mix the sources, tokenize.
 
 ``run(spark, data_dir)`` applies STAGES to the documents table.  Each stage is written and read again before
-the next one starts, so a lost executor never repeats finished stages.
+the next one starts, so a lost executor never repeats finished stages.  The tokens come in the order of the
+mixture, and writing them keeps it; after reading them again, sort by (slot, doc_id).
 """
 
 from __future__ import annotations
@@ -32,16 +33,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return others.join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def in_mixture(docs: DataFrame) -> DataFrame:
+    """Every document with its ``slot`` in the mixture, in that order.  Slots depend only on ids and sources."""
+    slots = cut_lineage(mixing.mix_sources(docs, mixing.smoothed_weights(docs)).select("doc_id", "slot"))
+    return docs.join(slots, "doc_id").orderBy("slot", "doc_id")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, in the order of the mixture: readers that take rows or files in order see each source at its weight."""
-    slots = cut_lineage(mixing.mix_sources(docs, mixing.smoothed_weights(docs)).select("doc_id", "slot"))
-    return docs.join(slots, "doc_id").orderBy("slot", "doc_id").select(docs.columns)
+    return in_mixture(docs).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids): the token ids of every text, checked by decoding them."""
-    tokens = byte_bpe.tokenize(docs, queries.multilingual_ranks(spark))
-    return tokens.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """(slot, doc_id, n_tokens, ids, decoded_sha256): the token ids of every text, in the order of the mixture.
+
+    Spark doesn't read files in order, so the slots are worked out again here.  Texts are sorted before they are
+    encoded, as a sort reads its input twice.
+    """
+    placed = in_mixture(docs).select(F.struct("slot", "doc_id").alias("place"), "text")
+    tokens = byte_bpe.tokenize(placed, queries.multilingual_ranks(spark), doc_id="place")
+    return tokens.select("doc_id.slot", "doc_id.doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -55,6 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = queries.table(spark, data_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = cut_lineage(stage(spark, docs, data_dir))
-    return docs
+    # Reading the last result again would lose its order.
+    return STAGES[-1][1](spark, docs, data_dir)

@@ -1,6 +1,9 @@
 """The corpus pipeline on the smallest tables."""
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
+from sparkmine.llm import mixing
 from sparkmine.llm.queries import table
 from sparkmine.session import cut_lineage
 
@@ -16,3 +19,13 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert left[0] > left[1] > left[2] == left[3] == left[4] > 0
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert tokens.count() == left[-1] and tokens.where("octet_length(ids) <> 4 * n_tokens").isEmpty()
+
+
+def test_written_tokens_follow_the_mixture(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    corpus_pipeline.run(spark, small).write.parquet(str(tmp_path / "tokens"))
+    files = sorted((tmp_path / "tokens").glob("part-*.parquet"))
+    got = [(r["slot"], r["doc_id"]) for f in files for r in pq.ParquetFile(f).read(["slot", "doc_id"]).to_pylist()]
+    docs = table(spark, small, "documents")
+    mixed = mixing.mix_sources(docs, mixing.smoothed_weights(docs))
+    assert got == sorted((r.slot, r.doc_id) for r in mixed.collect()) and len(got) == docs.count()
