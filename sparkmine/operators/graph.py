@@ -9,11 +9,12 @@ lost executor never replays earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..session import cut_lineage
+from .relational import global_positions
 
 
 def simple_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -101,6 +102,11 @@ def bfs(adj: DataFrame, sources: DataFrame, max_depth: int | None = None) -> Dat
     return visited
 
 
+def source_batches(all_nodes: DataFrame, batch: int) -> DataFrame:
+    """(node, _b): nodes in the order of their ids, ``batch`` of them to each number from 0.  No task numbers them all."""
+    return global_positions(all_nodes.select("node"), [F.col("node")]).select("node", F.floor((F.col("position") - 1) / batch).alias("_b"))
+
+
 def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None,
                 batch_rows: int = 20_000_000) -> DataFrame:
     """Unnormalised shortest-path betweenness (Brandes), with sources processed in batches.
@@ -115,7 +121,7 @@ def betweenness(adj: DataFrame, all_nodes: DataFrame, batch: int | None = None,
     checkpoint_dir(spark)
     n = all_nodes.count()
     batch = batch or max(1, int(batch_rows // max(1, n)))
-    ranked = all_nodes.withColumn("_b", F.floor((F.row_number().over(Window.orderBy("node")) - 1) / batch))
+    ranked = source_batches(all_nodes, batch).transform(cut_lineage)
     n_batches = -(-n // batch)
     adj = adj.transform(cut_lineage)
     total = None

@@ -72,6 +72,17 @@ def test_bfs_distances(spark, graph):
         assert mine == want
 
 
+def test_source_batches_are_numbered_by_many_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join small partitions
+    try:
+        got = gr.source_batches(spark.range(1000).select((F.col("id") * 3).alias("node")), 70).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got.sort_values("node")["_b"].tolist() == [i // 70 for i in range(1000)]
+    assert got.task.nunique() > 1 and got.groupby("task").size().max() < 500
+
+
 def test_betweenness_matches_brandes(graph):
     _, edges, nodes = graph
     got = dict(gr.betweenness(gr.adjacency(edges), nodes, batch=4).toPandas().values)
