@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import byte_bpe, decontaminate, fingerprints, language, mixing, near_texts, near_vectors, quality, repeats, toxicity, url_filter
+from sparkmine.llm import byte_bpe, collocations, decontaminate, fingerprints, language, mixing, near_texts, near_vectors, quality, repeats, toxicity, url_filter
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -95,3 +95,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items, with a digest of the items' ids."""
     found = decontaminate.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best, for every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
