@@ -103,5 +103,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
     listed = alike.groupBy("same").agg(F.min("row").alias("row")).join(pairs, "row").join(windows.select("window", "item_id"), "window").groupBy("same").agg(
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     none = F.array().cast("array<string>")
-    return found.where("head").select("row", "doc_id", "n_words").join(hits, "row", "left").join(alike, "row", "left").join(listed, "same", "left").select(
+    named = alike.join(listed, "same").select("row", "items")
+    return found.where("head").select("row", "doc_id", "n_words").join(hits, "row", "left").join(named, "row", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"))
