@@ -1,97 +1,204 @@
-"""Exact k-nearest-neighbour join between two tables of feature vectors.
+"""k-nearest-neighbour joins between two tables of feature vectors, exact or approximate.
 
-Both sides are hashed into blocks of bounded size.  Every (query block, train block)
-pair meets in one cogroup task, which computes the block's distance matrix with NumPy
-in slices and keeps only each query row's local top k (plus ties when asked).  A final
-window over each query row's candidates — at most k per train block — picks the global
-top k.  No task ever holds more than two blocks, and only k candidates per query and
-block cross the shuffle; nothing is collected on the driver.
+Training rows are grouped around pivots, some of the rows themselves, and large groups are split into blocks of
+bounded size.  A query row first meets the groups of its nearest pivots.  That alone is the approximate join.
+For the exact one, the k-th distance found so far rules out every group that lies farther away, by the triangle
+inequality, and the row meets the others too.
+
+Each (query block, train block) pair is one cogroup task with a distance matrix in slices, which returns only each
+row's local top k (plus ties when asked).  A window over these candidates picks the global top k, so no task holds
+more than two blocks and nothing but the pivots is collected on the driver.
 
 Neighbours are ordered by (distance, train id), which settles ties deterministically.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_OUT = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("train_id", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
+from ..session import cut_lineage
+
+_OUT = "query_id long, train_id long, distance double"
+#: Most pivots; they and their distances to each other are sent to every task (8 MB, and a few more for the vectors).
+MOST_PIVOTS = 1000
+
+
+class Cells(NamedTuple):
+    """Groups of training rows: pivots, the largest distance of a row to its pivot, and the first block of each group."""
+
+    pivots: np.ndarray
+    radius: np.ndarray
+    first_block: np.ndarray
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of all pairs, and how far rounding may have moved each row of them."""
+    aa, bb = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+    return aa[:, None] + bb[None] - 2 * a @ b.T, 1e-12 * (aa + bb.max(initial=0))
+
+
+def _vectors(column: pd.Series) -> np.ndarray:
+    return np.stack(column.to_numpy()).astype("float64")
 
 
 def _local_topk(k: int, exclude_self: bool, keep_ties: bool):
     def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "train_id": pd.Series([], dtype="int64"),
-                                 "distance": pd.Series([], dtype="float64")})
-        qx = np.stack(q["qf"].to_numpy()).astype("float64")
-        tx = np.stack(t["tf"].to_numpy()).astype("float64")
-        qid = q["qid"].to_numpy().astype("int64")
-        tid = t["tid"].to_numpy().astype("int64")
-        step = max(1, int(2e7 // max(1, tx.shape[0] * tx.shape[1])))
-        out_q, out_t, out_d = [], [], []
-        for s in range(0, len(qx), step):
-            diff = qx[s:s + step, None, :] - tx[None, :, :]
-            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            if exclude_self:
-                d[qid[s:s + step, None] == tid[None, :]] = np.inf
-            for r in range(d.shape[0]):
-                row = d[r]
-                m = min(k, int(np.isfinite(row).sum()))
-                if m == 0:
-                    continue
-                kth = np.partition(row, m - 1)[m - 1]
-                cand = np.nonzero(row <= kth)[0]
-                order = np.lexsort((tid[cand], row[cand]))
-                if not keep_ties:
-                    order = order[:m]
-                cand = cand[order]
-                out_q.append(np.full(len(cand), qid[s + r]))
-                out_t.append(tid[cand])
-                out_d.append(row[cand])
-        if not out_q:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "train_id": pd.Series([], dtype="int64"),
-                                 "distance": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "train_id": np.concatenate(out_t),
-                             "distance": np.concatenate(out_d)})
+        found = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
+        if len(q) and len(t):
+            qx, tx = _vectors(q["qf"]), _vectors(t["tf"])
+            qid, tid = q["qid"].to_numpy().astype("int64"), t["tid"].to_numpy().astype("int64")
+            step = max(1, int(1e7 // len(tx)))
+            for s in range(0, len(qx), step):
+                near, margin = _squares(qx[s:s + step], tx)
+                if exclude_self:
+                    near[qid[s:s + step, None] == tid[None, :]] = np.inf
+                kth = np.partition(near, min(k, len(tx)) - 1, axis=1)[:, min(k, len(tx)) - 1]
+                r, c = np.nonzero((near <= (kth + 2 * margin)[:, None]) & np.isfinite(near))
+                # Few pairs are left; their distances are worked out without cancellation.
+                diff = qx[s + r] - tx[c]
+                d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+                order = np.lexsort((tid[c], d, r))
+                r, c, d = r[order], c[order], d[order]
+                begin = np.searchsorted(r, r)
+                last = np.minimum(begin + k, np.searchsorted(r, r, "right")) - 1
+                keep = d <= d[last] if keep_ties else np.arange(len(r)) <= last
+                found.append((qid[s + r[keep]], tid[c[keep]], d[keep]))
+        return pd.DataFrame(dict(zip(("query_id", "train_id", "distance"), map(np.concatenate, zip(*found)))))
     return run
 
 
+def _compare(q: DataFrame, t: DataFrame, query_blocks: int, local: Callable) -> DataFrame:
+    """Candidates (query_id, train_id, distance) of query rows (qid, qf, tb) in their train blocks ``tb``."""
+    qk = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)))
+    tk = t.withColumn("qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
+    return qk.groupBy("qb", "tb").cogroup(tk.groupBy("qb", "tb")).applyInPandas(local, _OUT)
+
+
+def _best(candidates: DataFrame, k: int, keep_ties: bool = False) -> DataFrame:
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "train_id")))
+    if keep_ties:
+        kth = F.max(F.when(F.col("rank") <= k, F.col("distance"))).over(Window.partitionBy("query_id"))
+        return ranked.withColumn("_kth", kth).filter(F.col("distance") <= F.col("_kth")).drop("_kth")
+    return ranked.filter(F.col("rank") <= k)
+
+
+def group_rows(t: DataFrame, rows: int, cell_rows: int, block_rows: int) -> tuple[DataFrame, Cells]:
+    """Training rows (tid, tf) with their block ``tb``, and the groups that the blocks belong to."""
+    wanted = min(MOST_PIVOTS, -(-rows // cell_rows))
+    sample = t.orderBy(F.xxhash64("tid"), "tid").limit(wanted).select("tf").toPandas()
+    pivots = np.unique(_vectors(sample["tf"]), axis=0)
+
+    def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for p in parts:
+            if len(p):
+                x = _vectors(p["tf"])
+                cell = np.concatenate([_squares(x[i:i + 4096], pivots)[0].argmin(axis=1) for i in range(0, len(x), 4096)])
+                yield p.assign(cell=cell, far=np.sqrt(((x - pivots[cell]) ** 2).sum(axis=1)))
+
+    placed = cut_lineage(t.mapInPandas(assign, "tid long, tf array<double>, cell int, far double"))
+    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("far")).toPandas().set_index("cell").reindex(range(len(pivots)))
+    splits = np.ceil(sizes["n"].fillna(0).to_numpy() / block_rows).astype(int)
+    cells = Cells(pivots, sizes["far"].fillna(-np.inf).to_numpy(), np.concatenate([[0], np.cumsum(splits)]))
+    blocks = t.sparkSession.createDataFrame([(c, int(b), int(n)) for c, (b, n) in enumerate(zip(cells.first_block, splits))], "cell int, first_block int, n int")
+    return placed.join(F.broadcast(blocks), "cell").select("tid", "tf", (F.col("first_block") + F.pmod(F.xxhash64("tid"), F.col("n"))).cast("int").alias("tb")), cells
+
+
+def _first_groups(q: DataFrame, cells: Cells, probes: int) -> DataFrame:
+    """Query rows (qid, qf, met): ``met`` are the groups of their nearest pivots, nearest first."""
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            x = [_vectors(part["qf"].iloc[i:i + 4096]) for i in range(0, len(part), 4096)]
+            yield part.assign(met=[m for v in x for m in _squares(v, cells.pivots)[0].argsort(axis=1, kind="stable")[:, :probes]])
+    return q.mapInPandas(run, "qid long, qf array<double>, met array<int>")
+
+
+def _open_groups(q: DataFrame, cells: Cells) -> DataFrame:
+    """Query rows (qid, qf, met, bound) with ``met`` replaced by the other groups that may hold a row within ``bound``."""
+    between = np.sqrt(np.maximum(_squares(cells.pivots, cells.pivots)[0], 0))
+    apart = between > 1e-3 * np.sqrt(np.einsum("ij,ij->i", cells.pivots, cells.pivots).max())
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = []
+            for i in range(0, len(part), 4096):
+                rows = part.iloc[i:i + 4096]
+                squares, margin = _squares(_vectors(rows["qf"]), cells.pivots)
+                nearest = squares.argmin(axis=1)
+                # Rows of another group lie beyond the plane halfway between its pivot and the nearest one.
+                plane = (squares - squares.min(axis=1)[:, None]) / np.where(apart[nearest], 2 * between[nearest], np.inf)
+                least = np.maximum(np.sqrt(np.maximum(squares, 0)) - cells.radius, plane)
+                may = least <= (rows["bound"].to_numpy() + np.sqrt(margin))[:, None]
+                for m, met in zip(may, rows["met"]):
+                    m[met] = False
+                    found.append(np.flatnonzero(m))
+            yield part[["qid", "qf"]].assign(met=found)
+    return q.mapInPandas(run, "qid long, qf array<double>, met array<int>")
+
+
+def _blocks(q: DataFrame, cells: Cells) -> DataFrame:
+    """Query rows once for every block of the groups they meet."""
+    def run(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda met: [b for c in met for b in range(cells.first_block[c], cells.first_block[c + 1])])
+    return q.select("qid", "qf", F.explode(F.pandas_udf(run, "array<int>")("met")).alias("tb"))
+
+
+def _sides(query: DataFrame, train: DataFrame, query_id: str, train_id: str, features: str, block_rows: int):
+    q = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).cast("array<double>").alias("qf"))
+    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).cast("array<double>").alias("tf"))
+    nq, nt = q.count(), t.count()
+    # Small joins are split too, as far as that keeps all cores busy.
+    busy = min(q.sparkSession.sparkContext.defaultParallelism, -(-nq // 1000))
+    return q, t, nt, max(1, busy, -(-nq // block_rows))
+
+
 def knn_join(query: DataFrame, train: DataFrame, k: int, *, query_id: str = "id", train_id: str = "id",
              features: str = "features", exclude_self: bool = False, keep_ties: bool = False,
-             block_rows: int = 20000) -> DataFrame:
+             block_rows: int = 20000, cell_rows: int = 2000, probes: int = 4) -> DataFrame:
     """The k nearest ``train`` rows of every ``query`` row (Euclidean over the ``features`` arrays).
 
     Returns (query_id, rank, train_id, distance).  ``rank`` runs 1..k by (distance, train_id);
     with ``keep_ties`` every row at the k-th distance is also kept (ranks continue past k).
-    ``exclude_self`` skips a train row whose id equals the query row's id.
+    ``exclude_self`` skips a train row whose id equals the query row's id.  The result doesn't depend on
+    ``block_rows``, ``cell_rows`` (rows for each pivot) and ``probes`` (groups that a row meets first).
     """
-    q = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).alias("qf"))
-    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).alias("tf"))
-    nq, nt = q.count(), t.count()
-    bq, bt = max(1, -(-nq // block_rows)), max(1, -(-nt // block_rows))
-    qk = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
-          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))))
-    tk = (t.withColumn("tb", F.pmod(F.xxhash64("tid"), F.lit(bt)))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    cand = (qk.groupBy("qb", "tb").cogroup(tk.groupBy("qb", "tb"))
-            .applyInPandas(_local_topk(k, exclude_self, keep_ties), _OUT))
-    w = Window.partitionBy("query_id").orderBy("distance", "train_id")
-    ranked = cand.withColumn("rank", F.row_number().over(w))
-    if keep_ties:
-        kth = F.max(F.when(F.col("rank") <= k, F.col("distance"))).over(Window.partitionBy("query_id"))
-        ranked = ranked.withColumn("_kth", kth).filter(F.col("distance") <= F.col("_kth")).drop("_kth")
+    q, t, nt, query_blocks = _sides(query, train, query_id, train_id, features, block_rows)
+    local = _local_topk(k, exclude_self, keep_ties)
+    if nt <= block_rows:
+        found = _compare(q.withColumn("tb", F.lit(0)), t.withColumn("tb", F.lit(0)), query_blocks, local)
     else:
-        ranked = ranked.filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "train_id", "distance")
+        t, cells = group_rows(t, nt, cell_rows, block_rows)
+        q = cut_lineage(_first_groups(q, cells, probes))
+        near = cut_lineage(_compare(_blocks(q, cells), t, query_blocks, local))
+        bound = _best(near, k).groupBy(F.col("query_id").alias("qid")).agg(F.when(F.count(F.lit(1)) == k, F.max("distance")).alias("bound"))
+        bounded = q.join(bound, "qid", "left").select("qid", "qf", "met", F.coalesce("bound", F.lit(float("inf"))).alias("bound"))
+        found = near.unionByName(_compare(_blocks(_open_groups(bounded, cells), cells), t, query_blocks, local))
+    return _best(found, k, keep_ties).select("query_id", F.col("rank").cast("int"), "train_id", "distance")
+
+
+def knn_approximate(query: DataFrame, train: DataFrame, k: int, *, query_id: str = "id", train_id: str = "id",
+                    features: str = "features", block_rows: int = 20000, cell_rows: int = 200, probes: int = 16) -> DataFrame:
+    """Like ``knn_join``, but each query row only meets the groups of its ``probes`` nearest pivots.
+
+    Distances are true, and some nearest rows may be missing; more probes miss fewer.  Rows whose groups have fewer
+    than ``k`` rows meet all groups, so every row has ``k`` neighbours if ``train`` has.
+    """
+    q, t, nt, query_blocks = _sides(query, train, query_id, train_id, features, block_rows)
+    if not nt:
+        return q.sparkSession.createDataFrame([], "query_id long, rank int, train_id long, distance double")
+    local = _local_topk(k, False, False)
+    t, cells = group_rows(t, nt, cell_rows, block_rows)
+    near = cut_lineage(_best(_compare(_blocks(_first_groups(q, cells, probes), cells), t, query_blocks, local), k))
+    full = near.where(F.col("rank") == min(k, nt)).select(F.col("query_id").alias("qid"))
+    short = _first_groups(q.join(full, "qid", "left_anti"), cells, len(cells.pivots))
+    full = near.join(full, F.col("query_id") == F.col("qid"), "left_semi").select("query_id", "train_id", "distance").unionByName(
+        _compare(_blocks(short, cells), t, query_blocks, local))
+    return _best(full, k).select("query_id", F.col("rank").cast("int"), "train_id", "distance")
 
 
 def feature_array(cols: Sequence[str]):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators import sampling as smp
-from sparkmine.operators.neighbors import knn_join
+from sparkmine.operators.neighbors import knn_approximate, knn_join
 
 
 def _rows(spark, pts, labels=None):
@@ -35,6 +35,50 @@ def test_knn_join_matches_brute_force_with_ties(spark, block):
         assert sorted(grp["rank"]) == list(range(1, 6))
 
 
+def _mixed_points():
+    # A tight cluster with a third of the rows, equal rows, far outliers and a large offset.
+    rng = np.random.default_rng(7)
+    return np.vstack([rng.normal(0, 0.01, (150, 4)), rng.normal(0, 2, (200, 4)), np.repeat(rng.normal(0, 2, (1, 4)), 60, axis=0), rng.normal(0, 300, (20, 4))]) + 5000
+
+
+@pytest.mark.parametrize("ties", [False, True])
+def test_pruned_join_is_exact(spark, ties):
+    pts = _mixed_points()
+    df = _rows(spark, pts)
+    got = knn_join(df, df, 4, exclude_self=True, keep_ties=ties, block_rows=50, cell_rows=12, probes=2).toPandas()
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    want = set()
+    for i, row in enumerate(d):
+        order = np.lexsort((np.arange(len(pts)), row))
+        want.update((i + 1, int(j) + 1) for n, j in enumerate(order) if n < 4 or ties and row[j] == row[order[3]])
+    assert set(zip(got["query_id"], got["train_id"])) == want and len(got) == len(want)
+
+
+def test_far_groups_are_not_compared(spark, monkeypatch):
+    from sparkmine.operators import neighbors
+    met = []
+    blocks = neighbors._blocks
+    monkeypatch.setattr(neighbors, "_blocks", lambda q, cells: met.append(blocks(q, cells).count()) or blocks(q, cells))
+    rng = np.random.default_rng(8)
+    df = _rows(spark, rng.uniform(0, 1, (3000, 2)))
+    assert knn_join(df, df, 3, block_rows=100, cell_rows=30).count() == 9000
+    assert sum(met) < 0.15 * 3000 * 100  # of the 100 groups for each row
+
+
+def test_approximate_join_has_true_distances_and_high_recall(spark):
+    pts = np.random.default_rng(9).normal(size=(3000, 8))
+    df = _rows(spark, pts)
+    got = knn_approximate(df.where("id <= 500"), df, 5, cell_rows=30, probes=16).toPandas()
+    assert (got.groupby("query_id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4, 5])).all() and got["query_id"].nunique() == 500
+    assert np.allclose(got["distance"], np.sqrt(((pts[got["query_id"] - 1] - pts[got["train_id"] - 1]) ** 2).sum(axis=1)))
+    exact = _brute(pts[:500], pts, 5)
+    assert np.mean([j in {x for _, x in exact[q]} for q, j in zip(got["query_id"], got["train_id"])]) > 0.9
+    few = knn_approximate(df.where("id <= 3"), df.where("id <= 4"), 5, cell_rows=1, probes=1)
+    assert few.groupBy("query_id").count().where("count = 4").count() == 3
+    assert knn_approximate(df, df.limit(0), 5).count() == 0
+
+
 def test_knn_keep_ties_includes_everything_at_kth_distance(spark):
     pts = [[0, 0], [1, 0], [0, 1], [-1, 0], [0, -1], [5, 5]]
     df = _rows(spark, pts)
