@@ -381,31 +381,19 @@ SQL_CHECKS = [
 ]
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a stream, one pair per input folder so reruns resume, not mix.
-
-    They lie side by side: progress without its output, or the reverse, would lose or repeat records.
-    """
-    import hashlib
-    import os
-
-    from ..session import output_root
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    home = os.path.join(output_root(spark), "streams", name, key)
-    return os.path.join(home, "rows"), os.path.join(home, "progress")
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log read as a stream, deduplicated by record number and appended exactly once to a table
     partitioned by day of receipt; rerunning resumes from the checkpoint."""
+    from ..streaming.files import stream_folders
     from ..streaming.firewall import ingest
-    out, ckpt = _stream_dirs(spark, data_dir, "firewall_ingest")
+    out, ckpt = stream_folders(spark, data_dir, "firewall_ingest")
     return ingest(spark, os.path.join(data_dir, "firewall_log.parquet"), out, ckpt)
 
 
 def stream_port_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming session and byte counts per destination port in 10-minute event-time windows, rows more
     than two hours behind the latest earlier arrival left out."""
+    from ..streaming.files import stream_folders
     from ..streaming.firewall import port_windows
-    out, ckpt = _stream_dirs(spark, data_dir, "firewall_port_windows")
+    out, ckpt = stream_folders(spark, data_dir, "firewall_port_windows")
     return port_windows(spark, os.path.join(data_dir, "firewall_log.parquet"), out, ckpt)

@@ -15,7 +15,7 @@ from ..functions.stats import f_sf_udf, hash_uniform
 from ..operators import evaluation as ev
 from ..operators import profile as prof
 from ..operators import sampling as smp
-from ..operators.neighbors import feature_array, knn_join
+from ..operators.neighbors import feature_array, knn_approximate, knn_join
 from ..operators.relational import prefix_sum_before
 from ..sources.sinks import replace_table
 from ..sources.tables import PARTICLE_FEATURES, PARTICLE_SCHEMA, load
@@ -324,6 +324,18 @@ def knn_join_test_train(spark: SparkSession, data_dir: str, k: int = 7) -> DataF
                                            "train_class")
 
 
+def knn_approximate_test_train(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """Seven training rows near every test row, found without comparing it with most of them, and the share of
+    these that the exact join finds too."""
+    train, test = complete_rows(spark, data_dir, "tra"), complete_rows(spark, data_dir, "tst")
+    near = knn_approximate(test, train, k, query_id="event_id", train_id="event_id")
+    exact = knn_join(test, train, k, query_id="event_id", train_id="event_id").select("query_id", "train_id", F.lit(1.0).alias("hit"))
+    recall = F.avg(F.coalesce("hit", F.lit(0.0))).over(Window.partitionBy("query_id"))
+    cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("train_class"))
+    return near.join(exact, ["query_id", "train_id"], "left").withColumn("recall", recall).join(cls, "train_id").select(
+        F.col("query_id").alias("test_id"), "rank", "train_id", "distance", "train_class", "recall")
+
+
 def _complete_sql(role: str) -> str:
     ok = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
     return f"SELECT event_id, class, [{', '.join(FEATURES)}]::DOUBLE[] AS f FROM particles WHERE role = '{role}' AND {ok}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import process as pm
 from ..operators import relational as rel
 from ..sources.sinks import replace_table
-from ..sources.tables import load
+from ..sources.tables import load, table_path
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +117,22 @@ def busiest_resources(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
                                                                   "median_case_us")
 
 
+def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every case from the log read as a stream: progress, latest activity and quote revisions,
+    which make cases slow.  Rerunning reads only what has arrived since."""
+    from ..streaming.files import stream_folders
+    from ..streaming.purchases import update_case_status
+    out, progress = stream_folders(spark, data_dir, "purchase_case_status")
+    return update_case_status(spark, table_path(data_dir, "purchase_log"), out, progress)
+
+
+STREAM_CASE_STATUS_SQL = f"""
+SELECT case_id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts, arg_max(activity, (ts, event_id)) AS last_activity,
+       count(*) FILTER (WHERE activity = 'revise quote request') AS quote_revisions
+FROM ({EVENTS_SQL}) GROUP BY case_id
+"""
+
+
 def log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts for the purchasing log, written as a check table."""
     log = read_log(spark, data_dir)
@@ -175,4 +191,5 @@ SQL_CHECKS = [
     (cohort_contrast, COHORT_CONTRAST_SQL),
     (busiest_resources, BUSIEST_RESOURCES_SQL),
     (log_checks, LOG_CHECKS_SQL),
+    (stream_case_status, STREAM_CASE_STATUS_SQL),
 ]

@@ -644,3 +644,27 @@ def mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     test = scaled.filter(F.col("split") == "test")
     return test.select("car_id", F.col("mpg_raw").alias("mpg"), unscaled(*[F.col(c) for c in TERMS]).alias("predicted"))
+
+
+FORMULAS = [
+    "weight*model_year",
+    "weight*model_year + acceleration*displacement",
+    "weight*model_year + acceleration*weight",
+    "weight*model_year + acceleration*model_year",
+    "weight*model_year + log(weight)",
+    "weight*model_year + acceleration*weight + log(weight)",
+    "weight + model_year + log(weight)",
+    "weight + log(weight)",
+    "log(weight)",
+    "acceleration + log(weight) + log(displacement)",
+    "weight + weight^2 + weight^3",
+]
+
+
+def formula_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and significance of FORMULAS for fuel use, with interactions, logarithms and powers."""
+    from ..operators.formulas import fit_formulas
+    cars = read_vehicles(spark, data_dir).filter("displacement > 0 AND weight > 0")
+    fits = fit_formulas(cars, "mpg", FORMULAS)
+    rows = [(name, len(f["terms"]), f["r2"], f["adj_r2"], f["sigma"], f["f"], float(min(abs(f["t"][1:])))) for name, f in fits.items()]
+    return spark.createDataFrame(rows, "formula string, terms int, r2 double, adj_r2 double, residual_error double, f double, min_t double")

@@ -69,6 +69,14 @@ TWEET_SCHEMA = T.StructType([
     T.StructField("target", T.IntegerType()),
 ])
 
+PURCHASE_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("case_id", T.StringType()),
+    T.StructField("activity", T.StringType()),
+    T.StructField("resource", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 VEHICLE_COLUMNS = ["displacement", "horse_power", "weight", "acceleration", "model_year", "mpg"]
 
 BUILDING_CATEGORICALS = [

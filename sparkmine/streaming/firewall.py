@@ -18,21 +18,12 @@ from pyspark.sql import functions as F
 from ..functions.stats import epoch_day
 from ..session import cut_lineage
 from ..sources.tables import FIREWALL_SCHEMA
+from .files import file_stream
 
 TEN_MIN_US = 600 * 1000000
 HOUR_US = 3600 * 1000000
 
 
-def _stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    r = spark.readStream.schema(FIREWALL_SCHEMA)
-    if os.path.isfile(source):
-        # A single file becomes a one-file glob, so the stream's base path is its folder.
-        source = source[:-1] + f"[{source[-1]}]"
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(source)
-
-
 def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None,
            dedupe_window: str = "48 hours") -> DataFrame:
     """Deduplicated log table: one row per seq_no, appended to Parquet partitioned by day of receipt.
@@ -41,7 +32,7 @@ def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, max_fil
     watermark on received_at bounds the deduplication state.  Runs until the available
     input is consumed and returns the table.
     """
-    s = (_stream(spark, source, max_files)
+    s = (file_stream(spark, FIREWALL_SCHEMA, source, max_files)
          .withWatermark("received_at", dedupe_window)
          .dropDuplicates(["seq_no", "received_at"])
          .withColumn("day", epoch_day("received_at")))
@@ -100,7 +91,7 @@ def port_windows(spark: SparkSession, source: str, out: str, checkpoint: str, ma
         sp.createDataFrame([(batch_id, best)], "batch_id long, max_end timestamp").write.mode("overwrite").parquet(
             os.path.join(marks, f"b={batch_id}"))
 
-    s = (_stream(spark, source, max_files)
+    s = (file_stream(spark, FIREWALL_SCHEMA, source, max_files)
          .withWatermark("received_at", "48 hours")
          .dropDuplicates(["seq_no", "received_at"]))
     q = (s.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
