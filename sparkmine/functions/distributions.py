@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 _EPS = 1e-15
 _TINY = 1e-300
 
@@ -47,6 +49,17 @@ def normal_ppf(p: float) -> float:
     return x
 
 
+def normal_ppf_array(p: np.ndarray) -> np.ndarray:
+    """``normal_ppf`` for arrays: a rational first guess, then Halley steps to full precision."""
+    erfc, tail = np.frompyfunc(math.erfc, 1, 1), np.minimum(p, 1 - p)
+    t = np.sqrt(-2 * np.log(tail))
+    x = (2.515517 + 0.802853 * t + 0.010328 * t**2) / (1 + 1.432788 * t + 0.189269 * t**2 + 0.001308 * t**3) - t
+    for _ in range(2):
+        step = (0.5 * erfc(-x / math.sqrt(2)).astype(float) - tail) * math.sqrt(2 * math.pi) * np.exp(x * x / 2)
+        x = x - step / (1 + x * step / 2)
+    return np.where(p <= 0.5, x, -x)
+
+
 def _gamma_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term

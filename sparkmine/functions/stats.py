@@ -70,6 +70,12 @@ def normal_ppf_udf(p: pd.Series) -> pd.Series:
     return _vec(D.normal_ppf)(p)
 
 
+@pandas_udf(T.DoubleType())
+def normal_scores_udf(p: pd.Series) -> pd.Series:
+    """Normal quantiles of many probabilities strictly between 0 and 1."""
+    return pd.Series(D.normal_ppf_array(p.to_numpy()))
+
+
 @pandas_udf(T.DoubleType())
 def chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return _vec(D.chi2_sf)(x, df)

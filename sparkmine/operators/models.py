@@ -9,12 +9,14 @@ k-means and the perceptron are MLlib estimators over vector columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import distributions as D
+from ..session import cut_lineage, release
 
 
 def gram(df: DataFrame, cols: Sequence[Column], y: Column | None = None, by: Column | None = None):
@@ -122,7 +124,7 @@ def newton_fit(df: DataFrame, cols: Sequence[str], label: str, stats_fn, theta0:
     import pandas as pd
     from pyspark.sql import types as T
     k = len(theta0)
-    data = df.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y"))
+    data = cut_lineage(df.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y")))
     schema = T.StructType([T.StructField("ll", T.DoubleType()), T.StructField("g", T.ArrayType(T.DoubleType())),
                            T.StructField("h", T.ArrayType(T.DoubleType()))])
     theta = np.array(theta0, dtype="float64")
@@ -148,10 +150,30 @@ def newton_fit(df: DataFrame, cols: Sequence[str], label: str, stats_fn, theta0:
         theta = theta - step
         if np.max(np.abs(step)) < tol * (1 + np.max(np.abs(theta))):
             break
+    release(data)
     cov = np.linalg.inv(-hess)
     return theta, cov
 
 
+def brant_test(df: DataFrame, cols: Sequence[str], grade: str) -> list[tuple[str, float, int, float]]:
+    """(term, chi2, df, p) for each column and 'omnibus': do logits of grade > 1 and grade > 2 have equal slopes?
+
+    Both logits are fitted to the same rows, so their estimates depend on each other; the covariance between them
+    comes from the products of both fitted probabilities.  p-values below 1e-8 are given as 0.
+    """
+    fits = [newton_fit(df.withColumn(grade, (F.col(grade) > j).cast("double")), cols, grade,
+                       partial(multinomial_stats, classes=(0.0, 1.0)), np.zeros(len(cols) + 1)) for j in (1, 2)]
+    p1, p2 = (1 / (1 + F.exp(-linear_predictor(beta, cols))) for beta, _ in fits)
+    both = F.sqrt(p2 * (1 - p1))
+    _, products, _, _ = gram(df, [both, *[both * F.col(c).cast("double") for c in cols]])[None]
+    between = fits[0][1] @ products @ fits[1][1]
+    gap = (fits[0][0] - fits[1][0])[1:]
+    cov = (fits[0][1] + fits[1][1] - between - between.T)[1:, 1:]
+    found = [(c, gap[k] ** 2 / cov[k, k], 1) for k, c in enumerate(cols)] + [("omnibus", gap @ np.linalg.solve(cov, gap), len(cols))]
+    tails = [(term, float(chi2), dof, D.chi2_sf(float(chi2), dof)) for term, chi2, dof in found]
+    return [(term, chi2, dof, p if p >= 1e-8 else 0.0) for term, chi2, dof, p in tails]
+
+
 def multinomial_stats(theta, X, y, classes=(1.0, 2.0, 3.0)):
     """Log-likelihood, gradient and Hessian of a multinomial logit with the first class as reference.
     theta stacks (intercept, coefficients) for every other class."""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import distributions as D
-from ..functions.stats import normal_cdf_udf
-from .relational import prefix_sum_before
+from ..functions.stats import normal_cdf_udf, normal_scores_udf, normal_sf_udf
+from .relational import global_positions, prefix_sum_before
 from ..session import cut_lineage
 
 
@@ -229,3 +229,41 @@ def kendall_tau_b(df: DataFrame, cols: Sequence[str], block_rows: int = 20000) -
     return out.select(F.get(names, F.col("pair"))["a"].alias("column_a"), F.get(names, F.col("pair"))["b"].alias("column_b"),
                       F.col("n").cast("bigint").alias("n"),
                       F.when(den > 0, F.coalesce(F.col("S"), F.lit(0.0)) / den).alias("tau_b"))
+
+
+def shapiro_wilk(long: DataFrame, by: Sequence[str], unique: str, value: str = "value") -> DataFrame:
+    """Shapiro-Wilk test of the non-NULL values of each group ``by``: (n, w, p_value).
+
+    The weights are Royston's approximation from normal scores.  They depend on ranks only, which are worked out in
+    ranges, so no task holds a group; everything else is a sum.  ``unique`` settles the order of equal values.
+    Groups under six values or with a single value give NULL, and p-values exist for 12 to 5000 values.
+    """
+    by = list(by)
+    rows = long.filter(F.col(value).isNotNull())
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("_mean"))
+    ranked = global_positions(rows, [F.col(value), F.col(unique)], "_i", by).join(sizes, by)
+    i, n = F.col("_i"), F.col("n")
+    scored = ranked.withColumn("_m", normal_scores_udf((i - 0.375) / (n + 0.25)))
+    at = lambda place, column: F.max(F.when(i == place, F.col(column)))
+    sums = scored.groupBy(*by, "n").agg(
+        F.sum(F.pow(F.col(value) - F.col("_mean"), 2)).alias("ss"), F.sum(F.col("_m") * F.col("_m")).alias("mm"),
+        F.sum(F.when((i > 2) & (i < n - 1), F.col("_m") * (F.col(value) - F.col("_mean")))).alias("inner"),
+        at(n, "_m").alias("m1"), at(n - 1, "_m").alias("m2"), (F.max(value) - F.min(value)).alias("d1"), (at(n - 1, value) - at(2, value)).alias("d2"))
+    u = F.pow(n.cast("double"), -0.5)
+
+    def polynomial(x: Column, *coefficients: float) -> Column:
+        total = F.lit(0.0)
+        for c in coefficients:  # highest power first
+            total = total * x + F.lit(c)
+        return total
+
+    m1, m2, mm = F.col("m1"), F.col("m2"), F.col("mm")
+    weighted = sums.withColumn("a1", m1 / F.sqrt(mm) + polynomial(u, -2.706056, 4.434685, -2.07119, -0.147981, 0.221157, 0.0)).withColumn(
+        "a2", m2 / F.sqrt(mm) + polynomial(u, -3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0.0))
+    a1, a2 = F.col("a1"), F.col("a2")
+    scale = F.sqrt((mm - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * a1 * a1 - 2 * a2 * a2))
+    w = F.when((n >= 6) & (F.col("d1") > 0), F.pow(F.col("inner") / scale + a1 * F.col("d1") + a2 * F.col("d2"), 2) / F.col("ss"))
+    log_n = F.log(n.cast("double"))
+    z = (F.log(1 - F.col("w")) - polynomial(log_n, 0.0038915, -0.083751, -0.31082, -1.5861)) / F.exp(polynomial(log_n, 0.0030302, -0.082676, -0.4803))
+    p = normal_sf_udf(F.when((n >= 12) & (n <= 5000), z))
+    return weighted.withColumn("w", w).withColumn("p_value", p).select(*by, "n", "w", F.when(F.col("p_value") < 1e-8, 0.0).otherwise(F.col("p_value")).alias("p_value"))

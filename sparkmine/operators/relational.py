@@ -126,25 +126,24 @@ def lag_frame(df: DataFrame, value: str, order: str, lags: int = 1, by: Sequence
     return out.withColumn(f"{value}_next", F.lead(value).over(w))
 
 
-def prefix_sum_before(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str] = (), name: str = "_before",
+def prefix_sum_before(df: DataFrame, value: str | dict[str, str], order: Sequence[Column], by: Sequence[str] = (), name: str = "_before",
                       partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over rows strictly earlier in ``order`` within each ``by`` group.
 
-    Like ``global_positions``, rows are range-partitioned on (by, order); a window inside
-    each range gives the local running sum and the totals of earlier ranges of the same
-    group complete it, so no group is ever gathered into a single task.  ``order`` must
+    For several sums at once, ``value`` maps their names to columns.  Like ``global_positions``, rows are
+    range-partitioned on (by, order); a window inside each range gives the local running sum and the totals of
+    earlier ranges of the same group complete it, so no group is ever gathered into a single task.  ``order`` must
     be a total order within the group.
     """
-    by = list(by)
+    by, sums = list(by), value if isinstance(value, dict) else {name: value}
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(b) for b in by] + list(order)
     # Materialised once: range boundaries are sampled from the input, so two evaluations could disagree.
     ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).transform(cut_lineage)
+    zero = lambda c: F.coalesce(c, F.lit(0))
     w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    sizes = local.groupBy("_pid", *by).agg(F.sum(value).alias("_size"))
+    local = ranged.select("*", *[zero(F.sum(v).over(w)).alias(f"_local{i}") for i, v in enumerate(sums.values())])
+    sizes = local.groupBy("_pid", *by).agg(*[F.sum(v).alias(f"_size{i}") for i, v in enumerate(sums.values())])
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    return (local.join(offsets.select("_pid", *by, "_offset"), ["_pid", *by])
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))
+    offsets = sizes.select("_pid", *by, *[zero(F.sum(f"_size{i}").over(before)).alias(f"_offset{i}") for i in range(len(sums))])
+    return local.join(offsets, ["_pid", *by]).select(*df.columns, *[(F.col(f"_offset{i}") + F.col(f"_local{i}")).alias(c) for i, c in enumerate(sums)])

@@ -414,3 +414,11 @@ SQL_CHECKS = [
     (one_hot, ONE_HOT_SQL),
     (mutual_info, MUTUAL_INFO_SQL),
 ]
+
+
+def parallel_slopes_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brant test of the proportional-odds model of damage grade: whether both thresholds may share their slopes,
+    for each feature and for all together."""
+    train, _ = _logit_rows(spark, data_dir)
+    found = mdl.brant_test(train, LOGIT_FEATURES, "damage_grade")
+    return spark.createDataFrame(found, "term string, chi2 double, df int, p_value double")

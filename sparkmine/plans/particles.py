@@ -8,6 +8,9 @@ Training rows have role 'tra', test rows 'tst'.  Neighbour-based jobs use comple
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from ..operators import evaluation as ev
 from ..operators import profile as prof
 from ..operators import sampling as smp
 from ..operators.neighbors import feature_array, knn_approximate, knn_join
-from ..operators.relational import prefix_sum_before
+from ..operators.relational import global_positions, prefix_sum_before
 from ..sources.sinks import replace_table
 from ..sources.tables import PARTICLE_FEATURES, PARTICLE_SCHEMA, load
 from ..session import cut_lineage
@@ -314,6 +317,12 @@ def levene(spark: SparkSession, data_dir: str) -> DataFrame:
                     f_sf_udf(f, (F.col("k") - 1).cast("double"), (F.col("N") - F.col("k")).cast("double")).alias("p_value"))
 
 
+def class_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk test of every feature within each class of the training rows."""
+    train = read_particles(spark, data_dir).filter(F.col("role") == "tra")
+    return prof.shapiro_wilk(_long(train, ["event_id", "class"]), ["feature", "class"], "event_id")
+
+
 def knn_join_test_train(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     """The seven nearest training rows of every test row."""
     train = complete_rows(spark, data_dir, "tra")
@@ -960,3 +969,54 @@ def ssma_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     training rows; returns the adjusted prototypes."""
     train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features")
     return smp.memetic_selection(train, "event_id", "class")
+
+
+NEIGHBOUR_COUNTS = (1, 3, 5, 7, 9, 11)
+
+
+def resampled(train: DataFrame, technique: str) -> DataFrame:
+    """(row, class, features): training rows as they are ('none'), with random rows of the larger class left out
+    ('under') or of the smaller one repeated ('over') until both are equal, or with synthetic rows ('smote')."""
+    counts = smp.class_counts(train, "class")
+    minority, majority = smp.minority_majority(counts)
+    few, many = counts[minority], counts[majority]
+    rows = train.select("event_id", "class", "features")
+    if technique == "under":
+        rows = global_positions(rows.withColumn("_u", hash_uniform("event_id")), [F.col("_u"), F.col("event_id")], "_no", ["class"]).filter(F.col("_no") <= few)
+    elif technique == "over":
+        rows = smp.oversample(rows, "event_id", "class", minority, few, many).join(rows.drop("class"), "event_id")
+    elif technique == "smote":
+        minor = rows.filter(F.col("class") == minority)
+        synthetic = smp.smote_rows(minor, minor, many - few, "event_id", 5)
+        rows = rows.select("class", "features").unionByName(synthetic.select(F.lit(minority).cast("int").alias("class"), "features"))
+    return cut_lineage(rows.select(F.monotonically_increasing_id().alias("row"), "class", "features"))
+
+
+def resampling_roc(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """ROC curves on test rows of a neighbour vote whose training rows are resampled in four ways.
+
+    ``k`` is the number of neighbours with the largest mean ROC area over folds of the training rows, which are
+    resampled inside each fold; ties go to fewer neighbours.
+    """
+    from ..operators.models import standardized, standardizer
+    train, test = complete_rows(spark, data_dir, "tra"), complete_rows(spark, data_dir, "tst")
+    stats = {c: (m, s or 1.0) for c, (m, s) in standardizer(train, FEATURES).items()}
+    train, test = (cut_lineage(d.select("event_id", "class", F.array(*standardized(FEATURES, stats)).alias("features"))) for d in (train, test))
+    fold = F.floor(hash_uniform("event_id", 7) * folds)
+
+    def scores(fit: DataFrame, held: DataFrame, technique: str, counts: tuple[int, ...]) -> DataFrame:
+        sample = resampled(fit, technique)
+        votes = knn_join(held, sample, max(counts), query_id="event_id", train_id="row").join(sample.select(F.col("row").alias("train_id"), F.col("class").alias("vote")), "train_id")
+        shares = votes.groupBy("query_id").agg(F.array(*[F.struct(F.lit(k).alias("k"), F.avg(F.when(F.col("rank") <= k, F.col("vote"))).alias("score")) for k in counts]).alias("s"))
+        return cut_lineage(shares.select(F.col("query_id").alias("event_id"), F.inline("s")).join(held.select("event_id", "class"), "event_id").withColumn("technique", F.lit(technique)))
+
+    techniques = ("none", "under", "over", "smote")
+    with ThreadPoolExecutor(4) as pool:
+        tried = list(pool.map(lambda a: scores(train.filter(fold != a[1]), train.filter(fold == a[1]), a[0], NEIGHBOUR_COUNTS).withColumn("fold", F.lit(a[1])),
+                              [(t, f) for t in techniques for f in range(folds)]))
+        areas = ev.roc_curve(reduce(DataFrame.unionByName, tried), ["technique", "k", "fold"], "score", "class").filter("threshold IS NULL")
+        best = {r["technique"]: r["best"]["k"] for r in areas.groupBy("technique", "k").agg(F.avg("auc").alias("auc")).groupBy("technique").agg(
+            F.max(F.struct("auc", (-F.col("k")).alias("few"), "k")).alias("best")).collect()}
+        final = list(pool.map(lambda t: scores(train, test, t, (best[t],)), techniques))
+    curves = ev.roc_curve(reduce(DataFrame.unionByName, final), ["technique", "k"], "score", "class")
+    return curves.select("technique", "threshold", "k", "tp", "fp", "tpr", "fpr", "auc")

@@ -668,3 +668,65 @@ def formula_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = fit_formulas(cars, "mpg", FORMULAS)
     rows = [(name, len(f["terms"]), f["r2"], f["adj_r2"], f["sigma"], f["f"], float(min(abs(f["t"][1:])))) for name, f in fits.items()]
     return spark.createDataFrame(rows, "formula string, terms int, r2 double, adj_r2 double, residual_error double, f double, min_t double")
+
+
+SMOOTHS = [("polynomial", 1), ("polynomial", 2), ("polynomial", 3), ("cubic", 2), ("cubic", 5), ("cubic", 6), ("cubic", 9), ("natural", 3), ("natural", 15)]
+
+
+def smooth_comparison(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated errors of fuel use modelled as one smooth curve of displacement plus one of acceleration.
+
+    Knots come from the training cars of each fold.  One pass over the cars sums the products of all designs, and a
+    second one the errors of all fits.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from ..functions.splines import smooth_basis
+    cars = read_vehicles(spark, data_dir).select(*[F.col(c).cast("double") for c in ("displacement", "acceleration", "mpg")], (F.col("car_id") % folds).cast("int").alias("fold")).dropna()
+    places = {s: [i / (s + 1) for i in range(s + 2)] for _, s in SMOOTHS}
+    every = sorted({p for ps in places.values() for p in ps})
+    quantiles = F.array(*[F.lit(p) for p in every])
+    held = F.explode(F.array_remove(F.array(*[F.lit(f) for f in range(folds)]), F.col("fold"))).alias("held")
+    knots = {r["held"]: r for r in cars.select("*", held).groupBy("held").agg(
+        F.percentile("displacement", quantiles).alias("displacement"), F.percentile("acceleration", quantiles).alias("acceleration")).collect()}
+
+    def design(part: pd.DataFrame, family: str, size: int, fold: int) -> np.ndarray:
+        columns = [np.ones((len(part), 1))]
+        for c in ("displacement", "acceleration"):
+            columns.append(smooth_basis(family, size, part[c].to_numpy(), [knots[fold][c][every.index(p)] for p in places[size]]))
+        return np.hstack(columns)
+
+    models = [(family, size, f) for family, size in SMOOTHS for f in sorted(knots)]
+
+    def products(parts):
+        sums = {}
+        for part in parts:
+            for m, (family, size, f) in enumerate(models):
+                rows = part[part["fold"] != f]
+                x = np.column_stack([design(rows, family, size, f), rows["mpg"]])
+                sums[m] = sums.get(m, 0) + x.T @ x
+        yield pd.DataFrame({"model": list(sums), "products": [s.ravel() for s in sums.values()]})
+
+    cells = cars.mapInPandas(products, "model int, products array<double>").select("model", F.posexplode("products").alias("cell", "value"))
+    summed = cells.groupBy("model", "cell").agg(F.sum("value").alias("value")).groupBy("model").agg(F.sort_array(F.collect_list(F.struct("cell", "value"))).alias("cells"))
+    totals = {r["model"]: np.array([c["value"] for c in r["cells"]]) for r in summed.collect()}
+    fits = []
+    for m in range(len(models)):
+        xx = totals[m].reshape(int(len(totals[m]) ** 0.5), -1)
+        # Basis columns sum to the constant, so the shortest of the equal solutions is taken.
+        fits.append(np.linalg.pinv(xx[:-1, :-1], rcond=1e-12, hermitian=True) @ xx[:-1, -1])
+
+    def errors(parts):
+        for part in parts:
+            for m, (family, size, f) in enumerate(models):
+                rows = part[part["fold"] == f]
+                if len(rows):
+                    miss = rows["mpg"].to_numpy() - design(rows, family, size, f) @ fits[m]
+                    yield pd.DataFrame({"family": [family], "size": [size], "n": [len(rows)], "squares": [(miss**2).sum()], "absolute": [np.abs(miss).sum()]})
+
+    found = cars.mapInPandas(errors, "family string, size int, n long, squares double, absolute double").groupBy("family", "size").agg(
+        (F.sum("squares") / F.sum("n")).alias("mse"), (F.sum("absolute") / F.sum("n")).alias("mae"))
+    spread = cars.agg(F.max("mpg") - F.min("mpg")).scalar()
+    share = found.select("family", "size", "mse", (100 * F.col("mae") / spread).alias("error_share"))
+    return share.withColumn("best", F.col("error_share") == F.min("error_share").over(Window.partitionBy()))
