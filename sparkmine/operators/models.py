@@ -112,6 +112,15 @@ def standardized(cols: Sequence[str], stats: dict) -> list[Column]:
     return [((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c) for c in cols]
 
 
+def unit_components(cols: Sequence[str], k: int, output: str = "components"):
+    """An MLlib pipeline: rows scaled to unit length, projected on the ``k`` leading principal components of the rows
+    it is fitted to, and whitened, so that every component has mean 0 and variance 1 there."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import PCA, Normalizer, StandardScaler, VectorAssembler
+    return Pipeline(stages=[VectorAssembler(inputCols=list(cols), outputCol="_rows"), Normalizer(p=2.0, inputCol="_rows", outputCol="_unit"),
+                            PCA(k=k, inputCol="_unit", outputCol="_axes"), StandardScaler(withMean=True, withStd=True, inputCol="_axes", outputCol=output)])
+
+
 def newton_fit(df: DataFrame, cols: Sequence[str], label: str, stats_fn, theta0: np.ndarray, max_iter: int = 50,
                tol: float = 1e-9):
     """Maximum likelihood by Newton steps on distributed sums.

@@ -5,16 +5,18 @@ classifiers, ordered and multinomial logits, tree-size tuning and the submission
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import distributions as D
+from ..operators import evaluation as ev
 from ..operators import models as mdl
 from ..operators.neighbors import knn_join
 from ..operators.relational import global_positions
-from ..operators.sampling import smote_rows
+from ..operators.sampling import smote_rows, stratified_folds
 from ..sources.sinks import read_delimited, replace_table, write_delimited
 from ..sources.tables import BUILDING_CATEGORICALS, BUILDING_NUMERIC, load
 from ..session import cut_lineage
@@ -416,6 +418,82 @@ SQL_CHECKS = [
 ]
 
 
+SVM_GRID = [(kernel, gamma, cost) for kernel in ("radial", "polynomial") for gamma in (0.01, 0.001) for cost in (10.0, 1e3, 1e5)]
+VOTE_COUNTS = (3, 5, 7, 11, 13, 15)
+FOREST_SIZES = (10, 50, 200)
+GRADES = (1, 2, 3)
+
+
+def _component_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled buildings (building_id, label, held, fold, weight, features): a fifth of each grade is held for testing.
+    Features are unit-length rows on the five leading whitened components of the others; unknown ages get their median."""
+    from pyspark.ml.functions import vector_to_array
+    rows, _ = labelled(spark, data_dir)
+    numbers = [f.name for f in rows.schema if f.dataType.typeName() != "string" and not f.name.startswith("geo_") and f.name not in ("building_id", "damage_grade")]
+    dealt = stratified_folds(rows.select("building_id", "damage_grade"), "building_id", ["damage_grade"], 25)
+    rows = cut_lineage(rows.join(dealt.select("building_id", (F.col("fold") % 5 == 0).alias("held"), F.floor((F.col("fold") - 1) / 5).cast("int").alias("fold")), "building_id"))
+    known = rows.filter(~F.col("held") & (F.col("age") != SENTINEL_AGE)).agg(F.median("age")).first()[0]
+    age = F.when(F.col("age") == SENTINEL_AGE, F.lit(known)).otherwise(F.col("age")).cast("double")
+    rows = rows.withColumn("age", age).withColumnRenamed("damage_grade", "label")
+    projected = mdl.unit_components(numbers, 5).fit(rows.filter(~F.col("held"))).transform(rows)
+    sizes = rows.filter(~F.col("held")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.sum("n").over(Window.partitionBy()) / (len(GRADES) * F.col("n"))
+    return cut_lineage(projected.select("building_id", "label", "held", "fold", vector_to_array("components").alias("features")).join(F.broadcast(sizes.select("label", weight.alias("weight"))), "label"))
+
+
+def _votes(held: DataFrame, train: DataFrame, counts=VOTE_COUNTS) -> DataFrame:
+    """(label, k, weighted, predicted): votes of the k nearest training rows, equal or by inverse distance."""
+    near = knn_join(held, train, max(counts), query_id="building_id", train_id="building_id").join(
+        train.select(F.col("building_id").alias("train_id"), F.col("label").alias("vote")), "train_id")
+    closeness = F.when(F.min("distance").over(Window.partitionBy("query_id")) > 0, 1 / F.col("distance")).otherwise((F.col("distance") == 0).cast("double"))
+    each = near.withColumn("closeness", closeness).withColumn("k", F.explode(F.array(*[F.lit(k) for k in counts]))).filter("rank <= k")
+    sums = each.groupBy("query_id", "k", "vote").agg(F.count(F.lit(1)).cast("double").alias("equal"), F.sum("closeness").alias("closer"))
+    choice = sums.selectExpr("query_id", "k", "vote", "stack(2, false, equal, true, closer) AS (weighted, votes)")
+    won = choice.groupBy("query_id", "k", "weighted").agg(F.max(F.struct("votes", (-F.col("vote")).alias("low"), "vote"))["vote"].alias("predicted"))
+    return won.join(held.select(F.col("building_id").alias("query_id"), "label"), "query_id").select("label", "k", "weighted", "predicted")
+
+
+def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-class test reports of a kernel support-vector machine, a neighbour vote and a random forest for damage
+    grade, each with the settings of the best macro F1 in five folds of the training buildings.  The settings
+    are stored as ``building_classifier_settings``."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from ..operators.svm import Machine, fit_machines, predict_labels
+    rows = _component_rows(spark, data_dir).withColumn("fv", array_to_vector("features"))
+    train, test = rows.filter(~F.col("held")), rows.filter("held")
+    folds = range(5)
+
+    def forest(fit_rows: DataFrame, held: DataFrame, trees: int) -> DataFrame:
+        model = RandomForestClassifier(featuresCol="fv", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=8, seed=42).fit(fit_rows)
+        return model.transform(held).select("label", F.lit(trees).alias("trees"), F.col("prediction").cast("int").alias("predicted"))
+
+    def tried(run, settings) -> DataFrame:
+        jobs = [(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f), s) for f in folds for s in settings]
+        with ThreadPoolExecutor(4) as pool:
+            return reduce(DataFrame.unionByName, pool.map(lambda j: cut_lineage(run(*j)), jobs))
+
+    def best(predictions: DataFrame, by: list[str]) -> tuple:
+        report = ev.class_report(predictions, by, "label", "predicted", GRADES)
+        return tuple(report.orderBy(F.desc("macro_f1"), *by).first()[c] for c in by)
+
+    machines = [Machine(*s, grade, f) for s in SVM_GRID for grade in GRADES for f in folds]
+    kernel, gamma, cost = best(predict_labels(train, fit_machines(train, machines)), ["kernel", "gamma", "cost"])
+    k, weighted = best(tried(lambda fit, held, _: _votes(held, fit), [None]), ["k", "weighted"])
+    trees, = best(tried(forest, FOREST_SIZES), ["trees"])
+
+    final = {
+        "svm": predict_labels(test, fit_machines(train, [Machine(kernel, gamma, cost, grade) for grade in GRADES])),
+        "knn": _votes(test, train, (k,)).filter(F.col("weighted") == weighted),
+        "forest": forest(train, test, trees),
+    }
+    chosen = {"svm": f"kernel={kernel}, gamma={gamma}, cost={cost}", "knn": f"k={k}, distance-weighted={weighted}", "forest": f"trees={trees}"}
+    replace_table(spark.createDataFrame(list(chosen.items()), "model string, settings string"), "building_classifier_settings")
+    predictions = reduce(DataFrame.unionByName, [p.select(F.lit(m).alias("model"), "label", "predicted") for m, p in final.items()])
+    return ev.class_report(predictions, ["model"], "label", "predicted", GRADES).withColumnRenamed("label", "damage_grade")
+
+
 def parallel_slopes_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brant test of the proportional-odds model of damage grade: whether both thresholds may share their slopes,
     for each feature and for all together."""
