@@ -24,6 +24,8 @@ from sparkmine.session import cut_lineage, release
 WORDS = 5
 #: Bands of places that must agree as a whole.  Pairs of similarity 0.8 are missed once in 20,000 times.
 BANDS, ROWS = 25, 5
+#: Texts of a band that are compared with as many others at a time, and the shingles that are looked at together.
+BLOCK_TEXTS, BLOCK_SHINGLES = 500, 20_000
 #: Texts are signed together until they have about this many bytes.
 SIGNED_BYTES = 2_000_000
 
@@ -117,7 +119,8 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
     Texts that agree on a band are candidates.  Shingles that no other candidate has bound the overlap that a
     text can reach, which rules out most texts without a comparison.  The others are compared with the most
     typical text of each of their bands, the one with the fewest shingles of its own; that joins most copies.
-    Then every pair that is still in two classes and within the bound is compared, once.
+    Bands whose texts are still in several classes are compared block by block, which gives one row for each pair
+    of classes that a link joins, not for each pair of texts.
 
     Null and empty texts are equal to each other.  Texts without words only match equal texts.  Ids must not
     repeat.  An empty table gives no rows; other columns are ignored.
@@ -141,16 +144,10 @@ def near_texts(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text
 
     grouped = bands.join(tied.withColumnRenamed("node", "id"), "id")
     split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = cut_lineage(grouped.join(split.select("key"), "key"))
-    a, b = rest.alias("a"), rest.alias("b")
-    reach = (1 + least) * F.least("a.common", "b.common") >= least * (F.col("a.size") + F.col("b.size")) - 1e-6
-    # A pair counts in the first band that both texts agree on.
-    pairs = a.join(b, "key").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & reach
-                                   & (F.array_intersect("a.keys", "b.keys")[0] == F.col("key"))).select(F.col("a.id").alias("first"), F.col("b.id").alias("id"))
+    rest = grouped.join(split.select("key"), "key").select("key", "id", "component")
     stars = tied.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    tied = graph.components(stars.unionByName(_links(pairs, bags, least)), ids)
-    for done in (bags, rest):  # components() has read the links
-        release(done)
+    tied = graph.components(stars.unionByName(_links_in_bands(rest, bags, least)), ids)
+    release(bags)  # components() has read the links
 
     classes = copies.select("digest", "id").join(tied.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
@@ -172,6 +169,61 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column(0), pa.array([bag(t.as_py()) for t in b.column(1)], pa.list_(pa.int64()))], ["id", "bag"])
 
 
+def linked_classes(classes: np.ndarray, bags: list[np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Pairs of classes that some link between their texts joins; pairs that follow from others are left out."""
+    sizes = np.array([len(b) for b in bags])
+    shingles, at = np.unique(np.concatenate(bags), return_inverse=True)
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    shared = np.bincount(at, minlength=len(shingles)) > 1
+    at, owner = (np.cumsum(shared) - 1)[at[shared[at]]], owner[shared[at]]
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    common = np.zeros((len(bags), len(bags)))
+    for low in range(0, int(shared.sum()), BLOCK_SHINGLES):
+        i, j = np.searchsorted(at, (low, low + BLOCK_SHINGLES))
+        has = np.zeros((len(bags), min(BLOCK_SHINGLES, int(shared.sum()) - low)), np.float32)
+        has[owner[i:j], at[i:j] - low] = 1
+        common += has @ has.T
+    near = (common / np.maximum(1, sizes[:, None] + sizes - common) >= least) & (classes[:, None] < classes)
+    root: dict[int, int] = {}
+    found = []
+    for a, b in np.unique(np.column_stack([classes[side] for side in np.nonzero(near)]), axis=0).tolist():
+        ends = []
+        for end in (a, b):
+            while end in root:
+                end = root[end]
+            ends.append(end)
+        if ends[0] != ends[1]:
+            root[max(ends)] = min(ends)
+            found.append((a, b))
+    return found
+
+
+def _links_in_bands(rest: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """(a, b): classes that are joined by links between texts of the same band.  ``rest`` has (key, id, component)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(group: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+            found = linked_classes(np.array([c for c, _ in group]), [b for _, b in group], least) if group else []
+            return pa.RecordBatch.from_arrays([pa.array([p[side] for p in found], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+        now, group = None, []
+        for batch in batches:
+            at = batch.column(4).offsets.to_numpy()
+            values = batch.column(4).values.to_numpy()
+            for k, place in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True)):
+                if place != now:
+                    yield links(group)
+                    now, group = place, []
+                group.append((batch.column(3)[k].as_py(), values[at[k] : at[k + 1]].copy()))
+        yield links(group)
+
+    sizes = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = rest.join(sizes, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = met.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "component", "id").join(bags, "id")
+    return placed.select("key", "low", "high", "component", "bag").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(run, "a long, b long")
+
+
 def _links(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """(a, b): those of the pairs (first, id) whose bags have a similarity of ``least`` or more."""
     def lists(column: pa.ListArray) -> list[np.ndarray]:

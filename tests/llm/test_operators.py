@@ -101,6 +101,28 @@ def test_near_texts_group_like_brute_force(spark):
     assert near_texts.near_texts(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block", [7, 500])
+def test_near_texts_of_a_large_group_with_recurring_edits(spark, monkeypatch, block):
+    monkeypatch.setattr(near_texts, "BLOCK_TEXTS", block)
+    own = np.random.default_rng(12)
+    base, edits = prose(150, 60).split(), [own.choice(150, 7, replace=False) for _ in range(9)]
+    texts = []
+    for i in range(120):  # most are farther than 0.8 from the typical text, and near those with the same edits
+        changed = base.copy()
+        for e in own.choice(edits[i % 9], int(own.integers(5, 8)), replace=False):
+            changed[e] = f"edit{e}"
+        texts.append(" ".join(changed))
+    got = near_texts.near_texts(frame(spark, texts)).toPandas().set_index("doc_id").class_id.sort_index()
+    bags = [near_texts.bag(t) for t in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and near_texts.similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if k == high else k for k in label]
+    assert 1 < len(set(label)) < 60 and got.tolist() == label
+
+
 def test_near_vectors_link_like_brute_force(spark):
     centres = rng.normal(size=(30, 16))
     v = np.repeat(centres, 10, axis=0) + rng.normal(size=(300, 16)) * 0.12
