@@ -70,7 +70,7 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
     """Adam on the cross-entropy over windows.  Only a filter's strongest place in a window gets its gradient."""
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork(["und"], {w: np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS}, np.zeros((FILTERS * len(WIDTHS), 1), np.float32), np.zeros(1, np.float32))
     languages, rng = sorted(set(labels)), np.random.default_rng(seed)
     x, owner, _ = windows_of(texts)
     y = np.searchsorted(languages, np.array(labels))[owner]
@@ -106,14 +106,14 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float = 0
     return net
 
 
-def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang", most: int = 1500) -> ByteNetwork:
-    """Fit a network on a passage of up to 512 characters from about ``most`` documents of each language.
+def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang", most: int = 1500, passage: int = 512) -> ByteNetwork:
+    """Fit a network on a passage of up to ``passage`` characters from about ``most`` documents of each language.
 
-    Rows whose text or language is null or empty teach nothing.  A table without any other row is an error.
+    Rows whose text or language is null or empty teach nothing.  Without any other row, every text is ``und``.
     """
     known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("language"))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 511, F.lit(1))).cast("int") + 1
-    sample = labelled_sample(known, "language", "doc_id", most).select(F.substring("text", start, F.lit(512)).alias("t"), "language").collect()
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - passage + 1, F.lit(1))).cast("int") + 1
+    sample = labelled_sample(known, "language", "doc_id", most).select(F.substring("text", start, F.lit(passage)).alias("t"), "language").collect()
     return fit([r.t.encode() for r in sample], [r.language for r in sample])
 
 
@@ -130,7 +130,7 @@ def identify(docs: DataFrame, network: ByteNetwork, doc_id: str = "doc_id", text
                 part = batch.slice(start, 500)
                 x, owner, filled = windows_of([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
                 p = network.probabilities(x).astype(np.float64) * filled[:, None]
-                total = np.stack([np.bincount(owner, p[:, k], minlength=part.num_rows) for k in range(p.shape[1])], axis=1)
+                total = np.stack([np.bincount(owner, p[:, k], minlength=part.num_rows) for k in range(p.shape[1])], axis=1).astype(np.float64)
                 total /= np.maximum(np.bincount(owner, filled, minlength=part.num_rows), 1)[:, None]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([network.languages[k] for k in total.argmax(axis=1)]), pa.array(np.minimum(total.max(axis=1), 1.0)), part.column(2)], ["doc_id", "language", "score", "letters"])
 

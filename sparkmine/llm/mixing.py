@@ -23,13 +23,26 @@ def smoothed_weights(docs: DataFrame, source: str = "source", exponent: float =
     return sizes.select("source", F.greatest(F.lit(1), F.round(resolution * F.pow(F.col("n") / largest, exponent)).cast("int")).alias("weight"))
 
 
+def whole_weights(weights: DataFrame) -> DataFrame:
+    """(source, weight) in whole numbers with the ratios of the given weights, which may be shares such as 0.9 and 0.1.
+
+    Weights with up to three decimals keep their ratios exactly, others to a thousandth of their sum.  Weights that
+    are null or not above 0 count as the smallest one that is.
+    """
+    least = weights.agg(F.min(F.when(F.col("weight") > 0, F.col("weight").cast("double")))).scalar()
+    table = weights.select("source", F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(F.coalesce(least, F.lit(1.0))).alias("weight"))
+    whole = [F.when(F.max(F.abs(F.col("weight") * s - F.round(F.col("weight") * s))) < 1e-6, float(s)) for s in (1, 10, 100, 1000)]
+    scale = table.agg(F.coalesce(*whole, 1000 / F.sum("weight"))).scalar()
+    return table.select("source", F.greatest(F.lit(1), F.round(F.col("weight") * scale).cast("int")).alias("weight"))
+
+
 def plan_period(weights: DataFrame) -> DataFrame:
     """One period of the schedule: (source, weight, nth, slot, period), ``nth`` counting the source's blocks from 0.
 
-    ``weights`` has (source, weight); weights below 1 count as 1.  The whole period is one row while it is
-    planned, so the sum of weights should stay in the thousands.
+    ``weights`` has (source, weight).  The whole period is one row while it is planned, so the sum of whole
+    weights should stay in the thousands.
     """
-    table = weights.select("source", F.greatest(F.coalesce(F.col("weight").cast("int"), F.lit(1)), F.lit(1)).alias("weight"))
+    table = whole_weights(weights)
     one = table.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("s"), F.sum("weight").cast("int").alias("period"))
     planned = one.where("period > 0").withColumn("picks", F.expr("""
         aggregate(sequence(0, period - 1),
@@ -53,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", sou
     Every document keeps exactly one row.  Within a source the order is a hash of ``doc_id``, so blocks are
     random samples.  When a source runs out its slots stay empty and the others keep their mutual proportions.
 
-    Null is a source of its own.  Sources that ``weights`` leaves out get weight 1; listed sources without
+    Null is a source of its own.  Sources that ``weights`` leaves out get the smallest weight; listed sources without
     documents leave their slots empty.  Repeated ids are separate documents.  An empty table gives no rows;
     other columns, whatever their names, are ignored.
     """
@@ -68,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", sou
 
     listed = weights.groupBy("source").agg(F.max("weight").alias("weight"))
     present = docs.select(F.col(source).alias("source")).distinct()
-    unlisted = present.alias("p").join(listed.alias("l"), F.expr("p.source <=> l.source"), "left_anti").select("source", F.lit(1).alias("weight"))
+    unlisted = present.alias("p").join(listed.alias("l"), F.expr("p.source <=> l.source"), "left_anti").select("source", F.lit(None).cast("double").alias("weight"))
     period = plan_period(listed.unionByName(unlisted)).groupBy("source", "weight", "period").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("nth", "slot"))), lambda x: x["slot"]).alias("slots"))
     return numbered.alias("d").join(F.broadcast(period).alias("p"), F.expr("d.source <=> p.source")).select(

@@ -42,7 +42,7 @@ class GradeModel:
 def fit(texts: list[bytes], grades: np.ndarray, levels: int, steps: int = 150, rate: float = 0.3, ridge: float = 1e-5) -> GradeModel:
     """Adam on the mean log-likelihood.  Grades are whole numbers from 0 to levels - 1; each grade counts alike in all."""
     if not texts:
-        raise ValueError("no graded text to learn from")
+        return GradeModel(np.zeros(BUCKETS), np.zeros(levels - 1))
     found = [features(t) for t in texts]
     at, value = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
     row = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
@@ -68,7 +68,10 @@ def fit(texts: list[bytes], grades: np.ndarray, levels: int, steps: int = 150, r
 
 
 def train(graded: DataFrame, levels: int, doc_id: str = "doc_id", text: str = "text", grade: str = "grade", most: int = 2000) -> GradeModel:
-    """Fit on about ``most`` whole texts of each grade.  Rows with a null text or grade, or a grade out of range, teach nothing."""
+    """Fit on about ``most`` whole texts of each grade.  Rows with a null text or grade, or a grade out of range, teach nothing.
+
+    Without any graded text, every text is as likely as not to reach each grade.
+    """
     rows = graded.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(grade).cast("int").alias("grade"))
     sample = labelled_sample(rows.where(F.col("grade").between(0, levels - 1) & F.col("text").isNotNull()), "grade", "doc_id", most).collect()
     return fit([r.text.encode() for r in sample], np.array([r.grade for r in sample], int), levels)

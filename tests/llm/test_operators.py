@@ -39,6 +39,24 @@ def test_mixture_stays_within_one_block_and_keeps_every_document(spark):
     assert {r.source: r.weight for r in mixing.smoothed_weights(docs).collect()} == {"a": 100, "b": 77, "c": 63, None: 28}
 
 
+def test_shares_are_weights_too(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(800)], "doc_id long, source string")
+    shares = spark.createDataFrame([("a", 0.9), ("b", 0.1)], "source string, weight double")
+    blocks = mixing.mix_sources(docs, shares, block_rows=4).toPandas().drop_duplicates("slot").set_index("slot").source
+    for slots in range(1, 110):  # a runs out after that
+        assert abs((blocks[blocks.index < slots] == "a").sum() - 0.9 * slots) < 1
+    whole = mixing.whole_weights(spark.createDataFrame([("a", 1 / 3), ("b", 2 / 3), ("c", None), ("d", -1.0)], "source string, weight double"))
+    assert {r.source: r.weight for r in whole.collect()} == {"a": 200, "b": 400, "c": 200, "d": 200}
+
+
+def test_models_without_examples(spark):
+    none, some = frame(spark, []), frame(spark, ["a text", None])
+    graded = quality.grade(some, quality.train(none.withColumn("grade", none.score), levels=3)).toPandas()
+    assert graded.expected_grade.tolist() == [1, 0]
+    found = language.identify(some, language.train(none.withColumn("lang", none.id))).toPandas()
+    assert found.language.tolist() == ["und", "und"]
+
+
 def test_bpe_encodes_like_the_tokenizer_library_and_decodes_to_the_text(spark):
     ranks = byte_bpe.read_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = [None, "", " ", "a\n\n  b", "Ünïcödé  text's 日本語 123 %%%!", prose(3000, 1), "aaaaaaaaaaaaaaaaaaaaaaab" * 20, "<|endoftext|>", " \t "]
