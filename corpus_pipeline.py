@@ -28,7 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 bytes or more that one with a smaller id has; halves of characters go too."""
-    kept = repeats.remove_repeats(docs).select("doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("text"))
+    whole = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string")
+    kept = repeats.remove_repeats(docs).select("doc_id", whole("kept").alias("text"))
     others = docs.drop("text", "n_chars")
     return others.join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
