@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import hash_uniform
@@ -265,3 +265,31 @@ SQL_CHECKS = [
     (region_histograms, REGION_HISTOGRAMS_SQL),
     (stretch_psnr, STRETCH_PSNR_SQL),
 ]
+
+
+#: Weights of linear red, green and blue in X, Y and Z, and the white point.
+XYZ = ((0.412453, 0.357580, 0.180423), (0.212671, 0.715160, 0.072169), (0.019334, 0.119193, 0.950227))
+WHITE = (0.950456, 1.0, 1.088754)
+
+
+def lab_channels(r: Column, g: Column, b: Column) -> tuple[Column, Column, Column]:
+    """CIE L*, a* and b* of an sRGB colour with channels from 0 to 1."""
+    linear = [F.when(c <= 0.04045, c / 12.92).otherwise(F.pow((c + 0.055) / 1.055, 2.4)) for c in (r, g, b)]
+    x, y, z = (sum((c * w for c, w in zip(linear, row)), F.lit(0.0)) / white for row, white in zip(XYZ, WHITE))
+    f = [F.when(t > (6 / 29) ** 3, F.cbrt(t)).otherwise(t * (29 / 6) ** 2 / 3 + 4 / 29) for t in (x, y, z)]
+    return 116 * f[1] - 16, 500 * (f[0] - f[1]), 200 * (f[1] - f[2])
+
+
+def gamma_separation(spark: SparkSession, data_dir: str, gammas: tuple[float, ...] = (0.5, 1.0, 2.0)) -> DataFrame:
+    """Lightness of figure and background under each gamma correction, and which one sets them most apart in Lab colour."""
+    pixels = read_pixels(spark, data_dir)
+    ends = pixels.groupBy("image_id").agg(F.min(F.least("r", "g", "b")).alias("mn"), F.max(F.greatest("r", "g", "b")).alias("mx"))
+    unit = lambda c: F.when(F.col("mx") > F.col("mn"), F.pow((F.col(c) - F.col("mn")) / (F.col("mx") - F.col("mn")), F.col("gamma"))).otherwise(F.col(c) / 255)
+    corrected = pixels.join(ends, "image_id").withColumn("gamma", F.explode(F.array(*[F.lit(g) for g in gammas]))).select(
+        "image_id", "gamma", "mask", *[unit(c).alias(c) for c in ("r", "g", "b")])
+    lab = corrected.select("image_id", "gamma", "mask", *[c.alias(n) for c, n in zip(lab_channels(F.col("r"), F.col("g"), F.col("b")), ("l", "a", "bb"))])
+    means = lab.groupBy("image_id", "gamma").agg(*[F.avg(F.when(F.col("mask") == m, F.col(c))).alias(f"{c}{m}") for c in ("l", "a", "bb") for m in (0, 1)])
+    difference = F.sqrt(sum((F.pow(F.col(f"{c}1") - F.col(f"{c}0"), 2) for c in ("l", "a", "bb")), F.lit(0.0)))
+    found = means.select("image_id", "gamma", F.col("l1").alias("figure_lightness"), F.col("l0").alias("background_lightness"), difference.alias("difference"))
+    first = F.row_number().over(Window.partitionBy("image_id").orderBy(F.desc_nulls_last("difference"), "gamma")) == 1
+    return found.withColumn("best", first & F.col("difference").isNotNull())

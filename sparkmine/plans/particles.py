@@ -20,7 +20,7 @@ from ..operators import profile as prof
 from ..operators import sampling as smp
 from ..operators.neighbors import feature_array, knn_approximate, knn_join
 from ..operators.relational import global_positions, prefix_sum_before
-from ..sources.sinks import replace_table
+from ..sources.sinks import append_table, replace_table
 from ..sources.tables import PARTICLE_FEATURES, PARTICLE_SCHEMA, load
 from ..session import cut_lineage
 
@@ -570,35 +570,39 @@ def smote_enn(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("row_id", "synthetic", "class", "features"))
 
 
-def ncn_edit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Nearest-centroid-neighbour editing: rows outvoted by their 3 nearest centroid neighbours are removed."""
-    train = complete_rows(spark, data_dir, "tra")
+def centroid_votes(train: DataFrame, k: int = 3) -> DataFrame:
+    """(event_id, class, kept): rows outvoted by their k nearest centroid neighbours aren't kept."""
     ncn = smp.nearest_centroid_neighbours(train.select("event_id", "features"), "event_id", k)
     cls = train.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c"))
     votes = (ncn.join(cls, "train_id").groupBy("query_id")
              .agg(F.count_if(F.col("_c") == 1).alias("v1"), F.count_if(F.col("_c") != 1).alias("v0")))
     own = train.select(F.col("event_id").alias("query_id"), "class")
     major = F.when(F.col("v1") > F.col("v0"), 1).when(F.col("v0") > F.col("v1"), 0)
-    flags = (own.join(votes, "query_id", "left")
-             .select(F.col("query_id").alias("event_id"), "class",
-                     F.coalesce(major == F.col("class"), F.lit(True)).alias("kept"))).transform(cut_lineage)
+    return (own.join(votes, "query_id", "left")
+            .select(F.col("query_id").alias("event_id"), "class",
+                    F.coalesce(major == F.col("class"), F.lit(True)).alias("kept"))).transform(cut_lineage)
+
+
+def ncn_edit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Nearest-centroid-neighbour editing: rows outvoted by their 3 nearest centroid neighbours are removed."""
+    train = complete_rows(spark, data_dir, "tra")
+    flags = centroid_votes(train, k)
     replace_table(train.join(flags.filter("kept").select("event_id"), "event_id", "left_semi").drop("features"),
                   "particle_ncn_kept")
     return flags
 
 
-def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: int = 200) -> DataFrame:
-    """Fast condensed nearest neighbour: grows a subset S that classifies the training rows by 3-NN vote.
+def condense(train: DataFrame, k: int = 3, max_rounds: int = 200) -> tuple[DataFrame, int, bool]:
+    """Grow a subset S of (event_id, class, features) rows that classifies all of them by k-NN vote.
 
     S starts with the row nearest each class centroid; each round every training row is
     voted on by its nearest members of S, and for each member the nearest misclassified row
-    it attracts joins S.  The number of rounds and the stopping reason are written to the
-    table ``particle_fcnn_report``.
+    it attracts joins S.  Returns (event_id, class, round), the number of rounds and whether no row is
+    misclassified any more.
     """
-    from ..session import checkpoint_dir
-    checkpoint_dir(spark)
-    train = complete_rows(spark, data_dir, "tra").select("event_id", "class", "features").transform(cut_lineage)
-    cents = train.groupBy("class").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(len(FEATURES))]).alias("_c"))
+    train = train.select("event_id", "class", "features").transform(cut_lineage)
+    width = len(train.first()["features"])
+    cents = train.groupBy("class").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(width)]).alias("_c"))
     d = F.sqrt(F.aggregate(F.zip_with("features", "_c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
     seeds = (train.join(F.broadcast(cents), "class").groupBy("class")
              .agg(F.min(F.struct(d.alias("d"), F.col("event_id"))).alias("b"))
@@ -626,10 +630,16 @@ def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3, max_rounds: in
         if new.isEmpty():
             break
         members = members.unionByName(new).transform(cut_lineage)
-    report = spark.createDataFrame([(rounds, clean)], "rounds int, no_misclassified boolean")
-    replace_table(report, "particle_fcnn_report")
-    return members.join(train.select("event_id", "class"), "event_id").select("event_id", "class",
-                                                                             F.col("round").cast("int"))
+    found = members.join(train.select("event_id", "class"), "event_id").select("event_id", "class", F.col("round").cast("int"))
+    return found, rounds, clean
+
+
+def fcnn_condense(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Fast condensed nearest neighbour: a subset of the training rows that classifies them by 3-NN vote.  The number
+    of rounds and the stopping reason are written to the table ``particle_fcnn_report``."""
+    members, rounds, clean = condense(complete_rows(spark, data_dir, "tra"), k)
+    replace_table(spark.createDataFrame([(rounds, clean)], "rounds int, no_misclassified boolean"), "particle_fcnn_report")
+    return members
 
 
 def _vector_frames(spark, data_dir, scale: bool = False):
@@ -794,18 +804,23 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return cent.join(wss, "cluster").select("cluster", "size", "wss", "centre", orig.alias("centre_original"))
 
 
-def pcard(spark: SparkSession, data_dir: str, members: int = 15, cuts: int = 5, components: int = 9) -> DataFrame:
-    """PCARD ensemble: each of 15 members discretises every feature at 5 cut points drawn from its training
+def pcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PCARD ensemble of 15 trees fitted on the training rows and applied to the test rows."""
+    return pcard_scores(complete_rows(spark, data_dir, "tra"), complete_rows(spark, data_dir, "tst"))
+
+
+def pcard_scores(train: DataFrame, test: DataFrame, members: int = 15, cuts: int = 5, components: int = 9) -> DataFrame:
+    """(event_id, class, probability, predicted) of test rows by a PCARD ensemble: each of 15 members discretises every feature at 5 cut points drawn from its training
     values, adds principal-component scores of the training features and fits a tree; the class-1
     probability is the members' mean."""
     import numpy as np
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
     from pyspark.ml.functions import array_to_vector, vector_to_array
-    train = complete_rows(spark, data_dir, "tra").withColumn("fv", array_to_vector("features"))
-    test = complete_rows(spark, data_dir, "tst").withColumn("fv", array_to_vector("features"))
+    train, test = (d.withColumn("fv", array_to_vector("features")) for d in (train, test))
+    width = len(train.first()["features"])
     scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=True, withStd=True).fit(train)
-    pca_m = PCA(k=components, inputCol="sv", outputCol="pcs").fit(scaler.transform(train))
+    pca_m = PCA(k=min(components, width), inputCol="sv", outputCol="pcs").fit(scaler.transform(train))
     tr = pca_m.transform(scaler.transform(train)).withColumn("label", F.col("class").cast("double"))
     te = pca_m.transform(scaler.transform(test))
     tr = tr.transform(cut_lineage)
@@ -815,12 +830,12 @@ def pcard(spark: SparkSession, data_dir: str, members: int = 15, cuts: int = 5,
         picks = tr.withColumn("_u", hash_uniform("event_id", 1000 + m)).orderBy("_u", "event_id").limit(cuts)
         vals = np.array([r["features"] for r in picks.select("features").collect()])
         bucket_cols = []
-        for j, _ in enumerate(FEATURES):
+        for j in range(width):
             b = F.lit(0)
             for cp in sorted(set(float(x) for x in vals[:, j])):
                 b = b + (F.col("features")[j] > F.lit(cp)).cast("int")
             bucket_cols.append(b.cast("double").alias(f"b{j}"))
-        asm = VectorAssembler(inputCols=[f"b{j}" for j in range(len(FEATURES))] + ["pcs"], outputCol="mv")
+        asm = VectorAssembler(inputCols=[f"b{j}" for j in range(width)] + ["pcs"], outputCol="mv")
         trm = asm.transform(tr.select("event_id", "class", "label", "features", "pcs", *bucket_cols))
         tem = asm.transform(te.select("event_id", "class", "features", "pcs", *bucket_cols))
         tree = DecisionTreeClassifier(featuresCol="mv", labelCol="label", maxDepth=8, maxBins=32, seed=m).fit(trm)
@@ -836,12 +851,11 @@ def pcard(spark: SparkSession, data_dir: str, members: int = 15, cuts: int = 5,
     return total.select("event_id", "class", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
-def hme_filter(spark: SparkSession, data_dir: str, folds: int = 4, trees: int = 100, depth: int = 10) -> DataFrame:
-    """Homogeneous ensemble noise filter: training rows misclassified by a random forest trained on the
-    other folds (4 folds, 100 trees of depth 10) are dropped.  Returns every training row with its flag;
-    kept rows are written to ``particle_hme_kept``."""
+def forest_votes(train: DataFrame, folds: int = 4, trees: int = 100, depth: int = 10) -> DataFrame:
+    """(event_id, class, kept): rows misclassified by a random forest trained on the other folds aren't kept."""
     from pyspark.ml.classification import RandomForestClassifier
-    train, _ = _vector_frames(spark, data_dir)
+    from pyspark.ml.functions import array_to_vector
+    train = train.select("event_id", "class", array_to_vector("features").alias("fv"), F.col("class").cast("double").alias("label"))
     train = smp.stratified_folds(train, "event_id", ["class"], folds, 7).transform(cut_lineage)
     preds = None
     for f in range(1, folds + 1):
@@ -849,7 +863,13 @@ def hme_filter(spark: SparkSession, data_dir: str, folds: int = 4, trees: int =
         model = rf.fit(train.filter(F.col("fold") != f))
         p = model.transform(train.filter(F.col("fold") == f)).select("event_id", "class", "prediction")
         preds = p if preds is None else preds.unionByName(p)
-    flags = preds.select("event_id", "class", (F.col("prediction") == F.col("class")).alias("kept")).transform(cut_lineage)
+    return preds.select("event_id", "class", (F.col("prediction") == F.col("class")).alias("kept")).transform(cut_lineage)
+
+
+def hme_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homogeneous ensemble noise filter (4 folds, 100 trees of depth 10).  Returns every training row with its flag;
+    kept rows are written to ``particle_hme_kept``."""
+    flags = forest_votes(complete_rows(spark, data_dir, "tra"))
     replace_table(flags.filter("kept").select("event_id", "class"), "particle_hme_kept")
     return flags
 
@@ -879,64 +899,103 @@ def _metrics_row(pred: DataFrame) -> DataFrame:
     return m.select("tp", "fn", "fp", "tn", "tpr", "tnr", "tpr_tnr", "accuracy", "weighted_f1")
 
 
-def imbalance_experiment(spark: SparkSession, data_dir: str, feature_selection: str = "chi2", balancing: str = "ros",
-                         noise_filter: str = "none", instance_selection: str = "none",
-                         learner: str = "tree") -> DataFrame:
-    """The imbalanced-classification job: optional chi-square feature selection (best 9), ROS or RUS,
-    HME or NCN noise filter, FCNN instance selection, then a tree, forest, PCARD or kNN learner fitted
-    on training rows only; test rows are scored and one result row is appended to
-    ``particle_experiment_results``."""
-    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+def select_features(spark: SparkSession, data_dir: str, technique: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows (event_id, class, features) with all features ('none'), with the nine that
+    ``chi2_selection`` picks ('chi2'), or on the nine leading principal components of the training rows ('pca')."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import PCA, StandardScaler
     from pyspark.ml.functions import array_to_vector, vector_to_array
-    train = complete_rows(spark, data_dir, "tra")
-    test = complete_rows(spark, data_dir, "tst")
-    feats = FEATURES
-    if feature_selection == "chi2":
-        feats = [r["feature"] for r in chi2_selection(spark, data_dir).filter("selected").orderBy("rank").collect()]
-    keep = train.select("event_id", "class")
-    if noise_filter == "hme":
-        keep = keep.join(hme_filter(spark, data_dir).filter("kept").select("event_id"), "event_id", "left_semi")
-    elif noise_filter == "ncn":
-        keep = keep.join(ncn_edit(spark, data_dir).filter("kept").select("event_id"), "event_id", "left_semi")
-    if instance_selection == "fcnn":
-        keep = keep.join(fcnn_condense(spark, data_dir).select("event_id"), "event_id", "left_semi")
-    counts = smp.class_counts(keep, "class")
+    sides = [complete_rows(spark, data_dir, role) for role in ("tra", "tst")]
+    if technique == "chi2":
+        best = [r["feature"] for r in chi2_selection(spark, data_dir).filter("selected").orderBy("rank").collect()]
+        sides = [d.withColumn("features", feature_array(best)) for d in sides]
+    elif technique == "pca":
+        sides = [d.withColumn("fv", array_to_vector("features")) for d in sides]
+        axes = Pipeline(stages=[StandardScaler(withMean=True, inputCol="fv", outputCol="sv"), PCA(k=9, inputCol="sv", outputCol="pcs")]).fit(sides[0])
+        sides = [axes.transform(d).withColumn("features", vector_to_array("pcs")) for d in sides]
+    return tuple(cut_lineage(d.select("event_id", "class", "features")) for d in sides)
+
+
+def rebalance(rows: DataFrame, technique: str) -> DataFrame:
+    """Rows with the smaller class repeated up to half of the larger one ('ros'), or with the larger one sampled down to
+    the smaller one ('rus').  Copies get ids of their own, so that later stages judge each by itself."""
+    if technique == "none":
+        return rows
+    counts = smp.class_counts(rows, "class")
     minority, majority = smp.minority_majority(counts)
-    if balancing == "ros":
-        keep = smp.oversample(keep, "event_id", "class", minority, counts[minority],
-                              (counts[majority] + 1) // 2).select("event_id", "class")
-    elif balancing == "rus":
-        keep = smp.undersample(keep, "event_id", "class", minority, majority, counts[minority],
-                               counts[majority]).select("event_id", "class")
-    vec = F.array(*[F.col(c) for c in feats])
-    fit_rows = keep.join(train.select("event_id", *feats), "event_id").select(
-        "event_id", "class", array_to_vector(vec).alias("fv"), vec.alias("features"),
-        F.col("class").cast("double").alias("label"))
-    tst = test.select("event_id", "class", array_to_vector(vec).alias("fv"), vec.alias("features"))
-    if learner == "knn":
-        nn = knn_join(tst, fit_rows.dropDuplicates(["event_id"]), 7, query_id="event_id", train_id="event_id")
-        cls = fit_rows.select(F.col("event_id").alias("train_id"), F.col("class").alias("_c")).dropDuplicates(["train_id"])
-        share = nn.join(cls, "train_id").groupBy("query_id").agg(F.avg(F.col("_c").cast("double")).alias("p"))
-        pred = tst.join(share.withColumnRenamed("query_id", "event_id"), "event_id").select(
-            "event_id", "class", (F.col("p") > 0.5).cast("int").alias("predicted"))
-    elif learner == "pcard":
-        pred = pcard(spark, data_dir).select("event_id", "class", "predicted")
+    if technique == "ros":
+        chosen = smp.oversample(rows, "event_id", "class", minority, counts[minority], (counts[majority] + 1) // 2)
     else:
-        est = (RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=150, maxDepth=8, seed=42)
-               if learner == "forest" else DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=8,
-                                                                  maxBins=32, seed=42))
-        model = est.fit(fit_rows)
-        pred = model.transform(tst).select("event_id", "class",
-                                           (vector_to_array("probability")[1] > 0.5).cast("int").alias("predicted"))
+        chosen = smp.undersample(rows, "event_id", "class", minority, majority, counts[minority], counts[majority])
+    return cut_lineage(chosen.select("event_id").join(rows, "event_id").withColumn("event_id", F.monotonically_increasing_id()))
+
+
+def filter_noise(rows: DataFrame, technique: str) -> DataFrame:
+    if technique == "none":
+        return rows
+    flags = forest_votes(rows) if technique == "hme" else centroid_votes(rows)
+    return cut_lineage(rows.join(flags.filter("kept").select("event_id"), "event_id", "left_semi"))
+
+
+def select_instances(rows: DataFrame, technique: str) -> DataFrame:
+    """All rows ('none'), a subset that classifies them ('fcnn'), or prototypes moved to where they do so best ('ssma')."""
+    if technique == "fcnn":
+        return cut_lineage(rows.join(condense(rows)[0].select("event_id"), "event_id", "left_semi"))
+    return cut_lineage(smp.memetic_selection(rows, "event_id", "class").select("event_id", "class", "features")) if technique == "ssma" else rows
+
+
+def predict_classes(rows: DataFrame, test: DataFrame, learner: str) -> DataFrame:
+    """(event_id, class, predicted) of test rows by a 'tree', a 'forest', 'pcard' or a vote of seven neighbours ('knn')."""
+    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+    if learner == "pcard":
+        return pcard_scores(rows, test).select("event_id", "class", "predicted")
+    if learner == "knn":
+        votes = knn_join(test, rows, 7, query_id="event_id", train_id="event_id").join(rows.select(F.col("event_id").alias("train_id"), F.col("class").alias("vote")), "train_id")
+        share = votes.groupBy(F.col("query_id").alias("event_id")).agg(F.avg("vote").alias("share"))
+        return test.join(share, "event_id").select("event_id", "class", (F.col("share") > 0.5).cast("int").alias("predicted"))
+    settings = {"featuresCol": "fv", "labelCol": "label", "maxDepth": 8, "maxBins": 32, "seed": 42}
+    model = RandomForestClassifier(numTrees=150, **settings) if learner == "forest" else DecisionTreeClassifier(**settings)
+    fitted = model.fit(rows.select(F.col("class").cast("double").alias("label"), array_to_vector("features").alias("fv")))
+    return fitted.transform(test.withColumn("fv", array_to_vector("features"))).select("event_id", "class", F.col("prediction").cast("int").alias("predicted"))
+
+
+def imbalance_experiment(spark: SparkSession, data_dir: str, feature_selection: str = "chi2", balancing: str = "ros",
+                         noise_filter: str = "none", instance_selection: str = "none",
+                         learner: str = "tree") -> DataFrame:
+    """The imbalanced-classification job: select features, rebalance, filter noise, select instances and fit a learner.
+    Each stage takes the training rows that the one before left; test rows only get the feature selection.  One result
+    row is appended to ``particle_experiment_results``."""
+    train, test = select_features(spark, data_dir, feature_selection)
+    rows = select_instances(filter_noise(rebalance(train, balancing), noise_filter), instance_selection)
     params = [F.lit(feature_selection).alias("feature_selection"), F.lit(balancing).alias("balancing"),
               F.lit(noise_filter).alias("noise_filter"), F.lit(instance_selection).alias("instance_selection"),
               F.lit(learner).alias("learner")]
-    row = _metrics_row(pred).select(*params, "*")
-    from ..sources.sinks import append_table
+    row = cut_lineage(_metrics_row(predict_classes(rows, test, learner)).select(*params, "*"))
     append_table(row, "particle_experiment_results")
     return row
 
 
+def reduction_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What selecting features and instances costs: training rows left after each stage and recalls on test rows, for
+    every combination.  All runs sample the larger class down, filter noise with forests and fit a tree.  The rows are
+    appended to ``particle_reduction_results``."""
+    runs = []
+    for selection in ("none", "chi2", "pca"):
+        train, test = select_features(spark, data_dir, selection)
+        filtered = filter_noise(rebalance(train, "rus"), "hme")
+        sizes = train.count(), filtered.count()
+        for instances in ("none", "fcnn", "ssma"):
+            rows = select_instances(filtered, instances)
+            scores = ev.binary_confusion(predict_classes(rows, test, "tree"), "class", "predicted").first()
+            recalls = [scores[hit] / max(1, scores[hit] + scores[miss]) for hit, miss in (("tp", "fn"), ("tn", "fp"))]
+            runs.append((selection, instances, *sizes, rows.count(), *(scores[c] for c in ("tp", "fn", "fp", "tn")), recalls[0] * recalls[1]))
+    found = spark.createDataFrame(runs, "feature_selection string, instance_selection string, rows_in long, rows_filtered long, "
+                                        "rows_out long, tp long, fn long, fp long, tn long, tpr_tnr double")
+    append_table(found, "particle_reduction_results")
+    return found
+
+
 def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a grid of experiment flows (feature selection x balancing with a tree, plus a kNN flow) and
     summarises them: mean, deviation and best TPR x TNR per technique (each factor level), and the best

@@ -132,3 +132,17 @@ def test_pairs_use_every_crop(spark, few, many):
     expected = [(k % few * 10, k * 10) for k in range(many)] if few else []
     assert sorted(map(tuple, jobs.pair_in_turn(a, b).collect()), key=lambda r: r[1]) == expected
     assert sorted(map(tuple, jobs.pair_in_turn(b, a).collect())) == [(y, x) for x, y in expected]
+
+
+def test_lab_colours_and_best_gamma(spark, small):
+    colours = spark.createDataFrame([(1.0, 1.0, 1.0), (0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (0.2, 0.4, 0.6)], "r double, g double, b double")
+    got = np.array(colours.select(*jobs.lab_channels(F.col("r"), F.col("g"), F.col("b"))).collect())
+    # Published values of white, black, red and a blue.
+    assert np.allclose(got, [[100, 0, 0], [0, 0, 0], [53.24, 80.09, 67.2], [42.01, -0.15, -32.84]], atol=0.1)
+    rows = jobs.gamma_separation(spark, small).collect()
+    images = {r["image_id"] for r in rows}
+    assert len(rows) == 3 * len(images)
+    for i in images:
+        mine = {r["gamma"]: r for r in rows if r["image_id"] == i}
+        seen = [r["difference"] for r in mine.values() if r["difference"] is not None]
+        assert [r["difference"] for r in mine.values() if r["best"]] == ([max(seen)] if seen else [])
