@@ -152,7 +152,7 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
 _BLOCKS = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("data", pa.binary())])
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 8_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 4_000_000) -> DataFrame:
     """(doc_id, n_bytes, removed, kept): each text without the bytes that lie in a string of ``length`` bytes
     which also starts in a document with a smaller id.
 
@@ -176,16 +176,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     bits = min(64, math.ceil(math.log2(total)) + 6)
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             yield pa.RecordBatch.from_pylist(list(deal(row["block"], Block(row, length).cover(bits)[0], bucket_edges(bits, buckets))), _DEALT)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             names, documents, _, _ = Block(row, length).suffixes(bits, flags(row["covered"]))
             yield pa.RecordBatch.from_pylist(list(deal(row["block"], names, bucket_edges(64, buckets), documents)), _DEALT)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             yield _cut(Block(row, length), bits, flags(row["covered"]), flags(row["earlier"]))
 
     dealt = "bucket int, block long, names binary, documents binary"
@@ -198,6 +198,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
 _DEALT = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("names", pa.binary()), ("documents", pa.binary())])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One block at a time; a batch may hold many."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _per_block(dealt: DataFrame, column: str) -> DataFrame:
     """Compare blocks bucket by bucket and bring the bits of each block together."""
     found = cut_lineage(dealt.groupBy("bucket").applyInArrow(find_shared, "block long, bucket int, size int, bits binary"))
