@@ -31,6 +31,13 @@ PERIOD, COVER = 21, np.array([3, 6, 7, 12, 14])
 
 def string_hashes(b: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from each position, built from strings of 1, 2, 4, ... bytes."""
+    out = np.empty(len(b), np.uint64)
+    for start in range(0, len(b), 16384):  # pieces that fit a processor's cache
+        out[start : start + 16384] = _hashes(b[start : start + 16384 + length - 1], length)[:16384]
+    return out
+
+
+def _hashes(b: np.ndarray, length: int) -> np.ndarray:
     power = (b.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     power ^= power >> np.uint64(29)
     out, done, size = np.zeros(len(b), np.uint64), 0, 1
@@ -57,6 +64,39 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def stable_order(names: np.ndarray) -> np.ndarray:
+    """The places that sort ``names``, equal ones by place.
+
+    Sorting plain numbers is many times faster than sorting places, so places replace the low bits of the names.
+    """
+    if not len(names):
+        return np.zeros(0, np.int64)
+    names = names - names.min()
+    names <<= np.uint64(64 - int(names.max()).bit_length() if names.any() else 0)
+    low = np.uint64((1 << (len(names) - 1).bit_length()) - 1)
+    packed = names & ~low
+    packed |= np.arange(len(names), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).astype(np.int64)
+    # The few names that differ only in their low bits are still in the order of their places.
+    ranked = names[order]
+    for high in np.unique(ranked[1:][ranked[1:] < ranked[:-1]] & ~low):
+        a, b = np.searchsorted(packed, high), np.searchsorted(packed, high | low, side="right")
+        order[a:b] = order[a:b][np.argsort(ranked[a:b], kind="stable")]
+    return order
+
+
+def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct names, where each occurs first, and the place of each name among them."""
+    order = stable_order(names)
+    ranked = names[order]
+    new = np.ones(len(names), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    place = np.empty(len(names), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], place
+
+
 def bucket_edges(bits: int, buckets: int) -> np.ndarray:
     return np.array([(i << bits) // buckets for i in range(buckets)], np.uint64)
 
@@ -76,26 +116,28 @@ class Block:
         ends = [np.full(-(-(n - size + 1) // PERIOD) * len(COVER), s + n) for s, n in zip(self.starts, self.sizes, strict=True) if n >= size]
         at = np.concatenate(spans) if spans else np.zeros(0, np.int64)
         at = at[at + size <= np.concatenate(ends)] if spans else at
-        names, place = np.unique(string_hashes(self.bytes, size)[at] >> np.uint64(64 - bits), return_inverse=True)
+        names, _, place = distinct(string_hashes(self.bytes, size)[at] >> np.uint64(64 - bits))
         return names, at, place
 
     def suffixes(self, bits: int, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct names of suffixes that may repeat, the first document of each, the suffixes and their names' places."""
         names, at, place = self.cover(bits)
         repeated = elsewhere | (np.bincount(place, minlength=len(names)) > 1)
-        reach = np.zeros(len(self.bytes) + 1, np.int32)
         hits = at[repeated[place]]
-        np.add.at(reach, np.maximum(hits - PERIOD + 1, 0), 1)
-        np.add.at(reach, hits + 1, -1)
-        may = np.cumsum(reach[:-1]) > 0
+        may = self.within(np.maximum(hits - PERIOD + 1, 0), hits + 1)
         for s, n in zip(self.starts, self.sizes, strict=True):
             may[s + max(0, n - self.length + 1) : s + n] = False
         at = np.flatnonzero(may)
-        names, first, place = np.unique(string_hashes(self.bytes, self.length)[at], return_index=True, return_inverse=True)
+        names, first, place = distinct(string_hashes(self.bytes, self.length)[at])
         return names, self.document(at[first]), at, place
 
     def document(self, at: np.ndarray) -> np.ndarray:
-        return self.ids[np.searchsorted(self.starts + self.sizes, at, side="right")]
+        return np.repeat(self.ids, self.sizes)[at]
+
+    def within(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each byte whether any of the given runs holds it."""
+        size = len(self.bytes) + 1
+        return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))[:-1] > 0
 
 
 def deal(block: int, names: np.ndarray, edges: np.ndarray, documents: np.ndarray | None = None) -> Iterator[dict]:
@@ -110,7 +152,7 @@ def find_shared(bucket: pa.Table) -> pa.Table:
     """For each block of a bucket one bit a name: whether another block has it, in an earlier document if documents are given."""
     parts = [np.cumsum(unpack(x.as_py())) for x in bucket["names"]]
     names, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    order = np.argsort(names, kind="stable")
+    order = stable_order(names)
     start = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]))
     group = np.repeat(np.arange(len(start)), np.diff(start, append=len(names)))
     shared = np.empty(len(names), bool)
@@ -214,10 +256,7 @@ def _per_block(dealt: DataFrame, column: str) -> DataFrame:
 def _cut(block: Block, bits: int, covered: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:
     names, first, at, place = block.suffixes(bits, covered)
     at = at[earlier[place] | (first[place] < block.document(at))] if len(at) else at
-    reach = np.zeros(len(block.bytes) + 1, np.int32)
-    reach[at] += 1
-    np.add.at(reach, at + block.length, -1)
-    gone = np.cumsum(reach[:-1]) > 0
+    gone = block.within(at, at + block.length)
     removed, kept = [], []
     for s, n in zip(block.starts, block.sizes, strict=True):
         own = gone[s : s + n]
