@@ -8,6 +8,7 @@ table.  Pieces repeat a lot, so a worker runs the queries on pieces it hasn't me
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
@@ -20,23 +21,26 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODE_SQL = """
-WITH RECURSIVE state(piece, ids, live) AS (
-    SELECT piece, ids, true FROM fresh
+#: No token, and the rank of pairs that don't merge.  Lists of ids begin and end with it, so every pair has neighbours.
+NONE = 2**31 - 1
+
+#: ``ranks[i]`` is the token that ids[i] and ids[i + 1] make.  A merge changes only the ranks of the pairs beside it.
+ENCODE_SQL = f"""
+WITH RECURSIVE state(piece, ids, ranks, best) AS (
+    SELECT piece, ids, ranks, list_min(ranks) FROM fresh
     UNION ALL
-    SELECT s.piece,
-           CASE WHEN best IS NULL THEN ids ELSE ids[:best.place - 1] || [best.id] || ids[best.place + 2:] END,
-           best IS NOT NULL
-    FROM (SELECT piece, ids FROM state WHERE live) s
-    LEFT JOIN (
-        SELECT piece, min({'id': merges.id, 'place': place}) AS best
-        FROM (SELECT piece, unnest(list_transform(ids[2:], lambda r, i: (ids[i]::BIGINT << 32) | r)) AS pair,
-                     generate_subscripts(ids[2:], 1) AS place
-              FROM state WHERE live)
-        JOIN merges USING (pair)
-        GROUP BY piece) USING (piece))
-SELECT ids FROM state WHERE NOT live ORDER BY piece
+    SELECT piece, ids[:place - 1] || [best] || ids[place + 2:], changed, list_min(changed)
+    FROM (
+        SELECT piece, ids, place, best,
+               ranks[:place - 2] || [coalesce(l.id, {NONE}::UINTEGER), coalesce(r.id, {NONE}::UINTEGER)] || ranks[place + 2:] AS changed
+        FROM (SELECT *, list_position(ranks, best) AS place FROM state WHERE best < {NONE}) s
+        LEFT JOIN merges l ON l.pair = (ids[place - 1]::BIGINT << 32) | best
+        LEFT JOIN merges r ON r.pair = (best::BIGINT << 32) | ids[place + 2]))
+SELECT ids[2:-2] AS ids FROM state WHERE best = {NONE} ORDER BY piece
 """
+#: Keeps only the last state of each piece: slower, but long pieces go through too many states to keep them all.
+ENCODE_LONG_SQL = ENCODE_SQL.replace(" AS (", " USING KEY (piece) AS (", 1)
+LONG = 300
 
 #: Token bytes are kept as Latin-1 text, one character a byte, because string_agg doesn't take binary values.
 DECODE_SQL = """
@@ -61,6 +65,7 @@ class Codec:
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.uint32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.of_pair = np.array([[ranks.get(bytes([a, b]), NONE) for b in range(256)] for a in range(256)], np.uint32)
         halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
         pair, merged = zip(*(((a << 32) | b, rank) for a, b, rank in halves if a is not None and b is not None), strict=True)
         self._store("merges", pair=pa.array(pair, pa.int64()), id=pa.array(merged, pa.uint32()))
@@ -76,23 +81,33 @@ class Codec:
         """Run the queries on pieces that aren't known yet."""
         if len(self.known) > self.most_known:
             self.known.clear()
-        fresh = [p for p in pieces if p not in self.known]
+        fresh = sorted((p for p in pieces if p not in self.known), key=len)
+        long = bisect_left(fresh, LONG, key=len)
+        self._learn(fresh[:long], ENCODE_SQL)
+        self._learn(fresh[long:], ENCODE_LONG_SQL)
+
+    def _learn(self, fresh: list[str], encode: str) -> None:
         for start in range(0, len(fresh), 50_000):
             part = fresh[start : start + 50_000]
             raw = [p.encode() for p in part]
-            # A piece that is itself a token needs no merging.
-            starts = [np.array([self.ranks[r]], np.uint32) if r in self.ranks else self.of_byte[np.frombuffer(r, np.uint8)] for r in raw]
-            ids = self._lists(starts)
-            self.db.register("fresh", pa.table({"piece": np.arange(len(part)), "ids": ids}))
-            ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
+            self.db.register("fresh", self._start(raw))
+            ids = self.db.sql(encode).to_arrow_table()["ids"].combine_chunks()
             self.db.register("encoded", pa.table({"piece": np.arange(len(part)), "ids": ids}))
             texts = self.db.sql(DECODE_SQL).to_arrow_table()["text"].to_pylist()
             flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), (np.cumsum(ids.value_lengths().to_numpy()) * 4).tolist()
             self.known.update(zip(part, zip((flat[a:b] for a, b in zip([0, *ends], ends, strict=False)), (t.encode("latin-1") for t in texts), strict=True), strict=True))
 
-    @staticmethod
-    def _lists(arrays: list[np.ndarray]) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays)))
+    def _start(self, raw: list[bytes]) -> pa.Table:
+        """Every piece as one token a byte, between two of NONE; a piece that is itself a token needs no merging."""
+        whole = np.array([self.ranks.get(r, NONE) for r in raw], np.uint32)
+        sizes = np.where(whole < NONE, 1, np.fromiter(map(len, raw), np.int64, len(raw))) + 2
+        stops = np.cumsum(sizes)
+        b = np.frombuffer(b"".join(b"\0%b\0" % (r if w == NONE else b"\0") for r, w in zip(raw, whole, strict=True)), np.uint8)
+        ids, ranks = self.of_byte[b], self.of_pair[b, np.append(b[1:], 0)]
+        ids[stops - 1] = ids[stops - sizes] = ranks[stops - 1] = ranks[stops - 2] = ranks[stops - sizes] = NONE
+        ids[(stops - 2)[whole < NONE]] = whole[whole < NONE]
+        offsets = pa.array(np.append(0, stops), pa.int32())
+        return pa.table({"piece": np.arange(len(raw)), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids)), "ranks": pa.ListArray.from_arrays(offsets, pa.array(ranks))})
 
     def encode_decode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """For each text its ids (little-endian, 4 bytes each) and the bytes that these ids stand for."""
