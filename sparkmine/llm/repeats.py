@@ -56,12 +56,31 @@ def _hashes(b: np.ndarray, length: int) -> np.ndarray:
 
 
 def pack(x: np.ndarray) -> bytes:
-    """Numbers as eight planes of bytes, compressed; the high planes of small numbers take almost no space."""
-    return zstandard.compress(x.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Numbers as eight planes of bytes, each compressed by itself, so that high bytes of few values take little space."""
+    planes = np.ascontiguousarray(x.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    parts = [zstandard.compress(p.tobytes(), 1) if p.any() else b"" for p in planes]
+    return np.array([len(x), *map(len, parts)], "<u4").tobytes() + b"".join(parts)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    count, *sizes = np.frombuffer(data, "<u4", 9).tolist()
+    planes, start = np.zeros((8, count), np.uint8), 36
+    for plane, size in zip(planes, sizes, strict=True):
+        if size:
+            plane[:] = np.frombuffer(zstandard.decompress(data[start : start + size]), np.uint8)
+        start += size
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Ids as the smallest one and the distances from it, which are short where tables are written in the order of ids."""
+    least = ids.min()
+    return pack(np.append(least, ids - least))
+
+
+def unpack_ids(data: bytes) -> np.ndarray:
+    ids = unpack(data).view(np.int64)
+    return ids[1:] + ids[0]
 
 
 def stable_order(names: np.ndarray) -> np.ndarray:
@@ -145,7 +164,7 @@ def deal(block: int, names: np.ndarray, edges: np.ndarray, documents: np.ndarray
     cuts = [*np.searchsorted(names, edges).tolist(), len(names)]
     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if b > a:
-            yield {"bucket": k, "block": block, "names": pack(np.diff(names[a:b], prepend=edges[k])), "documents": None if documents is None else pack(documents[a:b])}
+            yield {"bucket": k, "block": block, "names": pack(np.diff(names[a:b], prepend=edges[k])), "documents": None if documents is None else pack_ids(documents[a:b])}
 
 
 def find_shared(bucket: pa.Table) -> pa.Table:
@@ -159,7 +178,7 @@ def find_shared(bucket: pa.Table) -> pa.Table:
     if bucket["documents"].null_count:
         shared[order] = np.diff(start, append=len(names))[group] > 1
     else:
-        documents = np.concatenate([unpack(x.as_py()) for x in bucket["documents"]]).view(np.int64)[order]
+        documents = np.concatenate([unpack_ids(x.as_py()) for x in bucket["documents"]])[order]
         shared[order] = np.minimum.reduceat(documents, start)[group] < documents
     bits = [np.packbits(shared[owner == k]).tobytes() for k in range(len(parts))]
     return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "size": pa.array([len(p) for p in parts], pa.int32()), "bits": pa.array(bits, pa.binary())})

@@ -89,6 +89,21 @@ def test_repeated_strings_match_brute_force(spark, block_bytes):
     assert repeats.remove_repeats(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("high", [5, 3000, 2**20, 2**63])
+def test_names_are_ordered_like_a_stable_sort(high):
+    names = np.random.default_rng(4).integers(0, high, 20_000).astype(np.uint64)
+    names[::7] ^= np.uint64(1)  # differ in the lowest bit only
+    assert (repeats.stable_order(names) == np.argsort(names, kind="stable")).all()
+    for got, want in zip(repeats.distinct(names), np.unique(names, return_index=True, return_inverse=True), strict=True):
+        assert (got == want).all()
+    assert [len(x) for x in repeats.distinct(names[:0])] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [0, 0, 0], [1, 256, 2**40, 2**64 - 1], range(1000)])
+def test_packed_numbers_come_back(numbers):
+    assert repeats.unpack(repeats.pack(np.array(numbers, np.uint64))).tolist() == list(numbers)
+
+
 def test_difference_cover_has_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
