@@ -57,6 +57,18 @@ def test_models_without_examples(spark):
     assert found.language.tolist() == ["und", "und"]
 
 
+def test_repeated_strings_drop_shuffle_files_once_compared(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").split()
+        return {f for f in files if "/shuffle_" in f}
+
+    before = shuffled()
+    docs = spark.createDataFrame([(i, f"{i} " + "a passage that many of the documents have in common " * 3) for i in range(20)], "doc_id long, text string")
+    repeats.remove_repeats(docs)
+    # The count of bytes leaves one file; those that names are dealt through are gone.
+    assert len(shuffled() - before) <= 2
+
+
 def test_bpe_encodes_like_the_tokenizer_library_and_decodes_to_the_text(spark):
     ranks = byte_bpe.read_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = [None, "", " ", "a\n\n  b", "Ünïcödé  text's 日本語 123 %%%!", prose(3000, 1), "aaaaaaaaaaaaaaaaaaaaaaab" * 20, "<|endoftext|>", " \t "]
