@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -57,6 +58,16 @@ def test_models_without_examples(spark):
     assert found.language.tolist() == ["und", "und"]
 
 
+def test_quality_is_fitted_in_little_memory():
+    words = np.random.default_rng(1).integers(97, 123, (3000, 1000), np.uint8)
+    tracemalloc.start()
+    try:
+        quality.fit([w.tobytes() for w in words], np.arange(3000) % 3, 3, steps=1)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_strings_drop_shuffle_files_once_compared(spark):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").split()
