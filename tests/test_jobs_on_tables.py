@@ -213,6 +213,11 @@ def test_building_models_follow_their_laws(spark, d):
     assert bins[bins["age"] == 995]["bin"].isna().all()
 
 
+def test_energy_statistic_is_the_same_in_any_blocks(spark, d):
+    whole, split = (vh.energy_normality(spark, d, rows).first() for rows in (20000, 40))
+    assert split["n"] == whole["n"] > 80 and split["statistic"] == pytest.approx(whole["statistic"], rel=1e-9)
+
+
 def test_kmedoids_laws(spark, d):
     out = vh.kmedoids(spark, d).toPandas()
     v = _pq(d, "vehicles").dropna(subset=VEHICLE_COLUMNS)
