@@ -214,7 +214,11 @@ def test_building_models_follow_their_laws(spark, d):
 
 
 def test_energy_statistic_is_the_same_in_any_blocks(spark, d):
-    whole, split = (vh.energy_normality(spark, d, rows).first() for rows in (20000, 40))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else all blocks are in one task
+    try:
+        whole, split = (vh.energy_normality(spark, d, rows).first() for rows in (20000, 40))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert split["n"] == whole["n"] > 80 and split["statistic"] == pytest.approx(whole["statistic"], rel=1e-9)
 
 
