@@ -274,3 +274,10 @@ def test_urls_by_rules_and_links(spark):
     assert got.host[[3, 5, 6, 7]].tolist() == ["b.com", "", "", "x.org"] and got.path[[1, 3, 9]].tolist() == ["/fr/x", "", "/en/1"]
     assert got.rule[9] == "example.net/en/" and got.rule.isna()[10]
     assert 0 < got.trust[3] < got.trust[2]
+
+
+def test_string_hashes_end_anywhere():
+    text = np.random.default_rng(3).integers(0, 4, 16384 + 60).astype(np.uint8)
+    whole = repeats.string_hashes(text, 50)
+    for size in range(16384 + 1, len(text)):
+        assert (repeats.string_hashes(text[:size], 50)[: size - 49] == whole[: size - 49]).all()

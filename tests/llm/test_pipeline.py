@@ -1,5 +1,6 @@
 """The corpus pipeline on the smallest tables."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -29,3 +30,13 @@ def test_written_tokens_follow_the_mixture(spark, small, tmp_path, monkeypatch):
     docs = table(spark, small, "documents")
     mixed = mixing.mix_sources(docs, mixing.smoothed_weights(docs))
     assert got == sorted((r.slot, r.doc_id) for r in mixed.collect()) and len(got) == docs.count()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 60, 1, 1).selectExpr("repeat('long text ', 50000 + id) AS text")
+    got = [r["size"] for r in cut_lineage(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(got) > 30_000_000 and max(got) < 6_000_000
