@@ -61,3 +61,11 @@ def test_damage_classifiers(spark, medium):
     for r in rows:
         assert abs(r["support"] - sizes[r["damage_grade"]] / 5) <= 1
         assert r["predicted_1"] + r["predicted_2"] + r["predicted_3"] == r["support"]
+
+
+def test_rows_for_trees_come_in_bounded_parts(spark):
+    from pyspark.sql import functions as F
+    rows = spark.range(0, 4000, 1, 1)
+    sizes = [r["count"] for r in models.tree_parts(rows, "id", 5000, part_bytes=4_000_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 300
+    assert models.tree_parts(rows, "id", 5000) is rows
