@@ -68,6 +68,6 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = queries.table(spark, data_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, data_dir))
+        docs = cut_lineage(stage(spark, docs, data_dir), batch_bytes="4m")
     # Reading the last result again would lose its order.
     return STAGES[-1][1](spark, docs, data_dir)

@@ -38,5 +38,5 @@ def test_long_texts_reach_python_in_small_batches(spark):
             yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
 
     texts = spark.range(0, 60, 1, 1).selectExpr("repeat('long text ', 50000 + id) AS text")
-    got = [r["size"] for r in cut_lineage(texts.mapInArrow(sizes, "size long")).collect()]
+    got = [r["size"] for r in cut_lineage(texts.mapInArrow(sizes, "size long"), batch_bytes="4m").collect()]
     assert sum(got) > 30_000_000 and max(got) < 6_000_000
