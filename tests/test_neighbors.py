@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators import sampling as smp
-from sparkmine.operators.neighbors import knn_approximate, knn_join
+from sparkmine.operators.neighbors import add_neighbours, knn_approximate, knn_join
 
 
 def _rows(spark, pts, labels=None):
@@ -190,3 +190,17 @@ def test_lof_with_many_copies_matches_row_level_definition(spark):
             assert np.isinf(got[i])
         else:
             assert got[i] == pytest.approx(w, rel=1e-9)
+
+
+def test_neighbours_kept_between_batches_equal_those_of_one_join(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, i % 2, rng.integers(0, 4, 3).astype(float).tolist()) for i in range(300)]
+    named = spark.createDataFrame(rows, "id long, class int, features array<double>")
+    kept = named.selectExpr("*", "cast(array() as array<long>) ids", "cast(array() as array<double>) far", "cast(array() as array<int>) classes")
+    for low, high in ((200, 202), (0, 120), (120, 200)):
+        kept = add_neighbours(kept, named.where(f"id >= {low} and id < {high}"), 3, block_rows=50)
+    found = {r["id"]: list(zip(r["ids"], r["far"], r["classes"])) for r in kept.collect()}
+    wanted = {i: [] for i in range(300)}
+    for r in knn_join(named, named.where("id < 202"), 3).orderBy("query_id", "rank").collect():
+        wanted[r["query_id"]].append((r["train_id"], r["distance"], r["train_id"] % 2))
+    assert found == wanted
