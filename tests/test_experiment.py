@@ -1,6 +1,9 @@
 """The imbalanced-classification flow as a chain, and the price of its reductions."""
 
+from threading import Barrier
+
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from sparkmine.plans import particles
 
@@ -33,3 +36,16 @@ def test_reductions(spark, small):
     for r in rows:
         assert r["rows_out"] <= r["rows_filtered"] <= r["rows_in"]
         assert r["instance_selection"] != "none" or r["rows_out"] == r["rows_filtered"]
+
+
+def test_forests_of_all_folds_grow_at_once(spark, small, monkeypatch):
+    fit, together = RandomForestClassifier.fit, Barrier(4, timeout=60)
+
+    def wait_and_fit(forest, rows):
+        together.wait()
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", wait_and_fit)
+    train, _ = particles.select_features(spark, small, "none")
+    flags = particles.forest_votes(train, trees=3, depth=3)
+    assert sorted(r["event_id"] for r in flags.collect()) == sorted(r["event_id"] for r in train.collect())
